@@ -1,0 +1,172 @@
+"""The two ways in which Spark multiplies a search basis with the count matrix.
+
+Both take the matrix A as `entries`, a DataFrame of `row, column, strength`, and apply AᵀA to
+vectors that have one element per column. The entries never leave the executors.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from segue.functions.matrices import pack_rows, to_lists, to_matrix, unpack_rows
+from segue.functions.vectors import vector_sum
+from segue.models.lanczos import MAX_BLOCKS
+from segue.plans import limits
+from segue.plans.checkpoints import Measured, checkpoint
+from segue.plans.joins import lookup
+
+_MIN_BLOCK_ENTRIES = 40_000
+_MAX_BLOCK_ENTRIES = 2_000_000
+
+
+class BroadcastBasis:
+    """A basis of checked size. Each pass broadcasts one block of it to the cached matrix rows."""
+
+    @staticmethod
+    def fits(columns: Measured, width: int) -> bool:
+        """Whether the largest basis for these columns stays within the session's limit."""
+        size = columns.bytes + columns.rows * width * MAX_BLOCKS * 8
+        return size <= limits.BASIS_BYTES(columns.frame.sparkSession)
+
+    def __init__(self, entries: Measured, columns: Measured, width: int, seed: int):
+        self._spark = entries.frame.sparkSession
+        self._keys = columns.frame.toArrow()["column"].combine_chunks().sort()
+        self._blocks = _packed_blocks(entries, self._keys).persist(StorageLevel.MEMORY_AND_DISK)
+        self._vectors = np.empty((width * MAX_BLOCKS, columns.rows))
+        self._vectors[:width] = np.random.default_rng(seed).standard_normal((width, columns.rows))
+        self._size = width
+
+    def extend(self, width: int) -> None:
+        block = self._spark.sparkContext.broadcast(self._vectors[self._size - width : self._size])
+
+        def multiply(batch: pa.RecordBatch, product: np.ndarray) -> None:
+            for packed in batch["entries"]:
+                rows, columns, counts = np.frombuffer(packed.as_buffer(), np.int64).reshape(3, -1)
+                strength = counts.astype(float)
+                for vector, total in zip(block.value, product):
+                    by_row = np.bincount(rows, vector.take(columns) * strength)
+                    total += np.bincount(columns, by_row.take(rows) * strength, len(total))
+
+        product = sum_over_tasks(self._blocks, multiply, (width, len(self._keys)))
+        block.destroy()
+        self._vectors[self._size : self._size + width] = product
+        self._size += width
+
+    def overlaps(self, width: int) -> np.ndarray:
+        return self._vectors[: self._size] @ self._vectors[self._size - width : self._size].T
+
+    def recombine(self, keep: int, mix: np.ndarray) -> None:
+        self._vectors[keep : keep + mix.shape[1]] = mix.T @ self._vectors[: self._size]
+        self._size = keep + mix.shape[1]
+
+    def finish(self) -> DataFrame:
+        """Release the cached matrix and return the basis as rows of `column, vector`."""
+        self._blocks.unpersist()
+        vectors = to_lists(self._vectors[: self._size].T)
+        return self._spark.createDataFrame(pa.table({"column": self._keys, "vector": vectors}))
+
+
+class JoinedBasis:
+    """A basis of any size, as checkpointed rows of `column, vector`. Each pass is two joins."""
+
+    def __init__(self, entries: Measured, columns: Measured, width: int, seed: int):
+        self._entries = entries.frame
+        start = F.transform(
+            F.sequence(F.lit(1), F.lit(width)),
+            lambda position: F.xxhash64(F.lit(seed), "column", position) / 2.0**63,
+        )
+        self._rows = columns.frame.select("column", start.alias("vector"))
+        self._size = width
+
+    def extend(self, width: int) -> None:
+        product = self._rows.select("column", F.slice("vector", -width, width).alias("block"))
+        for source, target in [("column", "row"), ("row", "column")]:
+            product = (
+                lookup(self._entries, product, [source])
+                .groupBy(target)
+                .agg(vector_sum("block", width, "strength").alias("block"))
+            )
+        longer = F.concat("vector", "block").alias("vector")
+        self._rows = checkpoint(self._rows.join(product, "column").select("column", longer))
+        self._size += width
+
+    def overlaps(self, width: int) -> np.ndarray:
+        def multiply(batch: pa.RecordBatch, total: np.ndarray) -> None:
+            vectors = to_matrix(batch["vector"])
+            total += vectors.T @ vectors[:, -width:]
+
+        return sum_over_tasks(self._rows.select("vector"), multiply, (self._size, width))
+
+    def recombine(self, keep: int, mix: np.ndarray) -> None:
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                vectors = to_matrix(batch["vector"])
+                combined = to_lists(np.hstack([vectors[:, :keep], vectors @ mix]))
+                yield pa.record_batch({"column": batch["column"], "vector": combined})
+
+        schema = f"column {dict(self._rows.dtypes)['column']}, vector array<double>"
+        self._rows = checkpoint(self._rows.mapInArrow(combine, schema))
+        self._size = keep + mix.shape[1]
+
+    def finish(self) -> DataFrame:
+        """The basis as rows of `column, vector`."""
+        return self._rows
+
+
+def sum_over_tasks(
+    frame: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, int]
+) -> np.ndarray:
+    """Let every task `add` its batches into a zero matrix of `shape`, and sum these matrices.
+
+    If they are too large to fetch side by side, a shuffle first sums them slice by slice.
+    """
+    tasks, cells = frame.rdd.getNumPartitions(), math.prod(shape)
+    budget = limits.BLOCK_BYTES(frame.sparkSession)
+    slices = min(math.ceil(tasks * cells * 8 / budget), cells)
+    schema = "slice bigint, cells binary"
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sliced = np.zeros((slices, math.ceil(cells / slices)))
+        for batch in batches:
+            add(batch, sliced.reshape(-1)[:cells].reshape(shape))
+        yield pa.record_batch({"slice": np.arange(slices), "cells": pack_rows(sliced)})
+
+    def combine(parts: pa.Table) -> pa.Table:
+        total = unpack_rows(parts["cells"], np.float64).sum(axis=0, keepdims=True)
+        return pa.table({"slice": parts["slice"][:1], "cells": pack_rows(total)})
+
+    parts = frame.mapInArrow(partial, schema)
+    if slices > 1:
+        parts = parts.groupBy("slice").applyInArrow(combine, schema)
+    fetched = parts.toArrow()
+    total = np.zeros((slices, math.ceil(cells / slices)))
+    for number, part in zip(fetched["slice"].to_numpy(), fetched["cells"]):
+        total[number] += np.frombuffer(part.as_buffer())
+    return total.reshape(-1)[:cells].reshape(shape)
+
+
+def _packed_blocks(entries: Measured, keys: pa.Array) -> DataFrame:
+    """The matrix as blocks of whole rows. No row has more entries than there are `keys`."""
+    spark = entries.frame.sparkSession
+    tasks = min(math.ceil(entries.rows / _MIN_BLOCK_ENTRIES), limits.parallelism(spark))
+    blocks = tasks * math.ceil(entries.rows / (tasks * _MAX_BLOCK_ENTRIES))
+    shared_keys = spark.sparkContext.broadcast(keys)
+
+    def pack(block: pa.Table) -> pa.Table:
+        rows = block["row"].combine_chunks().dictionary_encode().indices
+        columns = pc.index_in(block["column"], shared_keys.value)
+        triples = np.array([rows, columns, block["strength"]], np.int64)
+        return pa.table({"entries": pack_rows(triples.reshape(1, -1))})
+
+    return (
+        entries.frame.withColumn("block", F.pmod(F.hash("row"), blocks))
+        .repartitionById(tasks, "block")
+        .groupBy("block")
+        .applyInArrow(pack, "entries binary")
+    )
