@@ -1,4 +1,8 @@
-"""What a scoring task does with one block of the catalog: matrix products and a top-k cut."""
+"""What a scoring task does with one block of the catalog: matrix products and a top-k cut.
+
+Score matrices have a row per track and a column per ask. They are filled in slabs that fit the
+processor's cache, into buffers that are allocated once.
+"""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -10,8 +14,10 @@ import pyarrow.compute as pc
 from segue.defaults import COLLABORATIVE, CONTENT, HYBRID, TIE_DECIMALS
 from segue.functions.matrices import to_matrix, unit_rows
 
-_CHUNK_CELLS = 1 << 19
-_MIN_CHUNK_ASKS = 32
+_CHUNK_ASKS = 64
+_SLAB_TRACKS = 768
+_GROUP_TRACKS = 32
+_SAFE_EXPONENT = 300
 
 
 class Signal(NamedTuple):
@@ -27,7 +33,20 @@ SIMILARITY = Signal("embedding", "cosine", "content_score", "content_log_total")
 RATING = Signal("factors", "raw_rating", "collab_score", "collab_log_total")
 SIGNALS = {CONTENT: [SIMILARITY], COLLABORATIVE: [RATING], HYBRID: [SIMILARITY, RATING]}
 
-Cells = tuple[np.ndarray, np.ndarray]
+
+class Cells(NamedTuple):
+    """Positions in a score matrix."""
+
+    tracks: np.ndarray
+    asks: np.ndarray
+
+
+class _Chunk(NamedTuple):
+    """A few asks for the same model, with their vectors and the tracks that they hold."""
+
+    asks: pa.RecordBatch
+    vectors: dict[Signal, np.ndarray]
+    held: Cells
 
 
 class CatalogBlock:
@@ -37,23 +56,23 @@ class CatalogBlock:
     """
 
     def __init__(self, tracks: pa.Table):
-        tracks = tracks.sort_by("track_uri")
-        names = tracks.column_names
-        self._uris = tracks["track_uri"].combine_chunks()
-        self._matrices = {s: _vectors(tracks, s) for s in SIGNALS[HYBRID] if s.vector in names}
-        weighted = "stands_for" in names
-        self._counts = tracks["stands_for"].to_numpy() if weighted else np.ones(len(tracks))
+        order, names = pc.sort_indices(tracks["track_uri"]).to_numpy(), tracks.column_names
+        signals = [signal for signal in SIGNALS[HYBRID] if signal.vector in names]
+        counts = tracks["stands_for"].to_numpy() if "stands_for" in names else np.ones(len(order))
+        self._uris, self._counts = tracks["track_uri"].combine_chunks().take(order), counts[order]
+        self._matrices = {signal: _vectors(tracks, signal)[order] for signal in signals}
+        self._longest = {s: np.linalg.norm(m, axis=1).max() for s, m in self._matrices.items()}
+        self._height = len(order) + -len(order) % _GROUP_TRACKS
+        self._buffers = {signal: np.empty(self._height * _CHUNK_ASKS) for signal in signals}
+        self._slabs = _slices(len(order), _SLAB_TRACKS)
 
     def log_totals(self, asks: pa.RecordBatch, carried: list[str]) -> Iterator[pa.RecordBatch]:
         """This block's part of each ask's softmax denominators, as logarithms."""
-        for model_type, chunk, held in self._chunks(asks):
-            found = chunk.select(carried)
-            for signal in SIGNALS[HYBRID]:
-                total = pa.nulls(len(chunk), pa.float64())
-                if signal in SIGNALS[model_type]:
-                    total = self._log_total(*_exponentials(self._raw(signal, chunk, held)))
-                found = found.append_column(signal.log_total, pa.array(total))
-            yield found
+        for chunk in self._chunks(asks):
+            found = {s.log_total: pa.nulls(len(chunk.asks), pa.float64()) for s in SIGNALS[HYBRID]}
+            for signal in chunk.vectors:
+                found[signal.log_total] = self._fill_and_sum(signal, chunk, keep_powers=False)[0]
+            yield pa.record_batch({name: chunk.asks[name] for name in carried} | found)
 
     def best_tracks(
         self, asks: pa.RecordBatch, carried: list[str], keep_held: bool, probabilities: bool
@@ -62,72 +81,106 @@ class CatalogBlock:
 
         The softmax denominators are this block's unless the asks bring their own.
         """
-        for model_type, chunk, held in self._chunks(asks):
-            blend = model_type == HYBRID
-            raws = {s: self._raw(s, chunk, None if keep_held else held) for s in SIGNALS[model_type]}
-            totals, parts = {}, []
-            for signal, raw in raws.items():
-                given = signal.log_total in chunk.column_names
-                if blend or (probabilities and not given):
-                    exponentials, shift = _exponentials(raw)
-                    totals[signal] = self._log_total(exponentials, shift)
-                if given:
-                    totals[signal] = chunk[signal.log_total].to_numpy()
-                if blend:
-                    weight = chunk["content_weight"].to_numpy()
-                    share = weight if signal == SIMILARITY else 1 - weight
-                    scale = share * np.exp(shift - np.nan_to_num(totals[signal], neginf=0))
-                    parts.append(np.multiply(exponentials, scale[:, None], out=exponentials))
-
-            scores = np.add(*parts, out=parts[0]) if blend else raw
-            held_scores = scores[held]
+        for chunk in self._chunks(asks):
+            blend = len(chunk.vectors) > 1
+            scores, totals = self._blend(chunk) if blend else self._single(chunk, probabilities)
+            scores[len(self._uris) :] = -np.inf
             if not keep_held:
-                scores[held] = -np.inf
-            cells, rank, sort_key = _top_cells(scores, chunk["limit"].to_numpy(), blend)
-            scores[held] = held_scores
+                scores[chunk.held] = -np.inf
+            best, rank, ranked_by = _top_cells(scores, chunk.asks["limit"].to_numpy(), blend)
 
             absent = pa.nulls(len(rank), pa.float64())
-            found = {name: chunk[name].take(cells[0]) for name in carried}
-            found |= {"track_uri": self._uris.take(cells[1]), "rank": rank, "sort_key": sort_key}
-            found["in_playlist"] = _among(cells, held, scores.shape) if keep_held else rank < 0
-            found["combined_score"] = scores[cells] if blend else absent
+            best_ids, held_ids = (np.ravel_multi_index(c, scores.shape) for c in (best, chunk.held))
+            found = {name: chunk.asks[name].take(best.asks) for name in carried} | {
+                "track_uri": self._uris.take(best.tracks),
+                "rank": rank,
+                "ranked_by": ranked_by,
+                "in_playlist": np.isin(best_ids, held_ids if keep_held else []),
+                "combined_score": scores[best] if blend else absent,
+            }
             for signal in SIGNALS[HYBRID]:
-                found[signal.raw] = raws[signal][cells] if signal in raws else absent
-                found[signal.probability] = absent
+                found[signal.raw] = found[signal.probability] = absent
+                if signal in chunk.vectors:
+                    found[signal.raw] = self._raw_at(best, signal, chunk)
                 if signal in totals:
-                    found[signal.probability] = np.exp(found[signal.raw] - totals[signal][cells[0]])
+                    found[signal.probability] = np.exp(found[signal.raw] - totals[signal][best.asks])
             yield pa.record_batch(found)
 
-    def _chunks(self, asks: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch, Cells]]:
-        """Few enough asks at a time, alike in model and length, with the cells they hold."""
-        tracks = len(self._uris)
-        top_k = asks["top_k"].to_numpy()
-        limit = np.where(top_k < 0, tracks, np.minimum(top_k, tracks))
-        held = asks["held"]
+    def _chunks(self, asks: pa.RecordBatch) -> Iterator[_Chunk]:
+        """Cut the asks into chunks that are alike in model and in length."""
+        top_k, held = asks["top_k"].to_numpy(), asks["held"]
+        limit = np.where(top_k < 0, len(self._uris), np.minimum(top_k, len(self._uris)))
         slots = pa.ListArray.from_arrays(
             pc.subtract(held.offsets, held.offsets[0]), pc.index_in(held.flatten(), self._uris)
         )
         asks = asks.drop_columns("held").append_column("slots", slots)
         asks = asks.append_column("limit", pa.array(limit)).sort_by("limit")
-        size = max(_CHUNK_CELLS // tracks, _MIN_CHUNK_ASKS)
         for model_type in pc.unique(asks["model_type"]).to_pylist():
             alike = asks.filter(pc.equal(asks["model_type"], model_type))
-            for start in range(0, len(alike), size):
-                chunk = alike.slice(start, size)
-                columns = chunk["slots"].flatten()
-                rows = chunk["slots"].value_parent_indices().filter(columns.is_valid())
-                yield model_type, chunk, (rows.to_numpy(), columns.drop_null().to_numpy())
-
-    def _raw(self, signal: Signal, asks: pa.RecordBatch, held: Cells | None) -> np.ndarray:
-        """Raw scores. Held tracks are left out of the content softmax, but not out of the other."""
-        raw = _vectors(asks, signal) @ self._matrices[signal].T
-        if held and signal == SIMILARITY:
-            raw[held] = -np.inf
+            for some in (alike[part] for part in _slices(len(alike), _CHUNK_ASKS)):
+                tracks = some["slots"].flatten()
+                owners = some["slots"].value_parent_indices().filter(tracks.is_valid())
+                vectors = {signal: _vectors(some, signal) for signal in SIGNALS[model_type]}
+                yield _Chunk(some, vectors, Cells(tracks.drop_null().to_numpy(), owners.to_numpy()))
+
+    def _single(self, chunk: _Chunk, probabilities: bool) -> tuple[np.ndarray, dict]:
+        """One model's raw scores, and its softmax denominators if they are given or wanted."""
+        ((signal, vectors),) = chunk.vectors.items()
+        scores, totals = self._buffer(signal, chunk), _given_totals(chunk)
+        if probabilities and not totals:
+            return scores, {signal: self._fill_and_sum(signal, chunk, keep_powers=False)[0]}
+        for slab in self._slabs:
+            np.matmul(self._matrices[signal][slab], vectors.T, out=scores[slab])
+        return scores, totals
+
+    def _blend(self, chunk: _Chunk) -> tuple[np.ndarray, dict]:
+        """The combined scores and both softmax denominators."""
+        weight, totals, scales = chunk.asks["content_weight"].to_numpy(), _given_totals(chunk), {}
+        for signal, share in [(SIMILARITY, weight), (RATING, 1 - weight)]:
+            own_total, shift = self._fill_and_sum(signal, chunk, keep_powers=True)
+            total = np.nan_to_num(totals.setdefault(signal, own_total), neginf=0)
+            scales[signal] = share * np.exp(shift - total)
+        scores, others = self._buffer(SIMILARITY, chunk), self._buffer(RATING, chunk)
+        for slab in self._slabs:
+            scores[slab] *= scales[SIMILARITY]
+            scores[slab] += others[slab] * scales[RATING]
+        return scores, totals
+
+    def _fill_and_sum(
+        self, signal: Signal, chunk: _Chunk, keep_powers: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Fill the signal's buffer with raw scores, or with `exp(raw - shift)` if `keep_powers`.
+
+        Returns the logarithm of each ask's softmax denominator, and its shift. Held tracks are no
+        part of the content model's denominator, but they are of the collaborative model's.
+        """
+        matrix, vectors = self._matrices[signal], chunk.vectors[signal]
+        scores, shift, total = self._buffer(signal, chunk), *np.zeros((2, len(vectors)))
+        may_overflow = np.linalg.norm(vectors, axis=1) * self._longest[signal] > _SAFE_EXPONENT
+        shift[may_overflow] = (matrix @ vectors[may_overflow].T).max(axis=0)
+        for slab in self._slabs:
+            raw = np.matmul(matrix[slab], vectors.T, out=scores[slab])
+            powers = np.exp(raw - shift if shift.any() else raw, out=raw if keep_powers else None)
+            total += self._counts[slab] @ powers
+        if signal == SIMILARITY:
+            powers = scores[chunk.held] if keep_powers else np.exp(scores[chunk.held])
+            counted = powers * self._counts[chunk.held.tracks]
+            total -= np.bincount(chunk.held.asks, counted, len(total))
+        with np.errstate(divide="ignore"):
+            return shift + np.log(total.clip(min=0)), shift
+
+    def _buffer(self, signal: Signal, chunk: _Chunk) -> np.ndarray:
+        return self._buffers[signal][: self._height * len(chunk.asks)].reshape(self._height, -1)
+
+    def _raw_at(self, cells: Cells, signal: Signal, chunk: _Chunk) -> np.ndarray:
+        matrix, vectors, raw = self._matrices[signal], chunk.vectors[signal], np.empty(len(cells[0]))
+        for part in _slices(len(raw), _SLAB_TRACKS):
+            raw[part] = np.einsum("ij,ij->i", matrix[cells.tracks[part]], vectors[cells.asks[part]])
         return raw
 
-    def _log_total(self, exponentials: np.ndarray, shift: np.ndarray) -> np.ndarray:
-        with np.errstate(divide="ignore"):
-            return shift + np.log(exponentials @ self._counts)
+
+def _slices(length: int, size: int) -> list[slice]:
+    return [slice(start, min(start + size, length)) for start in range(0, length, size)]
 
 
 def _vectors(rows: pa.Table | pa.RecordBatch, signal: Signal) -> np.ndarray:
@@ -135,43 +188,46 @@ def _vectors(rows: pa.Table | pa.RecordBatch, signal: Signal) -> np.ndarray:
     return unit_rows(matrix) if signal == SIMILARITY else matrix
 
 
-def _exponentials(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """`exp(raw - shift)` and each row's shift, which keeps it from overflowing."""
-    shift = np.nan_to_num(raw.max(axis=1), neginf=0)
-    shifted = raw - shift[:, None]
-    return np.exp(shifted, out=shifted), shift
+def _given_totals(chunk: _Chunk) -> dict[Signal, np.ndarray]:
+    given = [signal for signal in chunk.vectors if signal.log_total in chunk.asks.column_names]
+    return {signal: chunk.asks[signal.log_total].to_numpy() for signal in given}
 
 
 def _top_cells(
     scores: np.ndarray, limit: np.ndarray, relative: bool
 ) -> tuple[Cells, np.ndarray, np.ndarray]:
-    """The best `limit` finite cells of each row, their ranks and the keys that order them."""
-    k, width = limit.max(), scores.shape[1]
-    # The k-th best of many group maxima is a cheap, close lower bound of the k-th best score.
-    groups = min(max(8 * k, 256), width)
-    maxima = scores[:, : width - width % groups].reshape(len(scores), -1, groups).max(axis=1)
-    bound = np.partition(maxima, -k, axis=1)[:, -k].clip(min=-1e300)
+    """The best `limit` finite cells of each ask, their ranks and their rounded scores.
+
+    The k-th highest maximum of small groups of tracks is a close lower bound of the k-th highest
+    score, so only the few groups that reach it are looked at again.
+    """
+    k = int(limit.max())
+    size = _GROUP_TRACKS
+    while size > 1 and 8 * k * size > len(scores):
+        size //= 2
+    grouped = scores.reshape(-1, size, scores.shape[1])
+    maxima = np.ascontiguousarray(grouped.max(axis=1).T)
+    bound = np.partition(maxima, -k, axis=1)[:, [-k]].clip(min=-1e300)
     bound -= 2 * 10.0**-TIE_DECIMALS * (np.abs(bound) if relative else 1)
 
-    rows, columns = np.divmod(np.flatnonzero(scores >= bound[:, None]), width)
-    keys = _significant_digits(scores[rows, columns]) if relative else _decimals(scores[rows, columns])
-    order = np.lexsort((-keys, rows))
-    rank = np.arange(1, len(rows) + 1) - np.searchsorted(rows, np.arange(len(scores)))[rows]
-    wanted = rank <= limit[rows]
-    return (rows[wanted], columns[order[wanted]]), rank[wanted], keys[order[wanted]]
+    asks, groups = np.nonzero(maxima >= bound)
+    values = grouped[groups, :, asks]
+    found, member = np.nonzero(values >= bound[asks])
+    asks, tracks = asks[found], groups[found] * size + member
+    keys = (_to_significant_digits if relative else _to_decimals)(values[found, member])
+    rank = np.arange(1, len(asks) + 1) - np.searchsorted(asks, np.arange(len(limit)))[asks]
+    wanted = rank <= limit[asks]
+    order = np.lexsort((-keys, asks))[wanted]
+    return Cells(tracks[order], asks[wanted]), rank[wanted], keys[order]
 
 
-def _decimals(scores: np.ndarray) -> np.ndarray:
-    """Keys that order scores as if they were rounded to `TIE_DECIMALS` decimals."""
-    return np.rint(scores * 10.0**TIE_DECIMALS)
+def _to_decimals(scores: np.ndarray) -> np.ndarray:
+    return scores.round(TIE_DECIMALS) + 0.0
 
 
-def _significant_digits(probabilities: np.ndarray) -> np.ndarray:
-    """The same for the mantissa of probabilities, which may be as small as a double can be."""
+def _to_significant_digits(probabilities: np.ndarray) -> np.ndarray:
+    """Cut the mantissa to `TIE_DECIMALS` decimals, even of the smallest numbers that doubles hold."""
     lifted = np.maximum(probabilities * 1e100, 1e-300)
     exponent = np.floor(np.log10(lifted))
-    return _decimals(lifted / 10.0**exponent) + exponent * 9 * 10.0**TIE_DECIMALS
-
-
-def _among(cells: Cells, others: Cells, shape: tuple[int, int]) -> np.ndarray:
-    return np.isin(np.ravel_multi_index(cells, shape), np.ravel_multi_index(others, shape))
+    exponent += _to_decimals(lifted / 10.0**exponent) >= 10
+    return _to_decimals(lifted / 10.0**exponent) * 10.0**exponent / 1e100

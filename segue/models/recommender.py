@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segue.defaults import COLLABORATIVE, CONTENT, CONTENT_WEIGHT, HYBRID, MODEL_TYPES, RANK, TOP_K
+from segue.functions.vectors import zeros
 from segue.models.catalog_block import SIGNALS
 from segue.models.scoring import rank_tracks
 from segue.models.shortlists import rank_shortlisted
 from segue.models.svd import truncated_svd
 from segue.operators.embeddings import mean_embeddings, playlist_sums, track_embeddings
+from segue.operators.playlists import playlist_ids
 from segue.operators.scores import check_weight
 from segue.plans.checkpoints import Measured, checkpoint, measure
 from segue.plans.concurrency import side_by_side
@@ -40,7 +42,7 @@ class Recommender:
     """Fitted models: a row per catalog track with its `embedding`, its `factors` or both.
 
     Playlists are no part of it. Every method takes the interactions of the playlists to serve, and
-    a playlist without a catalogued track gets no rows.
+    a playlist without a catalogued track gets no list.
     """
 
     tracks: Measured
@@ -116,9 +118,16 @@ class Recommender:
         held = interactions.drop("strength")
         return rank_tracks(asks, self.tracks, held, probabilities=probabilities)
 
+    def playlist_factors(self, interactions: DataFrame) -> DataFrame:
+        """Every playlist's latent coordinates, `factors`; zeros without a catalogued track."""
+        sums = playlist_sums(interactions, self.tracks)
+        factors = F.coalesce("factors", zeros(self.tracks.widths["factors"])).alias("factors")
+        known = playlist_ids(interactions).join(sums, "playlist_id", "left")
+        return known.select("playlist_id", factors)
+
     def predicted_ratings(self, interactions: DataFrame) -> DataFrame:
         """`raw_rating` and `collab_score` of the whole catalog for each of a few playlists."""
-        asks = self._asks(playlist_sums(interactions, self.tracks), COLLABORATIVE, -1)
+        asks = self._asks(self.playlist_factors(interactions), COLLABORATIVE, -1)
         return rank_tracks(asks, self.tracks, interactions.drop("strength"), keep_held=True)
 
     def nearest_tracks(self, interactions: DataFrame, top_k: int = TOP_K) -> DataFrame:

@@ -30,7 +30,7 @@ from segue.plans.tiles import TILE, TileWork, map_tiles
 _ASK = "_ask"
 _LOG_TOTALS = [signal.log_total for signal in SIGNALS[HYBRID]]
 _FOUND = (
-    "track_uri string, rank bigint, sort_key double, in_playlist boolean, combined_score double, "
+    "track_uri string, rank bigint, ranked_by double, in_playlist boolean, combined_score double, "
     "cosine double, content_score double, raw_rating double, collab_score double"
 )
 
@@ -56,6 +56,7 @@ def rank_tracks(
 
     Scores are `cosine` and `content_score`, `raw_rating` and `collab_score`, and `combined_score`,
     as far as the ask's model has them. Without `probabilities`, only blends get softmax values.
+    `ranked_by` is the deciding score, rounded so that floating-point noise breaks no ties.
     """
     numbered = _numbered(asks.where(F.col("top_k") != 0))
     tiling = _Tiling.of(numbered, tracks)
@@ -72,12 +73,12 @@ def rank_tracks(
 
     found = tiling.run(asks, held, work, f"{carried.toNullable().toDDL()}, {_FOUND}")
     if tiling.track_blocks > 1:
-        order = [F.desc("sort_key"), "track_uri"]
+        order = [F.desc("ranked_by"), "track_uri"]
         merged = number_rows(checkpoint(found.drop("rank")), [_ASK], order, "rank")
         found = merged.where((F.col("top_k") < 0) | (F.col("rank") <= F.col("top_k")))
     cosine = F.col("cosine")
     bounded = F.when(F.abs(cosine) > 1, F.signum(cosine)).otherwise(cosine)
-    return found.drop(_ASK, "sort_key").withColumn("cosine", bounded)
+    return found.drop(_ASK).withColumn("cosine", bounded)
 
 
 def with_log_totals(asks: DataFrame, tracks: Measured, held: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.defaults import CONTENT_WEIGHT, HYBRID, SEED, TIE_DECIMALS
+from segue.defaults import CONTENT_WEIGHT, HYBRID, SEED
 from segue.functions.matrices import to_lists
 from segue.functions.vectors import norm, scaled, unit
 from segue.models.catalog_block import RATING, SIGNALS, Signal
@@ -134,8 +134,7 @@ def _shortlists(
 ) -> tuple[DataFrame, int]:
     """Each centre's best tracks, as many as it takes to hold most of the `wanted` ones."""
     # Where the best scores are all zero, any track is as good as the one that the tie rule chose.
-    score = F.coalesce("combined_score", F.round(F.coalesce("cosine", "raw_rating"), TIE_DECIMALS))
-    wanted = measure(wanted.where(score != 0).select("cluster", "track_uri"))
+    wanted = measure(wanted.where(F.col("ranked_by") != 0).select("cluster", "track_uri"))
     needed = math.ceil(TARGET_RECALL * wanted.rows)
     nothing_held = wanted.frame.limit(0)
     reach = max(min_length, _GROWTH * math.isqrt(tracks.rows))

@@ -52,7 +52,7 @@ def lookup(
     table = measure(table)
     if table.bytes <= limits.BROADCAST_BYTES(facts.sparkSession):
         return facts.join(F.broadcast(table.frame), list(on), how)
-    return salted_join(facts, table.frame, on, how)
+    return salted_join(facts, table.frame.hint("merge"), on, how)
 
 
 def salted_join(
