@@ -1,18 +1,20 @@
-"""The whole jobs on the command line."""
+"""The whole jobs and the ready-made queries on the command line."""
 
 import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from segue.defaults import MODEL_TYPES
 from segue.jobs.evaluate import evaluate_from_csv
 from segue.jobs.recommend import neighbour_report, recommend_from_csv
 from segue.jobs.tune import Grid, staged_tuning
 from segue.models.word2vec import Word2VecSettings
+from segue.queries import all_queries
 from segue.session import build_session
+from segue.sources.tables import Table
 
 _SHOWN_ROWS = 64
 
@@ -66,8 +68,19 @@ def _parser() -> argparse.ArgumentParser:
     for field in fields(Grid):
         kind = type(field.default[0])
         tune.add_argument(_flag(field.name), nargs="+", type=kind, help=f"grid; {field.default}")
+
+    query = commands.add_parser("query", help="run a ready-made query on a folder of Parquet tables")
+    query.set_defaults(job=_run_query)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name")
+    query.add_argument("data_dir", help="holds memberships.parquet, tracks.parquet and so on")
+    query.add_argument("--save", metavar="FOLDER", help="keep the whole result as a table")
     return parser
 
 
+def _run_query(spark: SparkSession, name: str, data_dir: str, save: str | None) -> DataFrame:
+    result = all_queries()[name](spark, data_dir)
+    return Table(spark, save).replace(result).read() if save else result
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")

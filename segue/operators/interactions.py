@@ -17,6 +17,8 @@ from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
 from segue.plans.numbering import number_rows
 
+_SKETCH_BITS = 14
+
 
 @dataclass(frozen=True)
 class SparseMatrix:
@@ -90,10 +92,10 @@ def dense_matrix(
     return rows.groupBy("playlist_id").agg(*cells), legend
 
 
-def estimate_shape(memberships: DataFrame, tracks: DataFrame, error: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of the matrix's rows, columns, used columns and filled cells.
+def estimate_shape(memberships: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Estimates of the matrix's rows, columns, used columns and filled cells, within about 1%.
 
-    `error` is the relative standard deviation. Only the sketches are shuffled, not the rows.
+    Only theta sketches are shuffled, not the rows, and they ignore order and repetition.
     """
     held = only_catalogued(with_playlist(memberships), tracks)
     counted = {
@@ -102,10 +104,8 @@ def estimate_shape(memberships: DataFrame, tracks: DataFrame, error: float = 0.0
         "held_tracks": (held, ["track_uri"]),
         "filled_cells": (held, PAIR),
     }
-    estimates = [
-        rows.agg(F.approx_count_distinct(F.xxhash64(*key), error).alias("estimate")).select(
-            F.lit(quantity).alias("quantity"), "estimate"
-        )
-        for quantity, (rows, key) in counted.items()
-    ]
+    estimates = []
+    for quantity, (rows, key) in counted.items():
+        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*key), _SKETCH_BITS))
+        estimates.append(rows.agg(F.lit(quantity).alias("quantity"), estimate.alias("estimate")))
     return reduce(DataFrame.union, estimates)

@@ -3,3 +3,22 @@
 Those that store tables also take an `output_dir`, and use a new scratch folder without one. Where
 SQL can state a result, the same query in DuckDB's dialect stands beside it, for the tests.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name."""
+    found = [module.name for module in pkgutil.iter_modules(__path__)]
+    areas = [f"{__name__}.{name}" for name in found if not name.startswith("common")]
+    return {
+        name: query
+        for area in areas
+        for name, query in inspect.getmembers(importlib.import_module(area), inspect.isfunction)
+        if query.__module__ == area and not name.startswith("_")
+    }
