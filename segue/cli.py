@@ -69,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
         kind = type(field.default[0])
         tune.add_argument(_flag(field.name), nargs="+", type=kind, help=f"grid; {field.default}")
 
-    query = commands.add_parser("query", help="run a ready-made query on a folder of Parquet tables")
+    query = commands.add_parser("query", help="run a ready-made query on Parquet tables")
     query.set_defaults(job=_run_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data_dir", help="holds memberships.parquet, tracks.parquet and so on")

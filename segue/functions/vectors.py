@@ -20,9 +20,9 @@ def norm(vector: Column | str) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
-def scaled(vector: Column | str, factor: Column | float) -> Column:
-    """Every element times `factor`."""
-    return F.transform(vector, lambda element: element * factor)
+def divided(vector: Column | str, divisor: Column | float) -> Column:
+    """Every element divided by `divisor`."""
+    return F.transform(vector, lambda element: element / divisor)
 
 
 def unit(vector: Column | str) -> Column:
@@ -31,21 +31,5 @@ def unit(vector: Column | str) -> Column:
         vector,
         F.lit(0.0),
         lambda squares, element: squares + element * element,
-        lambda squares: scaled(vector, F.when(squares > 0, 1 / F.sqrt(squares)).otherwise(0.0)),
+        lambda squares: divided(vector, F.when(squares > 0, F.sqrt(squares)).otherwise(1.0)),
     )
-
-
-def vector_sum(vector: str, width: int, weight: str) -> Column:
-    """Aggregate: the weighted sum of a vector column, as plain sums that combine map-side."""
-    return _per_element(f"sum(double(`{weight}`) * `{vector}`[{{}}])", width)
-
-
-def vector_mean(vector: str, width: int) -> Column:
-    """Aggregate: the mean of the vectors that are not null, or zeros if all are."""
-    mean = f"coalesce(sum(double(`{vector}`[{{}}])) / greatest(count(`{vector}`), 1), 0d)"
-    return _per_element(mean, width)
-
-
-def _per_element(template: str, width: int) -> Column:
-    elements = ", ".join(template.format(position) for position in range(width))
-    return F.expr(f"array({elements})").cast("array<double>")

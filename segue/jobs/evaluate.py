@@ -11,12 +11,13 @@ from segue.defaults import COLLABORATIVE, CONTENT, MODEL_TYPES
 from segue.jobs.fit import train_content_model
 from segue.jobs.ingest import load_folders
 from segue.models.evaluation import Config, playlist_accuracy
-from segue.models.recommender import Recommender, check_model_types
+from segue.models.recommender import Recommender
 from segue.models.svd import truncated_svd
 from segue.models.word2vec import Word2VecSettings
 from segue.operators.accuracy import Experiment
 from segue.operators.embeddings import track_embeddings
 from segue.operators.interactions import build_interactions
+from segue.operators.scores import check_model_types
 from segue.plans.checkpoints import checkpoint, measure
 from segue.plans.concurrency import side_by_side
 from segue.sources.inputs import small_table

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.matrices import pack_rows, to_lists, to_matrix, unpack_rows
-from segue.functions.vectors import vector_sum
 from segue.models.lanczos import MAX_BLOCKS
 from segue.plans import limits
 from segue.plans.checkpoints import Measured, checkpoint
 from segue.plans.joins import lookup
+from segue.plans.sums import sum_vectors
 
 _MIN_BLOCK_ENTRIES = 40_000
 _MAX_BLOCK_ENTRIES = 2_000_000
@@ -87,11 +87,8 @@ class JoinedBasis:
     def extend(self, width: int) -> None:
         product = self._rows.select("column", F.slice("vector", -width, width).alias("block"))
         for source, target in [("column", "row"), ("row", "column")]:
-            product = (
-                lookup(self._entries, product, [source])
-                .groupBy(target)
-                .agg(vector_sum("block", width, "strength").alias("block"))
-            )
+            terms = lookup(self._entries, product, [source])
+            product = sum_vectors(terms, [target], {"block": width}, "strength").drop("strength")
         longer = F.concat("vector", "block").alias("vector")
         self._rows = checkpoint(self._rows.join(product, "column").select("column", longer))
         self._size += width

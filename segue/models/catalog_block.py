@@ -103,7 +103,8 @@ class CatalogBlock:
                 if signal in chunk.vectors:
                     found[signal.raw] = self._raw_at(best, signal, chunk)
                 if signal in totals:
-                    found[signal.probability] = np.exp(found[signal.raw] - totals[signal][best.asks])
+                    log_total = totals[signal][best.asks]
+                    found[signal.probability] = np.exp(found[signal.raw] - log_total)
             yield pa.record_batch(found)
 
     def _chunks(self, asks: pa.RecordBatch) -> Iterator[_Chunk]:
@@ -155,7 +156,8 @@ class CatalogBlock:
         part of the content model's denominator, but they are of the collaborative model's.
         """
         matrix, vectors = self._matrices[signal], chunk.vectors[signal]
-        scores, shift, total = self._buffer(signal, chunk), *np.zeros((2, len(vectors)))
+        scores = self._buffer(signal, chunk)
+        shift, total = np.zeros(len(vectors)), np.zeros(len(vectors))
         may_overflow = np.linalg.norm(vectors, axis=1) * self._longest[signal] > _SAFE_EXPONENT
         shift[may_overflow] = (matrix @ vectors[may_overflow].T).max(axis=0)
         for slab in self._slabs:
@@ -173,7 +175,8 @@ class CatalogBlock:
         return self._buffers[signal][: self._height * len(chunk.asks)].reshape(self._height, -1)
 
     def _raw_at(self, cells: Cells, signal: Signal, chunk: _Chunk) -> np.ndarray:
-        matrix, vectors, raw = self._matrices[signal], chunk.vectors[signal], np.empty(len(cells[0]))
+        matrix, vectors = self._matrices[signal], chunk.vectors[signal]
+        raw = np.empty(len(cells.tracks))
         for part in _slices(len(raw), _SLAB_TRACKS):
             raw[part] = np.einsum("ij,ij->i", matrix[cells.tracks[part]], vectors[cells.asks[part]])
         return raw
@@ -226,7 +229,7 @@ def _to_decimals(scores: np.ndarray) -> np.ndarray:
 
 
 def _to_significant_digits(probabilities: np.ndarray) -> np.ndarray:
-    """Cut the mantissa to `TIE_DECIMALS` decimals, even of the smallest numbers that doubles hold."""
+    """Cut the mantissa to `TIE_DECIMALS` decimals, even for the smallest doubles."""
     lifted = np.maximum(probabilities * 1e100, 1e-300)
     exponent = np.floor(np.log10(lifted))
     exponent += _to_decimals(lifted / 10.0**exponent) >= 10

@@ -14,6 +14,7 @@ MAX_BLOCKS = 9
 _BLOCKS_KEPT_AT_RESTART = 3
 _MAX_PASSES = 2000
 _ROUNDING_NOISE = 1e-15
+_STRICTER_BEFORE_LOCKING = 1e-3
 _DEPENDENT = 1e-14
 _ZERO = 1e-24
 
@@ -53,7 +54,8 @@ def top_eigenvalues(basis: Basis, width: int, count: int, tolerance: float) -> n
             _rotate(basis, len(locked), vectors[:, :wanted], width)
             return np.pad(locked, (0, wanted))
         visible = min(wanted, np.count_nonzero(values * tolerance > values[0] * _ROUNDING_NOISE))
-        if np.all(residuals[:visible] <= tolerance * values[:visible]):
+        allowed = tolerance * (1 if visible == wanted else _STRICTER_BEFORE_LOCKING)
+        if np.all(residuals[:visible] <= allowed * values[:visible]):
             if visible == wanted:
                 _rotate(basis, len(locked), vectors[:, :wanted], width)
                 return np.concatenate([locked, values[:wanted]])

@@ -9,7 +9,6 @@ For a playlist and a track that it does not hold yet:
 Lists are ordered by cosine, by raw rating or by combined score, and by URI among ties.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,24 +18,18 @@ from pyspark.sql import functions as F
 from segue.defaults import COLLABORATIVE, CONTENT, CONTENT_WEIGHT, HYBRID, MODEL_TYPES, RANK, TOP_K
 from segue.functions.vectors import zeros
 from segue.models.catalog_block import SIGNALS
-from segue.models.scoring import rank_tracks
-from segue.models.shortlists import rank_shortlisted
+from segue.models.scoring import Ask, rank_tracks
+from segue.models.shortlists import rank_shortlisted, tracks_choose
 from segue.models.svd import truncated_svd
 from segue.operators.embeddings import mean_embeddings, playlist_sums, track_embeddings
 from segue.operators.playlists import playlist_ids
-from segue.operators.scores import check_weight
 from segue.plans.checkpoints import Measured, checkpoint, measure
 from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
+from segue.plans.numbering import top_rows
 from segue.sources.tables import Table
 
 
-def check_model_types(model_types: Sequence[str]) -> None:
-    """Refuse an empty choice of models, and names that are not one."""
-    if not model_types or not set(model_types) <= set(MODEL_TYPES):
-        raise ValueError(f"Model types must be among {MODEL_TYPES}, not {list(model_types)}")
-
-
 @dataclass(frozen=True)
 class Recommender:
     """Fitted models: a row per catalog track with its `embedding`, its `factors` or both.
@@ -90,11 +83,10 @@ class Recommender:
         With `approximate`, playlists are compared with shortlists instead of the whole catalog,
         and the single models give raw scores only.
         """
-        asks = self._asks(playlist_sums(interactions, self.tracks), model_type, top_k, content_weight)
-        held = interactions.drop("strength")
+        ask, held = self._ask(model_type, top_k, content_weight), interactions.drop("strength")
         if approximate:
-            return rank_shortlisted(asks, self.tracks, held, model_type, top_k, content_weight)
-        return rank_tracks(asks, self.tracks, held)
+            return rank_shortlisted(ask, self._profiles(interactions), self.tracks, held)
+        return rank_tracks(ask.for_each(self._profiles(interactions)), self.tracks, held)
 
     def recommend_for(self, interactions: DataFrame, playlist_id: int, **options) -> DataFrame:
         """`recommend` for a single playlist, in rank order; refuses one that cannot be served."""
@@ -110,7 +102,7 @@ class Recommender:
 
         An ask with a column `k` uses only the first k components of the collaborative model.
         """
-        profiles = playlist_sums(interactions, self.tracks).drop("n_rows")
+        profiles = self._profiles(interactions)
         asks = lookup(asks, profiles, [name for name in asks.columns if name in profiles.columns])
         if {"k", "factors"} <= set(asks.columns):
             leading = F.transform("factors", lambda x, i: F.when(i >= F.col("k"), 0.0).otherwise(x))
@@ -127,12 +119,12 @@ class Recommender:
 
     def predicted_ratings(self, interactions: DataFrame) -> DataFrame:
         """`raw_rating` and `collab_score` of the whole catalog for each of a few playlists."""
-        asks = self._asks(self.playlist_factors(interactions), COLLABORATIVE, -1)
+        asks = self._ask(COLLABORATIVE, -1).for_each(self.playlist_factors(interactions))
         return rank_tracks(asks, self.tracks, interactions.drop("strength"), keep_held=True)
 
     def nearest_tracks(self, interactions: DataFrame, top_k: int = TOP_K) -> DataFrame:
         """The tracks with the highest `cosine` to each playlist, its own included."""
-        asks = self._asks(playlist_sums(interactions, self.tracks), CONTENT, top_k)
+        asks = self._ask(CONTENT, top_k).for_each(self._profiles(interactions))
         held = interactions.drop("strength")
         return rank_tracks(asks, self.tracks, held, keep_held=True, probabilities=False)
 
@@ -148,21 +140,28 @@ class Recommender:
     def similar_tracks(self, top_k: int = TOP_K, approximate: bool = False) -> DataFrame:
         """Each track's most similar other tracks: `track_uri, rank, neighbour_uri, cosine`."""
         seeds = self.tracks.frame.withColumn("seed", F.col("track_uri"))
-        asks = self._asks(seeds.drop("track_uri", "factors"), CONTENT, top_k)
-        held = seeds.select("seed", "track_uri")
-        if approximate:
-            found = rank_shortlisted(asks, self.tracks, held, CONTENT, top_k)
+        ask, held = self._ask(CONTENT, top_k), seeds.select("seed", "track_uri")
+        vectors = seeds.select("seed", "embedding")
+        if approximate and top_k > 0:
+            # Of tracks with equal vectors only the first few can be anyone's neighbours.
+            candidates = top_rows(self.tracks.frame, ["embedding"], ["track_uri"], top_k + 1)
+            distinct = measure(candidates.select("track_uri", "embedding"))
+            found = rank_shortlisted(ask, vectors, distinct, held, tracks_choose)
         else:
-            found = rank_tracks(asks, self.tracks, held, probabilities=False)
+            found = rank_tracks(ask.for_each(vectors), self.tracks, held, probabilities=False)
         return found.selectExpr(
             "seed track_uri", "cast(rank AS int) rank", "track_uri neighbour_uri", "cosine"
         )
 
+    def all_models(self, interactions: DataFrame, top_k: int = TOP_K) -> DataFrame:
+        """Every playlist's list from each `model_type`, ranked in one pass."""
+        asks = self._ask(HYBRID, top_k).for_each(self._profiles(interactions))
+        asks = asks.withColumn("model_type", F.explode(F.lit(list(MODEL_TYPES))))
+        return rank_tracks(asks, self.tracks, interactions.drop("strength"), probabilities=False)
+
     def model_overlap(self, interactions: DataFrame, top_k: int = TOP_K) -> DataFrame:
         """Per playlist, how many tracks the three models' lists share, and the hybrid's own."""
-        asks = self._asks(playlist_sums(interactions, self.tracks), HYBRID, top_k)
-        asks = asks.withColumn("model_type", F.explode(F.lit(list(MODEL_TYPES))))
-        lists = rank_tracks(asks, self.tracks, interactions.drop("strength"), probabilities=False)
+        lists = self.all_models(interactions, top_k)
         listed = lists.groupBy("playlist_id", "track_uri").agg(
             *[F.bool_or(F.col("model_type") == name).alias(name) for name in MODEL_TYPES]
         )
@@ -176,18 +175,13 @@ class Recommender:
         counts = [F.count_if(both).cast("int").alias(name) for name, both in shared.items()]
         return listed.groupBy("playlist_id").agg(*counts)
 
-    def _asks(
-        self, vectors: DataFrame, model_type: str, top_k: int, content_weight: float = CONTENT_WEIGHT
-    ) -> DataFrame:
-        check_model_types([model_type])
-        check_weight(content_weight)
-        missing = [s.vector for s in SIGNALS[model_type] if s.vector not in self.tracks.widths]
-        if missing:
-            raise ValueError(f"A {model_type} recommender needs each track's {missing[0]}")
-        return vectors.drop("n_rows").withColumns(
-            {
-                "model_type": F.lit(model_type),
-                "top_k": F.lit(top_k),
-                "content_weight": F.lit(float(content_weight)),
-            }
-        )
+    def _profiles(self, interactions: DataFrame) -> DataFrame:
+        """Each playlist's summed track vectors. A cosine does not tell a sum from a mean."""
+        return playlist_sums(interactions, self.tracks).drop("n_rows")
+
+    def _ask(self, model_type: str, top_k: int, content_weight: float = CONTENT_WEIGHT) -> Ask:
+        ask = Ask(model_type, top_k, content_weight)
+        for signal in SIGNALS[model_type]:
+            if signal.vector not in self.tracks.widths:
+                raise ValueError(f"A {model_type} recommender needs each track's {signal.vector}")
+        return ask

@@ -11,19 +11,20 @@ denominators, without which a blend cannot be ranked, and its blocks' lists are
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.defaults import HYBRID
+from segue.defaults import CONTENT_WEIGHT, HYBRID, TOP_K
 from segue.functions.numbers import log_sum_exp
 from segue.models.catalog_block import SIGNALS, CatalogBlock
+from segue.operators.scores import check_model_types, check_weight
 from segue.plans import limits
 from segue.plans.checkpoints import Measured, checkpoint, measure
-from segue.plans.joins import salted_join
+from segue.plans.joins import lookup, salted_join
 from segue.plans.numbering import number_rows
 from segue.plans.tiles import TILE, TileWork, map_tiles
 
@@ -34,16 +35,36 @@ _FOUND = (
     "cosine double, content_score double, raw_rating double, collab_score double"
 )
 
-# A tile is worth the copy of its tracks from this many asks, and a task lasts a minute or so.
+# A tile is worth the copy of its tracks from this many asks, unless that leaves very few tiles.
 _MIN_TILE_ASKS = 256
+_MIN_TILES = 8
+# A task lasts about a minute, and its score buffers stay within a few hundred megabytes.
 _MAX_TASK_PAIRS = 2_000_000_000
 _MAX_BLOCK_TRACKS = 500_000
 
 
+@dataclass(frozen=True)
+class Ask:
+    """The settings of a list."""
+
+    model_type: str = HYBRID
+    top_k: int = TOP_K
+    content_weight: float = CONTENT_WEIGHT
+
+    def __post_init__(self) -> None:
+        check_model_types([self.model_type])
+        check_weight(self.content_weight)
+
+    def for_each(self, vectors: DataFrame) -> DataFrame:
+        """Such a list for every row of `vectors`."""
+        settings = asdict(self) | {"content_weight": float(self.content_weight)}
+        return vectors.withColumns({name: F.lit(value) for name, value in settings.items()})
+
+
 def rank_tracks(
     asks: DataFrame,
     tracks: Measured,
-    held: DataFrame,
+    held: DataFrame | None = None,
     keep_held: bool = False,
     probabilities: bool = True,
 ) -> DataFrame:
@@ -51,8 +72,8 @@ def rank_tracks(
 
     `tracks` has `track_uri` and the vector columns. Any further columns, such as a fold, tell
     equally large *variants* of the catalog apart, and an ask is ranked against the one it names.
-    `held` has distinct `track_uri` values per owner, in columns that the asks have too; they are no
-    candidates unless `keep_held`, in which case `in_playlist` marks them.
+    `held` has distinct `track_uri` values per owner, in columns that the asks have too. These are
+    no candidates unless `keep_held`, in which case `in_playlist` marks them.
 
     Scores are `cosine` and `content_score`, `raw_rating` and `collab_score`, and `combined_score`,
     as far as the ask's model has them. Without `probabilities`, only blends get softmax values.
@@ -91,7 +112,11 @@ def _numbered(asks: DataFrame) -> Measured:
     return measure(asks.withColumn(_ASK, F.monotonically_increasing_id()))
 
 
-def _join_log_totals(asks: DataFrame, tiling: "_Tiling", held: DataFrame) -> DataFrame:
+def _each_of(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1))
+
+
+def _join_log_totals(asks: DataFrame, tiling: "_Tiling", held: DataFrame | None) -> DataFrame:
     def work(block: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         catalog = CatalogBlock(block)
         for batch in batches:
@@ -109,6 +134,7 @@ class _Tiling:
     """How tracks and asks are cut. `shares` gives each variant its number of ask blocks."""
 
     tracks: DataFrame
+    uris: Measured
     variant: list[str]
     shares: pa.Table
     track_blocks: int
@@ -128,47 +154,55 @@ class _Tiling:
 
         pairs, cores = asks.rows * tracks.rows / variants, limits.parallelism(spark)
         tasks = cores * max(math.ceil(pairs / _MAX_TASK_PAIRS / cores), 1)
-        tile_asks = max(math.ceil(asks.rows * track_blocks / tasks), _MIN_TILE_ASKS)
-        ask_blocks = -(-shares["count"].to_numpy() // tile_asks).clip(max=-1)
+        worthwhile = min(_MIN_TILE_ASKS, asks.rows * track_blocks / _MIN_TILES)
+        tile_asks = math.ceil(max(asks.rows * track_blocks / tasks, worthwhile, 1))
+        ask_blocks = np.ceil(shares["count"].to_numpy() / tile_asks).clip(min=1).astype(int)
         shares = (
             shares.append_column("_ask_blocks", pa.array(ask_blocks))
             .append_column("_blocks_before", pa.array(ask_blocks.cumsum() - ask_blocks))
             .drop_columns("count")
         )
         tasks = max(min(tasks, int(ask_blocks.sum()) * track_blocks), 1)
-        return cls(tracks.frame, variant, shares, track_blocks, tasks, asks.rows)
+        uris = measure(tracks.frame.select("track_uri").distinct() if variant else tracks)
+        return cls(tracks.frame, uris, variant, shares, track_blocks, tasks, asks.rows)
 
-    def run(self, asks: DataFrame, held: DataFrame, work: TileWork, schema: str) -> DataFrame:
+    def run(
+        self, asks: DataFrame, held: DataFrame | None, work: TileWork, schema: str
+    ) -> DataFrame:
         """Send every track to each block of asks and every ask to each block of tracks."""
-        block_of_track = F.pmod(F.xxhash64("track_uri"), self.track_blocks).cast("int")
         row = F.col("_blocks_before") + F.col("_ask_block")
         tile = (row * self.track_blocks + F.col("_track_block")).alias(TILE)
-        tracks = (
-            self._with_share(self.tracks)
-            .withColumn("_track_block", block_of_track)
-            .withColumn("_ask_block", F.explode(F.sequence(F.lit(0), F.col("_ask_blocks") - 1)))
+        tracks = self._in_track_blocks(self._with_share(self.tracks)).withColumn(
+            "_ask_block", _each_of(F.col("_ask_blocks"))
         )
         sent = (
             self._with_share(asks)
             .withColumn("_ask_block", F.pmod(F.xxhash64(_ASK), "_ask_blocks"))
-            .withColumn("_track_block", F.explode(F.sequence(F.lit(0), F.lit(self.track_blocks - 1))))
+            .withColumn("_track_block", _each_of(F.lit(self.track_blocks)))
         )
-        # However long a playlist is, a list holds no more than one block's tracks.
-        on = [*held.drop("track_uri").columns, "_track_block"]
-        lists = (
-            held.withColumn("_track_block", block_of_track)
-            .groupBy(on)
-            .agg(F.collect_list("track_uri").alias("held"))
-        )
-        sent = salted_join(sent, lists.hint("merge"), on, "left", max_key_rows=self.ask_count)
         return map_tiles(
             tracks.select(*self.tracks.columns, tile),
-            sent.select(*asks.columns, F.coalesce("held", F.array()).alias("held"), tile),
+            self._with_held(sent, held).select(*asks.columns, "held", tile),
             self.tasks,
             work,
             schema,
         )
 
+    def _in_track_blocks(self, rows: DataFrame) -> DataFrame:
+        block = F.pmod(F.xxhash64("track_uri"), self.track_blocks).cast("int")
+        return rows.withColumn("_track_block", block)
+
+    def _with_held(self, sent: DataFrame, held: DataFrame | None) -> DataFrame:
+        """List what each ask holds of its block, so no list is longer than a block."""
+        nothing = F.array().cast("array<string>")
+        if held is None:
+            return sent.withColumn("held", nothing)
+        on = [*held.drop("track_uri").columns, "_track_block"]
+        known = self._in_track_blocks(lookup(held, self.uris, ["track_uri"], "left_semi"))
+        lists = known.groupBy(on).agg(F.collect_list("track_uri").alias("held"))
+        sent = salted_join(sent, lists.hint("merge"), on, "left", max_key_rows=self.ask_count)
+        return sent.withColumn("held", F.coalesce("held", nothing))
+
     def _with_share(self, rows: DataFrame) -> DataFrame:
         if not self.variant:
             return rows.withColumns({k: F.lit(v) for k, v in self.shares.to_pylist()[0].items()})

@@ -1,12 +1,14 @@
 """Near-best ranking whose cost does not grow with playlists times tracks.
 
-Similar playlists want similar tracks. So the asks are clustered with k-means, only each cluster's
-centre is ranked against the whole catalog, and the asks are ranked against their centre's best
-tracks. How long these shortlists must be is not guessed: it is measured on a sample of asks that
-is also ranked exactly. Asks that hold too many tracks for a shortlist are ranked exactly too.
+Similar playlists want similar tracks. So the asks are clustered with k-means, only the clusters'
+centres are compared with the whole catalog, and each ask is ranked against its cluster's shortlist.
+How long the shortlists must be is not guessed: it is measured on a sample of asks that is also
+ranked exactly. Asks that hold too many tracks for their shortlist are ranked exactly too.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,139 +17,150 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.defaults import CONTENT_WEIGHT, HYBRID, SEED
+from segue.defaults import CONTENT, HYBRID, SEED
 from segue.functions.matrices import to_lists
-from segue.functions.vectors import norm, scaled, unit
+from segue.functions.vectors import divided, norm, unit
 from segue.models.catalog_block import RATING, SIGNALS, Signal
-from segue.models.scoring import rank_tracks, with_log_totals
+from segue.models.scoring import Ask, rank_tracks, with_log_totals
 from segue.plans import limits
 from segue.plans.checkpoints import Measured, checkpoint, measure
 from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
+from segue.plans.numbering import number_rows
 
 # The share of the exact top tracks that the shortlists are sized to hold.
 TARGET_RECALL = 0.97
 
-_CLUSTERS_PER_ROOT = 4
-_TRAINING_ASKS_PER_CLUSTER = 24
+_TRAINING_ASKS_PER_CLUSTER = 64
 _KMEANS_ITERATIONS = 4
 _CALIBRATION_ASKS = 400
+_FIRST_CENTRES_PER_TRACK = 16
 _GROWTH = 4
 
 # Softmax denominators count the tracks with the longest factors exactly and sample the others.
 _HEAVY_TRACKS = 256
 _SAMPLED_TRACKS = 1024
 
+# From centres, tracks and a minimum length to ever longer lists of `cluster, track_uri, rank`.
+Proposer = Callable[[DataFrame, Measured, int], Iterator[DataFrame]]
+
+
+def centres_choose(centres: DataFrame, tracks: Measured, min_length: int) -> Iterator[DataFrame]:
+    """Each centre lists its best tracks. Suits playlists, which all favour few typical tracks."""
+    for step in count(1):
+        reach = max(min_length, _GROWTH**step * math.isqrt(tracks.rows))
+        yield rank_tracks(centres.withColumn("top_k", F.lit(reach)), tracks, probabilities=False)
+
+
+def tracks_choose(centres: DataFrame, tracks: Measured, _: int) -> Iterator[DataFrame]:
+    """Each track joins the lists of its nearest centres. Suits asks that are tracks themselves."""
+    as_catalog = measure(centres.selectExpr("string(cluster) AS track_uri", "embedding"))
+    candidates = tracks.frame.selectExpr("track_uri AS candidate", "embedding")
+    for step in count():
+        asks = Ask(CONTENT, _FIRST_CENTRES_PER_TRACK * 2**step).for_each(candidates)
+        nearest = rank_tracks(asks, as_catalog, probabilities=False).selectExpr(
+            "int(track_uri) AS cluster", "candidate AS track_uri", "rank AS choice", "ranked_by"
+        )
+        order = ["choice", F.desc("ranked_by"), "track_uri"]
+        yield number_rows(checkpoint(nearest), ["cluster"], order, "rank")
+
 
 def rank_shortlisted(
-    asks: DataFrame,
+    ask: Ask,
+    vectors: DataFrame,
     tracks: Measured,
     held: DataFrame,
-    model_type: str,
-    top_k: int,
-    content_weight: float = CONTENT_WEIGHT,
+    propose: Proposer = centres_choose,
 ) -> DataFrame:
-    """Like `rank_tracks`, for one ask per owner in `held`, all with the same settings.
+    """Like `rank_tracks` with the same `ask` for each row of `vectors`, one per owner in `held`.
 
     Lists are as long as the exact ones, and cosines and raw ratings are exact. Only the hybrid has
     softmax values, from estimated denominators.
     """
-    spark = asks.sparkSession
-    owner = held.drop("track_uri").columns
-    sized = measure(asks.join(held.groupBy(owner).agg(F.count("*").alias("_held")), owner))
-    if not 0 < top_k < tracks.rows or sized.rows < 2:
-        return rank_tracks(sized.frame.drop("_held"), tracks, held, probabilities=False)
 
-    sample = sized.frame.where(_drawn(owner, _CALIBRATION_ASKS / sized.rows))
+    def exactly(some: DataFrame) -> DataFrame:
+        own = lookup(held, some.select(owner), owner, "left_semi")
+        return rank_tracks(some.drop("cluster", "_held"), tracks, own, probabilities=False)
+
+    spark, owner = vectors.sparkSession, held.drop("track_uri").columns
+    sizes = held.groupBy(owner).agg(F.count("*").alias("_held"))
+    asks = measure(ask.for_each(vectors).join(sizes, owner))
+    if not 0 < ask.top_k < tracks.rows or asks.rows < 2:
+        return exactly(asks.frame)
+
+    sample = asks.frame.sample(min(_CALIBRATION_ASKS / asks.rows, 1.0), SEED)
     (clustered, centres), truth = side_by_side(
-        spark,
-        lambda: _cluster(sized, tracks, model_type, content_weight),
-        lambda: checkpoint(rank_tracks(sample, tracks, held, probabilities=False)),
+        spark, lambda: _cluster(ask, asks, tracks), lambda: checkpoint(exactly(sample))
     )
-    # Fewer asks than there are clusters are left to the exact ranking.
-    fullest = clustered.select("_held").orderBy(F.desc("_held")).limit(centres.count())
-    min_length = fullest.agg(F.min("_held")).first()[0] + top_k
-    wanted = clustered.select(*owner, "cluster").join(truth, owner)
-    shortlists, length = _shortlists(centres, tracks, wanted, min_length)
-    if length >= tracks.rows:
-        return rank_tracks(sized.frame.drop("_held"), tracks, held, probabilities=False)
-
-    fits = F.col("_held") + top_k <= length
-
-    def near() -> DataFrame:
-        fitting = clustered.where(fits)
-        own = lookup(held, clustered.where(~fits).select(owner), owner, "left_anti")
-        if model_type == HYBRID:
+    # Where the best scores are zero, any track is as good as the one that the tie rule chose.
+    wanted = clustered.join(truth.where(F.col("ranked_by") != 0), owner)
+    # Shortlists are long enough to leave fewer asks to the exact ranking than there are clusters.
+    fullest = clustered.select("_held").orderBy(F.desc("_held")).limit(len(centres))
+    min_length = fullest.agg(F.min("_held")).first()[0] + ask.top_k
+    proposals = propose(ask.for_each(spark.createDataFrame(centres)), tracks, min_length)
+    shortlists, length = _calibrated(proposals, wanted.select("cluster", "track_uri"), min_length)
+
+    lengths = shortlists.groupBy("cluster").agg(F.count("*").alias("_length"))
+    placed = lookup(clustered, lengths, ["cluster"], "left")
+    fits = F.col("_held") + ask.top_k <= F.coalesce("_length", F.lit(0))
+    too_full = measure(placed.where(~fits).drop("_length"))
+
+    def nearly() -> DataFrame:
+        fitting = placed.where(fits).drop("_length")
+        own = lookup(held, too_full, owner, "left_anti")
+        if ask.model_type == HYBRID:
             fitting = with_log_totals(fitting, _weighted_sample(tracks), own)
-        listed = measure(lookup(shortlists, tracks, ["track_uri"]))
-        return rank_tracks(fitting, listed, own, probabilities=False)
-
-    found, exact = side_by_side(
-        spark, near, lambda: rank_tracks(clustered.where(~fits), tracks, held, probabilities=False)
-    )
-    return found.unionByName(exact).drop("cluster", "_held")
+        listed = tracks.like(lookup(shortlists, tracks, ["track_uri"]), len(centres) * length)
+        return rank_tracks(fitting, listed, own, probabilities=False).drop("cluster", "_held")
 
+    if not too_full.rows:
+        return nearly()
+    near, exact = side_by_side(spark, nearly, lambda: exactly(too_full.frame))
+    return near.unionByName(exact)
 
-def _drawn(keys: list[str], share: float) -> Column:
-    """A repeatable random sample of about `share` of the keys."""
-    return F.pmod(F.xxhash64(F.lit(SEED), *keys), 1 << 53) < share * (1 << 53)
 
-
-def _cluster(
-    asks: Measured, tracks: Measured, model_type: str, content_weight: float
-) -> tuple[DataFrame, DataFrame]:
-    """The asks with their `cluster`, and an ask for the centre of each cluster."""
-    spark, signals = asks.frame.sparkSession, SIGNALS[model_type]
+def _cluster(ask: Ask, asks: Measured, tracks: Measured) -> tuple[DataFrame, pa.Table]:
+    """The asks with their `cluster`, and the clusters' centres, few enough to be broadcast."""
+    spark, signals = asks.frame.sparkSession, SIGNALS[ask.model_type]
     widths = [tracks.widths[signal.vector] for signal in signals]
     # A single model's order depends on the vector's direction only. In a blend the factors' length
     # matters too, and they are scaled by how far they can move the combined score.
-    influence = 1.0
-    if model_type == HYBRID:
+    scale = 1.0
+    if ask.model_type == HYBRID:
         longest = tracks.frame.agg(F.max(norm("factors"))).first()[0] or 1.0
-        influence = longest * max(1 - content_weight, 0.01) / max(content_weight, 0.01)
+        scale = max(ask.content_weight, 0.01) / max(1 - ask.content_weight, 0.01) / longest
 
     def coordinates(signal: Signal) -> Column:
-        blended = model_type == HYBRID and signal == RATING
-        return scaled(signal.vector, influence) if blended else unit(signal.vector)
+        blended = ask.model_type == HYBRID and signal == RATING
+        return divided(signal.vector, scale) if blended else unit(signal.vector)
 
-    points = asks.frame.withColumn("features", array_to_vector(F.concat(*map(coordinates, signals))))
+    features = array_to_vector(F.concat(*map(coordinates, signals)))
     broadcastable = limits.BROADCAST_BYTES(spark) // (8 * sum(widths))
-    clusters = max(min(int(_CLUSTERS_PER_ROOT * math.sqrt(asks.rows)), broadcastable), 2)
-    share = min(clusters * _TRAINING_ASKS_PER_CLUSTER / asks.rows, 1.0)
-    model = KMeans(
-        k=clusters, maxIter=_KMEANS_ITERATIONS, initMode="random", seed=SEED, predictionCol="cluster"
-    ).fit(points.sample(share, SEED).select("features").repartition(limits.parallelism(spark)))
+    clusters = max(min(math.isqrt(asks.rows), broadcastable), 2)
+    sample = asks.frame.sample(min(clusters * _TRAINING_ASKS_PER_CLUSTER / asks.rows, 1.0), -SEED)
+    k_means = KMeans(k=clusters, maxIter=_KMEANS_ITERATIONS, initMode="random", seed=SEED)
+    model = k_means.setPredictionCol("cluster").fit(sample.select(features.alias("features")))
 
     found = np.array(model.clusterCenters())
     centres = {"cluster": np.arange(len(found), dtype=np.int32)}
-    for signal, part in zip(signals, np.split(found, np.cumsum(widths)[:-1], axis=1)):
-        centres[signal.vector] = to_lists(part / influence if signal == RATING else part)
-    settings = {"model_type": F.lit(model_type), "content_weight": F.lit(float(content_weight))}
-    return (
-        checkpoint(model.transform(points).drop("features")),
-        spark.createDataFrame(pa.table(centres)).withColumns(settings),
-    )
+    for signal, part in zip(signals, np.split(found, widths[:1], axis=1)):
+        centres[signal.vector] = to_lists(part * scale if signal == RATING else part)
+    clustered = model.transform(asks.frame.withColumn("features", features)).drop("features")
+    return checkpoint(clustered), pa.table(centres)
 
 
-def _shortlists(
-    centres: DataFrame, tracks: Measured, wanted: DataFrame, min_length: int
+def _calibrated(
+    proposals: Iterator[DataFrame], wanted: DataFrame, min_length: int
 ) -> tuple[DataFrame, int]:
-    """Each centre's best tracks, as many as it takes to hold most of the `wanted` ones."""
-    # Where the best scores are all zero, any track is as good as the one that the tie rule chose.
-    wanted = measure(wanted.where(F.col("ranked_by") != 0).select("cluster", "track_uri"))
-    needed = math.ceil(TARGET_RECALL * wanted.rows)
-    nothing_held = wanted.frame.limit(0)
-    reach = max(min_length, _GROWTH * math.isqrt(tracks.rows))
+    """The shortest proposed lists that hold enough of the sample's `wanted` tracks."""
+    sample = measure(wanted)
+    needed = math.ceil(TARGET_RECALL * sample.rows)
     while True:
-        lists = rank_tracks(
-            centres.withColumn("top_k", F.lit(reach)), tracks, nothing_held, probabilities=False
-        )
-        lists = checkpoint(lists.select("cluster", "track_uri", "rank"))
-        found = lookup(lists, wanted, ["cluster", "track_uri"]).select("rank").collect()
+        lists = checkpoint(next(proposals).select("cluster", "track_uri", "rank"))
+        found = lookup(lists, sample, ["cluster", "track_uri"]).select("rank").collect()
         if len(found) >= needed:
             length = max([min_length, *sorted(row.rank for row in found)[:needed]])
             return lists.where(F.col("rank") <= length).drop("rank"), length
-        reach *= _GROWTH
 
 
 def _weighted_sample(tracks: Measured) -> Measured:

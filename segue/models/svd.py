@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segue.defaults import RANK, SEED, TIE_DECIMALS
-from segue.functions.vectors import vector_sum, zeros
+from segue.functions.vectors import zeros
 from segue.models.bases import BroadcastBasis, JoinedBasis
 from segue.models.lanczos import top_eigenvalues
 from segue.operators.catalog import track_uris
@@ -21,6 +21,7 @@ from segue.operators.playlists import playlist_ids
 from segue.plans.checkpoints import Measured, checkpoint, measure
 from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
+from segue.plans.sums import sum_vectors
 from segue.sources.inputs import small_table
 from segue.sources.tables import Table, replace_tables
 
@@ -133,10 +134,10 @@ class CountMatrix:
         sigma, left = self._singular_vectors("playlist_id", "track_uri", rank, tolerance)
         if np.count_nonzero(sigma) < rank:
             return None
-        total = vector_sum("vector", rank, "strength").alias("vector")
-        right = lookup(self.entries.frame, left, ["playlist_id"]).groupBy("track_uri").agg(total)
-        divided = F.zip_with("vector", F.lit(sigma.tolist()), lambda value, s: value / s)
-        return sigma, right.withColumn("vector", divided)
+        terms = lookup(self.entries.frame, left, ["playlist_id"])
+        right = sum_vectors(terms, ["track_uri"], {"vector": rank}, "strength")
+        divided = F.zip_with("vector", F.lit(sigma), lambda value, s: value / s)
+        return sigma, right.select("track_uri", divided.alias("vector"))
 
     def _singular_vectors(
         self, side: str, other_side: str, rank: int, tolerance: float

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.functions.vectors import dot, unit, vector_mean, vector_sum
+from segue.functions.vectors import divided, dot, unit
 from segue.operators.playlists import PAIR
 from segue.operators.tokens import DEFAULT_ATTRIBUTES, all_tokens
+from segue.plans import limits
 from segue.plans.checkpoints import Measured, measure
 from segue.plans.joins import lookup
+from segue.plans.sums import sum_vectors
 
 
 def track_embeddings(
@@ -24,15 +26,14 @@ def track_embeddings(
     are matched on it, so one call can apply several sets of vectors.
     """
     stored = measure(word_vectors)
+    tracks = catalog.repartition(limits.busy_partitions(catalog.sparkSession), "track_uri")
     token = F.explode_outer(all_tokens(catalog, attributes)).alias("token")
     on = ["token", *[name for name in keep if name in stored.frame.columns]]
-    return (
-        lookup(catalog.select("track_uri", *keep, token), stored, on, "left")
-        .groupBy("track_uri", *keep)
-        .agg(
-            F.count("embedding").cast("int").alias("known_tokens"),
-            vector_mean("embedding", stored.widths["embedding"]).alias("embedding"),
-        )
+    found = lookup(tracks.select("track_uri", *keep, token), stored, on, "left")
+    found = found.withColumn("known_tokens", F.col("embedding").isNotNull().cast("int"))
+    known = F.col("known_tokens").cast("int")
+    return sum_vectors(found, ["track_uri", *keep], stored.widths, "known_tokens").withColumns(
+        {"known_tokens": known, "embedding": divided("embedding", F.greatest(known, F.lit(1)))}
     )
 
 
@@ -45,15 +46,14 @@ def playlist_sums(interactions: DataFrame, track_vectors: DataFrame | Measured)
     vectors = measure(track_vectors)
     on = [name for name in interactions.columns if name in vectors.frame.columns]
     rows = lookup(interactions, vectors, on)
-    return rows.groupBy(rows.drop("track_uri", "strength", *vectors.widths).columns).agg(
-        F.sum("strength").alias("n_rows"),
-        *[vector_sum(name, size, "strength").alias(name) for name, size in vectors.widths.items()],
-    )
+    keys = rows.drop("track_uri", "strength", *vectors.widths).columns
+    sums = sum_vectors(rows, keys, vectors.widths, "strength")
+    return sums.withColumnRenamed("strength", "n_rows")
 
 
 def mean_embeddings(sums: DataFrame) -> DataFrame:
     """Turn the summed `embedding` of `playlist_sums` into the mean."""
-    return sums.withColumn("embedding", F.transform("embedding", lambda x: x / F.col("n_rows")))
+    return sums.withColumn("embedding", divided("embedding", F.col("n_rows")))
 
 
 def playlist_embeddings(interactions: DataFrame, embeddings: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ A score list is the rows of `playlist_id, model_type, track_uri, predicted_ratin
 playlist and a model type.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segue.defaults import COLLABORATIVE, CONTENT, CONTENT_WEIGHT, TOP_K
+from segue.defaults import COLLABORATIVE, CONTENT, CONTENT_WEIGHT, MODEL_TYPES, TOP_K
 from segue.functions.numbers import best_first, is_finite
 from segue.operators.playlists import PAIR, of_playlists
 from segue.plans.checkpoints import checkpoint
@@ -20,6 +22,12 @@ BLEND_COLUMNS = ["content_score", "collab_score", "combined_score"]
 _SCORE_PREFIXES = {CONTENT: "content", COLLABORATIVE: "collab"}
 
 
+def check_model_types(model_types: Sequence[str]) -> None:
+    """Refuse an empty choice of models, and names that are not one."""
+    if not model_types or not set(model_types) <= set(MODEL_TYPES):
+        raise ValueError(f"Model types must be among {MODEL_TYPES}, not {list(model_types)}")
+
+
 def check_weight(content_weight: float) -> None:
     """Refuse a blend weight that is not a share."""
     if not 0 <= content_weight <= 1:

@@ -13,13 +13,23 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed DataFrame with its size and the longest length of each array column."""
+    """A checkpointed DataFrame with each column's bytes and each array column's longest length."""
 
     frame: DataFrame
     rows: int
-    bytes: int
+    column_bytes: dict[str, int]
     widths: dict[str, int]
 
+    @property
+    def bytes(self) -> int:
+        """The size of all columns."""
+        return sum(self.column_bytes.values())
+
+    def like(self, frame: DataFrame, rows: int) -> "Measured":
+        """The measures of a `frame` of at most `rows` such rows, without computing it."""
+        sizes = {name: size * rows // max(self.rows, 1) for name, size in self.column_bytes.items()}
+        return Measured(frame, rows, sizes, self.widths)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without naming one."""
@@ -54,13 +64,18 @@ def measure(frame: DataFrame | Measured) -> Measured:
     observation = Observation()
     observed = frame.observe(
         observation,
-        F.count("*").alias("_rows"),
-        F.sum(sum(_bytes(F.col(field.name), field.dataType) for field in fields)).alias("_bytes"),
-        *[F.max(F.array_size(name)).alias(name) for name in arrays],
+        F.count("*").alias("rows"),
+        *[F.sum(_bytes(F.col(f.name), f.dataType)).alias(f"bytes_{f.name}") for f in fields],
+        *[F.max(F.array_size(name)).alias(f"width_{name}") for name in arrays],
     )
     stored = checkpoint(observed)
     found = {name: value or 0 for name, value in observation.get.items()}
-    return Measured(stored, found.pop("_rows"), found.pop("_bytes"), found)
+    return Measured(
+        stored,
+        found["rows"],
+        {name: found[f"bytes_{name}"] for name in frame.columns},
+        {name: found[f"width_{name}"] for name in arrays},
+    )
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

@@ -13,6 +13,7 @@ from segue.plans.checkpoints import Measured, measure
 # A key that misses a list of this length holds less than 0.025% of the rows.
 _MAX_HOT_KEYS = 4096
 _MAX_SALTS = 16384
+_HASH_ENTRY_BYTES = 32
 _SALT = "_salt"
 
 
@@ -50,7 +51,9 @@ def lookup(
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     table = measure(table)
-    if table.bytes <= limits.BROADCAST_BYTES(facts.sparkSession):
+    needed = on if how in ("left_semi", "left_anti") else table.frame.columns
+    size = sum(table.column_bytes[name] for name in needed) + table.rows * _HASH_ENTRY_BYTES
+    if size <= limits.BROADCAST_BYTES(facts.sparkSession):
         return facts.join(F.broadcast(table.frame), list(on), how)
     return salted_join(facts, table.frame.hint("merge"), on, how)
 

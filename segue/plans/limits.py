@@ -22,7 +22,7 @@ class Limit:
 GROUP_ROWS = Limit("spark.segue.maxGroupRows", 100_000)
 
 # A table is broadcast only if its measured size is within this.
-BROADCAST_BYTES = Limit("spark.segue.maxBroadcastBytes", 64 * MIB)
+BROADCAST_BYTES = Limit("spark.segue.maxBroadcastBytes", 128 * MIB)
 
 # Vectors that one task keeps in memory; larger sets are cut into blocks.
 BLOCK_BYTES = Limit("spark.segue.maxBlockBytes", 256 * MIB)
@@ -34,3 +34,8 @@ BASIS_BYTES = Limit("spark.segue.maxBasisBytes", 1024 * MIB)
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def busy_partitions(spark: SparkSession) -> int:
+    """Partitions for work that is heavy for its bytes, which Spark would merge into too few."""
+    return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 TILE = "_tile"
 
@@ -31,12 +31,6 @@ def map_tiles(
     and the output pass through in batches and may be of any size.
     """
 
-    def side(frame: DataFrame, name: str, turn: int) -> DataFrame:
-        position = F.col(TILE).cast("bigint") * 2 + turn
-        return frame.select(
-            position.alias("position"), F.struct(*frame.drop(TILE).columns).alias(name)
-        )
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, stretches in groupby(_stretches(batches), lambda stretch: stretch.tile):
             kept = []
@@ -47,15 +41,32 @@ def map_tiles(
                     passing = chain([stretch.rows], (later.rows for later in stretches))
                     yield from work(pa.Table.from_batches(kept), passing)
 
+    position = f"bigint({TILE}) * 2"
     return (
-        side(resident, "resident", 0)
-        .unionByName(side(streamed, "streamed", 1), allowMissingColumns=True)
+        resident.selectExpr(position, _packed(resident), _blank(streamed))
+        .union(streamed.selectExpr(f"{position} + 1", _blank(resident), _packed(streamed)))
+        .toDF("position", "resident", "streamed")
         .repartitionById(tasks, F.pmod(F.shiftright("position", 1), tasks).cast("int"))
         .sortWithinPartitions("position")
         .mapInArrow(run, schema)
     )
 
 
+def _packed(side: DataFrame) -> str:
+    return f"struct({', '.join(f'`{name}`' for name in side.columns if name != TILE)})"
+
+
+def _blank(side: DataFrame) -> str:
+    """A placeholder row. Its lists are empty, as runs of null lists convert to Arrow slowly."""
+    fields = [
+        f"cast({'array()' if isinstance(field.dataType, ArrayType) else 'NULL'} "
+        f"AS {field.dataType.simpleString()}) AS `{field.name}`"
+        for field in side.schema.fields
+        if field.name != TILE
+    ]
+    return f"struct({', '.join(fields)})"
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[_Stretch]:
     """Cut sorted batches wherever the tile or the side changes."""
     for batch in batches:

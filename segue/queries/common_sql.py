@@ -95,7 +95,8 @@ cosines AS (
     LEFT JOIN (SELECT DISTINCT *, true AS held FROM memberships) USING (playlist_id, track_uri)
 )"""
 
-COSINE_RANK = "row_number() OVER (PARTITION BY playlist_id ORDER BY round(cosine, 9) DESC, track_uri)"
+COSINE_RANK = """row_number() OVER (
+    PARTITION BY playlist_id ORDER BY round(cosine, 9) DESC, track_uri)"""
 
 CONTENT_LISTS = f"""{COSINES},
 content_ranking AS (
@@ -117,7 +118,7 @@ scores AS (
 
 
 def shuffled(purpose: str) -> str:
-    """Membership rows with their `position` in a seeded shuffle of their playlist of `size` rows."""
+    """Rows with their `position` in a seeded shuffle of their playlist of `size` rows."""
     return f"""
 shuffled AS (
     SELECT *, count(*) OVER (PARTITION BY playlist_id) AS size,

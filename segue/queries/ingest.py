@@ -35,7 +35,9 @@ def merge_catalog_delivery(spark: SparkSession, data_dir: str, output_dir: str =
     return merge.merge_catalog(tracks, delivered, output_dir or scratch_folder(spark))
 
 
-def merge_membership_delivery(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+def merge_membership_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str = ""
+) -> DataFrame:
     """The stored pair counts after each archived playlist file was added to them once."""
     return merge.merge_memberships(
         load(spark, data_dir, "memberships"),

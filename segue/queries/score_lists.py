@@ -23,8 +23,8 @@ FROM candidate_scores ANTI JOIN memberships USING (playlist_id, track_uri)"""
 
 def attach_track_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored rows with their tracks' catalog details."""
-    rows, details = load(spark, data_dir, "candidate_scores"), ["id", "name", "artists", "album_name"]
-    return attach_details(rows, catalog(spark, data_dir), details)
+    rows = load(spark, data_dir, "candidate_scores")
+    return attach_details(rows, catalog(spark, data_dir), ["id", "name", "artists", "album_name"])
 
 
 ATTACH_TRACK_DETAILS_SQL = f"""WITH {CATALOG}

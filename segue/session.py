@@ -4,8 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spark drops a checkpoint once no DataFrame uses it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming counts keep a state row per key, which need not fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Recording the call site of every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one with `settings` on top of those of `spark-submit`."""
-    builder = SparkSession.builder.appName("segue").config("spark.sql.session.timeZone", "UTC")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    chosen = _DEFAULTS | dict(settings or {})
+    return SparkSession.builder.appName("segue").config(map=chosen).getOrCreate()

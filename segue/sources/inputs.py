@@ -19,7 +19,7 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few Python rows, such as settings or results, as a DataFrame that needs no Python worker."""
+    """A few Python rows, such as settings or results, as a DataFrame held by the JVM."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, columns))

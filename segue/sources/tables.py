@@ -8,12 +8,13 @@ A table has one writer at a time.
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
@@ -41,6 +42,7 @@ class Table:
     folder: str
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    schema: StructType | str | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -64,7 +66,7 @@ class Table:
         upserts = [version.path for version in versions if version.kind == _UPSERT]
         if not upserts:
             return self._load(plain)
-        rows = self._load(upserts)
+        rows = self.spark.read.parquet(*upserts)
         latest = rows.groupBy(*self.keys).agg(F.max("_version").alias("_latest"))
         if plain:
             rows = self._load(plain).unionByName(rows, allowMissingColumns=True)
@@ -76,7 +78,7 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> "Table":
         """Make `rows` the whole table."""
-        return self._commit(rows, _FULL, label)
+        return replace(self._commit(rows, _FULL, label), schema=self.schema or rows.schema)
 
     def append(self, rows: DataFrame, label: str = "") -> "Table":
         """Add `rows`."""
@@ -130,14 +132,12 @@ class Table:
         rows.write.options(**_WITH_MARKER).partitionBy(*self.partition_by).parquet(path)
 
     def _load(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*paths)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*paths)
 
 
-@dataclass(frozen=True, kw_only=True)
 class CsvTable(Table):
-    """A report of columns `schema`, kept as CSV files with a header."""
-
-    schema: str
+    """A report with a declared `schema`, kept as CSV files with a header."""
 
     def _save(self, rows: DataFrame, path: str) -> None:
         writer = rows.hint("rebalance", *self.partition_by).write.options(**_WITH_MARKER)

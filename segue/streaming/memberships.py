@@ -58,7 +58,7 @@ def track_playlist_sizes(
 def track_interaction_counts(
     memberships: DataFrame, tracks: DataFrame, folder: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingJob:
-    """Keep `interaction_counts` current, and append unresolved rows to `quarantine/interactions`."""
+    """Keep `interaction_counts` current; unresolved rows go to `quarantine/interactions`."""
     spark = memberships.sparkSession
     counts = Table(spark, f"{folder}/interaction_counts", PAIR)
     quarantine = Table(spark, f"{folder}/quarantine/interactions")

@@ -13,6 +13,7 @@ import re
 import warnings
 from collections import Counter, defaultdict
 from functools import cached_property
+from operator import itemgetter
 from statistics import fmean
 
 import numpy as np
@@ -116,7 +117,8 @@ class Models:
         self.uris, self.playlists = sorted(catalog), playlists
         self.column = {uri: number for number, uri in enumerate(self.uris)}
         if word_vectors:
-            self.vectors = np.array([embed(catalog[u], word_vectors, attributes) for u in self.uris])
+            tracks = map(catalog.get, self.uris)
+            self.vectors = np.array([embed(track, word_vectors, attributes) for track in tracks])
             self.lengths = np.linalg.norm(self.vectors, axis=1)
 
     def counts(self, uris):
@@ -198,7 +200,8 @@ class BruteForce:
         self.catalog = first_per_uri(self.tracks)
         self.playlists = by_playlist(self.table("memberships"))
         self.served = at_least(self.playlists, 10)
-        self.word_vectors = {r["token"]: np.array(r["embedding"]) for r in self.table("word_vectors")}
+        stored = self.table("word_vectors")
+        self.word_vectors = {row["token"]: np.array(row["embedding"]) for row in stored}
         self.models = Models(self.catalog, self.served, self.word_vectors)
 
     def _files(self, table):
@@ -232,16 +235,17 @@ class BruteForce:
 
     @cached_property
     def delivered_playlists(self):
-        return by_playlist({"playlist_id": p, "track_uri": u} for _, p, u in self.scan_memberships())
+        records = self.scan_memberships()
+        return by_playlist({"playlist_id": p, "track_uri": uri} for _, p, uri in records)
 
     def stream_membership_files(self):
         accepted = defaultdict(list)
         for file_id, playlist, _ in self.scan_memberships():
             accepted[file_id].append(playlist)
         return [
-            (file, len(accepted[file]), len(records) - len(accepted[file]), len(set(accepted[file])))
-            for file, records in self._files("membership_files")
-            if records
+            (file, len(accepted[file]), len(rows) - len(accepted[file]), len(set(accepted[file])))
+            for file, rows in self._files("membership_files")
+            if rows
         ]
 
     def validate_inputs(self):
@@ -304,7 +308,8 @@ class BruteForce:
         return [(p, n + 1, row[n]) for p, row in zip(self.served, coordinates) for n in range(20)]
 
     def predicted_ratings(self):
-        asked = {r["playlist_id"] for r in self.table("recommend_requests") if (r["top_k"] or 0) < 0}
+        requests = self.table("recommend_requests")
+        asked = {request["playlist_id"] for request in requests if (request["top_k"] or 0) < 0}
         rows = []
         for playlist in asked & set(self.served):
             found = self.models.scores(self.served[playlist], "collaborative")
@@ -343,8 +348,8 @@ class BruteForce:
             collab, content, hybrid = (
                 {row["track_uri"] for row in self.models.ranking(uris, m, 10)} for m in MODELS
             )
-            shared = [content & collab, hybrid & content, hybrid & collab, hybrid - content - collab]
-            rows += [(playlist, *map(len, shared))] if hybrid else []
+            sets = [content & collab, hybrid & content, hybrid & collab, hybrid - content - collab]
+            rows += [(playlist, *map(len, sets))] if hybrid else []
         return rows
 
     def _answered_requests(self):
@@ -366,9 +371,8 @@ class BruteForce:
         ]
 
     def stream_serve_requests(self):
-        in_time = sorted(
-            self._answered_requests(), key=lambda pair: (pair[0]["requested_at"], pair[0]["request_id"])
-        )
+        arrival = itemgetter("requested_at", "request_id")
+        in_time = sorted(self._answered_requests(), key=lambda answered: arrival(answered[0]))
         latest = {request["playlist_id"]: (request, answer) for request, answer in in_time}
         return [
             (playlist, rank, request["request_id"], *rest)
@@ -380,6 +384,17 @@ class BruteForce:
         rows = _compared(self.catalog, self.playlists, self.word_vectors)
         return [(model, playlists, *rest) for model, playlists, _, *rest in rows]
 
+    def precision_recall_at_k(self):
+        train, test = holdout(at_least(self.playlists, 50), 10)
+        models, rows = Models(self.catalog, train, self.word_vectors), []
+        sizes = np.array([len(held_out) for held_out in test.values()])
+        for model in MODELS:
+            lists = {p: [r["track_uri"] for r in models.ranking(train[p], model, 50)] for p in test}
+            for k in (1, 5, 10, 50):
+                hits = np.array([len(set(lists[p][:k]) & set(test[p])) for p in test])
+                rows.append((model, k, len(test), *map(fmean, [hits / k, hits / sizes, hits > 0])))
+        return rows
+
     def cross_validate(self):
         folds = two_folds(at_least(self.playlists, 50))
         scores = [

@@ -40,7 +40,9 @@ def write_data_folder(folder: Path, **replaced: list[tuple]) -> str:
         "tracks": [(row_id, *track) for row_id, track in enumerate(tracks)][::-1],
         "memberships": memberships,
         "track_files": _files(dice, list(TRACK), _tracks(dice, range(20, 100))),
-        "membership_files": _files(dice, TABLES["memberships"], _memberships(dice, range(40, 88), 100)),
+        "membership_files": _files(
+            dice, TABLES["memberships"], _memberships(dice, range(40, 88), 100)
+        ),
         "word_vectors": _word_vectors(dice),
         "candidate_scores": _scores(dice),
         "recommend_requests": _requests(dice),
@@ -113,7 +115,8 @@ def _files(dice: random.Random, columns, records: list[tuple]) -> list[tuple]:
         text, end = io.StringIO(), ["\n", "\r\n"][file_id % 2]
         quoting = csv.QUOTE_ALL if file_id == 2 else csv.QUOTE_MINIMAL
         writer = csv.writer(text, lineterminator=end, quoting=quoting)
-        lines = [[dict(zip(columns, row)).get(name) for name in header] for row in records[file_id::4]]
+        named = [dict(zip(columns, record)) for record in records[file_id::4]]
+        lines = [[record.get(name) for name in header] for record in named]
         lines += [[], header, ["short"], [*lines[0], "long"], ["12.5"] * len(header)]
         dice.shuffle(lines)
         writer.writerows([header, *lines])

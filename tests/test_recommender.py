@@ -88,6 +88,21 @@ def test_rejected_requests_are_kept_with_their_reason(spark, odd_dir, tmp_path):
     }
 
 
+def test_the_layout_is_the_plane_that_fits_each_neighbourhood_best(spark, odd_dir, expected):
+    pictures, models = defaultdict(list), expected.models
+    for point in content.neighbourhood_layout(spark, odd_dir).orderBy("rank").collect():
+        pictures[point.playlist_id].append(point)
+    assert len(pictures) > 10
+    for playlist, (own, *tracks) in pictures.items():
+        counts = models.counts(expected.playlists[playlist])
+        vectors = models.vectors[[models.column[track.track_uri] for track in tracks]]
+        vectors = np.vstack([counts @ models.vectors / counts.sum(), vectors])
+        axes = np.linalg.eigh(np.cov(vectors.T))[1][:, [-1, -2]]
+        plane = (vectors - vectors.mean(axis=0)) @ axes
+        found = [(point.x, point.y) for point in [own, *tracks]]
+        np.testing.assert_allclose(found, plane * np.sign(plane[0]), atol=1e-9)
+
+
 def assert_near_best(found, models, playlists, model, score):
     """Full, ordered lists of candidates, nine in ten of them as good as the exact ones."""
     lists, good, close = defaultdict(list), [], []

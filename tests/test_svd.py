@@ -54,9 +54,9 @@ def test_eigenvalues_and_vectors_match_a_dense_solver(matrix):
 def decompose(spark, matrix, rank):
     cells = [(p, f"t{t:02d}", int(n)) for (p, t), n in np.ndenumerate(matrix) if n]
     cells += [(p, None, 1) for p in range(len(matrix))]
-    interactions = small_table(spark, cells, "playlist_id bigint, track_uri string, strength bigint")
+    pairs = small_table(spark, cells, "playlist_id bigint, track_uri string, strength bigint")
     tracks = small_table(spark, [(f"t{t:02d}",) for t in range(len(matrix[0]))], "track_uri string")
-    return truncated_svd(interactions, tracks, rank)
+    return truncated_svd(pairs, tracks, rank)
 
 
 def loadings(model):

@@ -55,9 +55,10 @@ def test_a_table_that_was_never_written_says_so(spark, tmp_path):
 
 def test_each_file_counts_once_despite_a_stop(spark, tmp_path):
     start = small_table(spark, [(1, "a"), (None, "a")], "playlist_id bigint, track_uri string")
+    numbered = [(1, "x", 1, "a"), (2, "x", 1, "a"), (2, "x", 2, "b"), (3, "z", 2, None)]
     delivered = small_table(
         spark,
-        [(1, "x", 1, "a"), (2, "x", 1, "a"), (2, "x", 2, "b"), (None, "y", 2, "b"), (3, "z", 2, None)],
+        [*numbered, (None, "y", 2, "b")],
         "file_id bigint, file_name string, playlist_id bigint, track_uri string",
     )
     merge.merge_memberships(start, delivered.where("file_id = 1"), str(tmp_path))

@@ -23,7 +23,7 @@ def corpus_of(tables):
 
 def separation(vectors, corpus):
     """The mean cosine of words that go together, less that of words that never meet."""
-    uses = np.array([[word in sentence for word in vectors] for sentence in map(set, corpus)], float)
+    uses = np.array([[word in sentence for word in vectors] for sentence in corpus], float)
     together = uses.T @ uses
     by_chance = np.outer(uses.sum(axis=0), uses.sum(axis=0)) / len(corpus)
     related = (together >= 3) & (together >= 2 * by_chance) & ~np.eye(len(vectors), dtype=bool)
