@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-Columns = Mapping[str, str]
+Columns = dict[str, str]
 
 AUDIO_FEATURES = (
     "danceability",
@@ -26,7 +26,9 @@ HYPERPARAMS: Columns = {
     **dict.fromkeys(["k", "vector_size", "window_size", "epochs", "sg"], "int"),
     "content_weight": "double",
 }
-ARCHIVED_FILE: Columns = {"file_id": "bigint", "file_name": "string", "csv_text": "string"}
+SOURCE_FILE: Columns = {"file_id": "bigint", "file_name": "string"}
+ARCHIVED_FILE: Columns = {**SOURCE_FILE, "csv_text": "string"}
+REJECTED_RECORD: Columns = {**SOURCE_FILE, "record": "string", "reason": "string"}
 
 
 def ddl(columns: Columns) -> str:

@@ -58,8 +58,10 @@ class Table:
         return [version.path for version in self._versions()]
 
     def read(self) -> DataFrame:
-        """The table's current rows."""
+        """The table's current rows. Before the first write this takes a declared `schema`."""
         versions = self._versions()
+        if not versions and self.schema:
+            return self.spark.createDataFrame([], self.schema)
         if not versions:
             raise FileNotFoundError(f"No table has been written to {self.folder}")
         plain = [version.path for version in versions if version.kind != _UPSERT]

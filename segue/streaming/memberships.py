@@ -11,6 +11,7 @@ from segue.plans.checkpoints import measure
 from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
 from segue.sources.deliveries import folder_lines, parse_memberships
+from segue.sources.schemas import MEMBERSHIP, REJECTED_RECORD, SOURCE_FILE, ddl
 from segue.sources.tables import Table
 from segue.streaming.batches import AVAILABLE_NOW, StreamingJob, Trigger, for_each_batch
 
@@ -23,8 +24,8 @@ def ingest_files(
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingJob:
     """Append the records of arriving CSV files to `memberships` or `quarantine/memberships`."""
-    accepted = Table(spark, f"{folder}/memberships")
-    rejected = Table(spark, f"{folder}/quarantine/memberships")
+    accepted = Table(spark, f"{folder}/memberships", schema=ddl(SOURCE_FILE | MEMBERSHIP))
+    rejected = Table(spark, f"{folder}/quarantine/memberships", schema=ddl(REJECTED_RECORD))
 
     def handle(lines: DataFrame, label: str) -> None:
         delivery = parse_memberships(lines)
