@@ -139,8 +139,9 @@ class CatalogBlock:
         weight, totals, scales = chunk.asks["content_weight"].to_numpy(), _given_totals(chunk), {}
         for signal, share in [(SIMILARITY, weight), (RATING, 1 - weight)]:
             own_total, shift = self._fill_and_sum(signal, chunk, keep_powers=True)
-            total = np.nan_to_num(totals.setdefault(signal, own_total), neginf=0)
-            scales[signal] = share * np.exp(shift - total)
+            # A given denominator may be an estimate, but it is never below this block's part.
+            totals[signal] = np.maximum(totals.get(signal, own_total), own_total)
+            scales[signal] = share * np.exp(shift - np.nan_to_num(totals[signal], neginf=0))
         scores, others = self._buffer(SIMILARITY, chunk), self._buffer(RATING, chunk)
         for slab in self._slabs:
             scores[slab] *= scales[SIMILARITY]

@@ -9,9 +9,12 @@ from typing import Protocol
 import numpy as np
 
 # The basis never holds more than this many blocks.
-MAX_BLOCKS = 9
+MAX_BLOCKS = 7
 
-_BLOCKS_KEPT_AT_RESTART = 3
+# Beyond this many columns, convergence is checked only at restarts.
+_CHEAP_TO_CHECK = 256
+
+_BLOCKS_KEPT_AT_RESTART = 2
 _MAX_PASSES = 2000
 _ROUNDING_NOISE = 1e-15
 _STRICTER_BEFORE_LOCKING = 1e-3
@@ -45,11 +48,14 @@ def top_eigenvalues(basis: Basis, width: int, count: int, tolerance: float) -> n
         along, across = _orthonormalise(basis, len(locked) + len(projected) + width, width)
         projected = np.pad(projected, (0, width))
         projected[:, -width:] = along[len(locked) :]
+        searched, width, wanted = width, len(across), count - len(locked)
+        full = len(locked) + len(projected) + 2 * width > MAX_BLOCKS * block
+        if width and not full and len(projected) > _CHEAP_TO_CHECK:
+            continue
+
         values, vectors = np.linalg.eigh(projected, UPLO="U")
         values, vectors = values[::-1], vectors[:, ::-1]
-        residuals = np.linalg.norm(across @ vectors[-width:], axis=0)
-        width, wanted = len(across), count - len(locked)
-
+        residuals = np.linalg.norm(across @ vectors[-searched:], axis=0)
         if values[0] <= _ZERO * locked.max(initial=0):
             _rotate(basis, len(locked), vectors[:, :wanted], width)
             return np.pad(locked, (0, wanted))
@@ -64,7 +70,7 @@ def top_eigenvalues(basis: Basis, width: int, count: int, tolerance: float) -> n
             _rotate(basis, len(locked), restart, width)
             locked, projected = np.concatenate([locked, values[:visible]]), np.empty((0, 0))
             width = restart.shape[1] - visible
-        elif len(locked) + len(projected) + 2 * width > MAX_BLOCKS * block:
+        elif full:
             kept = _BLOCKS_KEPT_AT_RESTART * block
             _rotate(basis, len(locked), vectors[:, :kept], width, keep_next=True)
             projected = np.diag(values[:kept])

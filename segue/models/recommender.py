@@ -21,7 +21,7 @@ from segue.models.catalog_block import SIGNALS
 from segue.models.scoring import Ask, rank_tracks
 from segue.models.shortlists import rank_shortlisted, tracks_choose
 from segue.models.svd import truncated_svd
-from segue.operators.embeddings import mean_embeddings, playlist_sums, track_embeddings
+from segue.operators.embeddings import playlist_embeddings, playlist_sums, track_embeddings
 from segue.operators.playlists import playlist_ids
 from segue.plans.checkpoints import Measured, checkpoint, measure
 from segue.plans.concurrency import side_by_side
@@ -49,7 +49,8 @@ class Recommender:
         parts = [part.drop("known_tokens", "merge_action", "row_id") for part in given]
         if not parts:
             raise ValueError("A recommender needs track embeddings or track factors")
-        return cls(measure(reduce(lambda left, right: left.join(right, "track_uri"), parts)))
+        tracks = reduce(lambda left, right: left.join(right, "track_uri"), parts)
+        return cls(measure(tracks))
 
     @classmethod
     def fit(
@@ -134,7 +135,7 @@ class Recommender:
         tracks = lookup(nearest, self.tracks, ["track_uri"]).selectExpr(
             "playlist_id", "cast(rank AS int) rank", "'track' kind", "track_uri", "embedding"
         )
-        own = mean_embeddings(playlist_sums(interactions, self.tracks))
+        own = playlist_embeddings(interactions, self.tracks)
         return tracks.union(own.selectExpr("playlist_id", "0", "'playlist'", "null", "embedding"))
 
     def similar_tracks(self, top_k: int = TOP_K, approximate: bool = False) -> DataFrame:

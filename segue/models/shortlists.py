@@ -85,7 +85,7 @@ def rank_shortlisted(
     spark, owner = vectors.sparkSession, held.drop("track_uri").columns
     sizes = held.groupBy(owner).agg(F.count("*").alias("_held"))
     asks = measure(ask.for_each(vectors).join(sizes, owner))
-    if not 0 < ask.top_k < tracks.rows or asks.rows < 2:
+    if not 0 < ask.top_k < tracks.rows or asks.rows < 2 or not all(tracks.widths.values()):
         return exactly(asks.frame)
 
     sample = asks.frame.sample(min(_CALIBRATION_ASKS / asks.rows, 1.0), SEED)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.plans.checkpoints import checkpoint
+from segue.plans.checkpoints import checkpoint, measure
+from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
 from segue.plans.numbering import Order, first_rows
 
@@ -36,5 +37,10 @@ def ranked_with_details(
 ) -> DataFrame:
     """Ranked lists for display: `playlist_id, rank, track_uri`, then `details`, then `scores`."""
     leading = ["playlist_id", F.col("rank").cast("int"), "track_uri"]
-    shown = checkpoint(lists.select(*leading, *scores))
-    return attach_details(shown, catalog, details).select(*leading, *details, *shown.columns[3:])
+    shown, described = side_by_side(
+        lists.sparkSession,
+        lambda: checkpoint(lists.select(*leading, *scores)),
+        lambda: measure(catalog.select("track_uri", *details)),
+    )
+    found = lookup(shown, described, ["track_uri"], "left")
+    return found.select(*leading, *details, *shown.columns[len(leading) :])

@@ -26,15 +26,18 @@ def track_embeddings(
     are matched on it, so one call can apply several sets of vectors.
     """
     stored = measure(word_vectors)
-    tracks = catalog.repartition(limits.busy_partitions(catalog.sparkSession), "track_uri")
-    token = F.explode_outer(all_tokens(catalog, attributes)).alias("token")
+    # Tracks are dealt out before their tokens are, so the sums need no further shuffle.
+    tasks = limits.busy_partitions(catalog.sparkSession)
+    tracks = catalog.withColumn("_task", F.pmod(F.hash("track_uri"), tasks))
+    keys, token = ["_task", "track_uri", *keep], F.explode_outer(all_tokens(catalog, attributes))
+    tokens = tracks.repartitionById(tasks, "_task").select(*keys, token.alias("token"))
+
     on = ["token", *[name for name in keep if name in stored.frame.columns]]
-    found = lookup(tracks.select("track_uri", *keep, token), stored, on, "left")
-    found = found.withColumn("known_tokens", F.col("embedding").isNotNull().cast("int"))
+    is_known = F.col("embedding").isNotNull().cast("int")
+    found = lookup(tokens, stored, on, "left").withColumn("known_tokens", is_known)
     known = F.col("known_tokens").cast("int")
-    return sum_vectors(found, ["track_uri", *keep], stored.widths, "known_tokens").withColumns(
-        {"known_tokens": known, "embedding": divided("embedding", F.greatest(known, F.lit(1)))}
-    )
+    mean = divided("embedding", F.greatest(known, F.lit(1))).alias("embedding")
+    return sum_vectors(found, keys, stored.widths, "known_tokens").select(*keys[1:], known, mean)
 
 
 def playlist_sums(interactions: DataFrame, track_vectors: DataFrame | Measured) -> DataFrame:
@@ -56,9 +59,9 @@ def mean_embeddings(sums: DataFrame) -> DataFrame:
     return sums.withColumn("embedding", divided("embedding", F.col("n_rows")))
 
 
-def playlist_embeddings(interactions: DataFrame, embeddings: DataFrame) -> DataFrame:
+def playlist_embeddings(interactions: DataFrame, track_vectors: DataFrame | Measured) -> DataFrame:
     """The mean track vector of each playlist that holds a catalogued track, repeats counted."""
-    return mean_embeddings(playlist_sums(interactions, embeddings.select("track_uri", "embedding")))
+    return mean_embeddings(playlist_sums(interactions, track_vectors))
 
 
 def pair_cosines(pairs: DataFrame, playlists: DataFrame, tracks: DataFrame) -> DataFrame:

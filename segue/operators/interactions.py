@@ -69,12 +69,13 @@ def track_index(tracks: DataFrame) -> DataFrame:
 
 def sparse_matrix(memberships: DataFrame, tracks: DataFrame) -> SparseMatrix:
     """The count matrix of all playlists, as wide as the whole catalog."""
-    rows, columns = side_by_side(
+    cells, rows, columns = side_by_side(
         memberships.sparkSession,
+        lambda: build_interactions(memberships),
         lambda: measure(playlist_index(memberships)),
         lambda: measure(track_index(tracks)),
     )
-    placed = lookup(lookup(pair_counts(memberships), columns, ["track_uri"]), rows, ["playlist_id"])
+    placed = lookup(lookup(cells, columns, ["track_uri"]), rows, ["playlist_id"])
     strength = F.col("strength").cast("double")
     entries = placed.select("playlist_index", "track_index", *PAIR, strength)
     return SparseMatrix(entries, rows.frame, columns.frame, (rows.rows, columns.rows))

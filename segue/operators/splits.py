@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from segue.defaults import FOLDS, SEED, TEST_RATIO
 from segue.operators.playlists import PAIR
 from segue.plans import limits
-from segue.plans.joins import with_group_totals
 from segue.plans.numbering import number_rows
 
 TRAIN, TEST, VALIDATION = "train", "test", "validation"
@@ -29,7 +28,7 @@ def numbered_copies(interactions: DataFrame) -> DataFrame:
     many = (
         interactions.where(strength > batch)
         .withColumn("first", F.explode(F.sequence(F.lit(1), strength, F.lit(batch))))
-        .repartition(limits.parallelism(interactions.sparkSession), *PAIR, "first")
+        .repartition(limits.busy_partitions(interactions.sparkSession), *PAIR, "first")
     )
     occurrence = F.explode(F.sequence(first, F.least(first + batch - 1, strength)))
     return few.union(many).withColumn("occurrence", occurrence).drop("strength", "first")
@@ -89,7 +88,6 @@ def fold_interactions(interactions: DataFrame, folds: int = FOLDS, seed: int = S
 def _shuffled(interactions: DataFrame, salt: str) -> DataFrame:
     """Single rows with their `position` in a shuffle of their playlist, and its `size`."""
     named = interactions.where(F.col("track_uri").isNotNull())
-    sized = with_group_totals(named, ["playlist_id"], F.sum("strength").alias("size"))
     lot = F.unhex(F.md5(F.concat_ws(":", F.lit(salt), *PAIR, "occurrence")))
-    rows = numbered_copies(sized).withColumn("lot", lot)
-    return number_rows(rows, ["playlist_id"], ["lot"], "position")
+    rows = numbered_copies(named).withColumn("lot", lot)
+    return number_rows(rows, ["playlist_id"], ["lot"], "position", "size")

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
@@ -61,14 +61,11 @@ def measure(frame: DataFrame | Measured) -> Measured:
         return frame
     fields = frame.schema.fields
     arrays = [field.name for field in fields if isinstance(field.dataType, ArrayType)]
+    metrics = ["count(*) AS rows"]
+    metrics += [f"sum({_bytes(f'`{f.name}`', f.dataType)}) AS `bytes_{f.name}`" for f in fields]
+    metrics += [f"max(array_size(`{name}`)) AS `width_{name}`" for name in arrays]
     observation = Observation()
-    observed = frame.observe(
-        observation,
-        F.count("*").alias("rows"),
-        *[F.sum(_bytes(F.col(f.name), f.dataType)).alias(f"bytes_{f.name}") for f in fields],
-        *[F.max(F.array_size(name)).alias(f"width_{name}") for name in arrays],
-    )
-    stored = checkpoint(observed)
+    stored = checkpoint(frame.observe(observation, *map(F.expr, metrics)))
     found = {name: value or 0 for name, value in observation.get.items()}
     return Measured(
         stored,
@@ -78,16 +75,16 @@ def measure(frame: DataFrame | Measured) -> Measured:
     )
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
-    """The space that a value takes in a row."""
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for the space that a value takes in a row."""
     if isinstance(kind, StringType | BinaryType):
-        content = F.octet_length(value)
+        content = f"octet_length({value})"
     elif isinstance(kind, StructType):
-        content = sum(_bytes(value[field.name], field.dataType) for field in kind.fields)
+        content = " + ".join(_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind.fields)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        content = F.array_size(value) * _FIELD_BYTES
+        content = f"array_size({value}) * {_FIELD_BYTES}"
     elif isinstance(kind, ArrayType):
-        content = F.aggregate(value, F.lit(0), lambda n, item: n + _bytes(item, kind.elementType))
+        content = f"aggregate({value}, 0, (n, item) -> n + {_bytes('item', kind.elementType)})"
     else:
-        return F.lit(_FIELD_BYTES)
-    return F.coalesce(content, F.lit(0)) + _FIELD_BYTES
+        return str(_FIELD_BYTES)
+    return f"coalesce({content}, 0) + {_FIELD_BYTES}"

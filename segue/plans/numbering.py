@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segue.plans import limits
 from segue.plans.checkpoints import checkpoint
 from segue.plans.joins import hot_keys
 
@@ -31,49 +32,61 @@ def first_rows(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     return top_rows(frame, keys, order, 1, "_position").drop("_position")
 
 
-def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_rows(
+    frame: DataFrame, keys: Sequence[str], order: Order, name: str, size: str | None = None
+) -> DataFrame:
     """Number the rows of each group from 1, or of the whole frame if there are no `keys`.
 
-    Ordinary groups go through a window and large ones are sorted across the cluster. `frame` is
-    read more than once, so checkpoint it if it is expensive.
+    With `size`, a column of that name tells how many rows the group has. Ordinary groups go through
+    a window and large ones are sorted across the cluster. `frame` is read more than once, so
+    checkpoint it if it is expensive.
     """
-    if not keys:
-        return _number_across_tasks(frame, keys, order, name)
-    hot = hot_keys(frame, keys)
-    if hot is None:
-        return _number_in_window(frame, keys, order, name)
-    if not hot.complete:
-        return _number_across_tasks(frame, keys, order, name)
-    ordinary = _number_in_window(frame.where(~hot.matches), keys, order, name)
-    return ordinary.unionByName(_number_across_tasks(frame.where(hot.matches), keys, order, name))
-
-
-def _number_in_window(frame: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    hot = hot_keys(frame, keys) if keys else None
+    if keys and hot is None:
+        numbered = _number_in_window(frame, keys, order)
+    elif keys and hot.complete:
+        ordinary = _number_in_window(frame.where(~hot.matches), keys, order)
+        numbered = ordinary.union(_number_across_tasks(frame.where(hot.matches), keys, order))
+    else:
+        numbered = _number_across_tasks(frame, keys, order)
+    numbered = numbered.withColumnRenamed("_number", name)
+    return numbered.withColumnRenamed("_size", size) if size else numbered.drop("_size")
+
+
+def _number_in_window(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
-    return frame.withColumn(name, F.row_number().over(window).cast("bigint"))
+    whole_group = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return frame.select(
+        "*",
+        F.row_number().over(window).cast("bigint").alias("_number"),
+        F.count("*").over(whole_group).alias("_size"),
+    )
 
 
-def _number_across_tasks(
-    frame: DataFrame, keys: Sequence[str], order: Order, name: str
-) -> DataFrame:
-    """Cut the sorted rows into slices, number each slice and add the sizes of those before it."""
+def _number_across_tasks(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Cut the sorted rows into slices, number each slice and add the sizes of the others."""
+    slices = limits.busy_partitions(frame.sparkSession)
     sliced = checkpoint(
-        frame.repartitionByRange(*keys, *order).withColumns(
+        frame.repartitionByRange(slices, *keys, *order).withColumns(
             {"_slice": F.spark_partition_id(), "_group": F.struct(F.lit(0), *keys)}
         )
     )
-    earlier = (
-        Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # Only a slice's first group can continue from the slice before: at most one row per slice.
+    group, rows = Window.partitionBy("_group"), F.col("count")
+    before = (F.sum(rows).over(group.orderBy("_slice")) - rows).alias("_before")
+    elsewhere = (F.sum(rows).over(group) - rows).alias("_elsewhere")
+    # Only a slice's first and last group can reach into other slices: at most two rows per slice.
     offsets = (
         sliced.groupBy("_group", "_slice")
         .count()
-        .select("_group", "_slice", F.sum("count").over(earlier).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
+        .select("_group", "_slice", before, elsewhere)
+        .where("_elsewhere > 0")
     )
     return (
-        _number_in_window(sliced, ["_slice", *keys], order, name)
+        _number_in_window(sliced.repartitionById(slices, "_slice"), ["_slice", *keys], order)
         .join(F.broadcast(offsets), ["_group", "_slice"], "left")
-        .select(*frame.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
+        .select(
+            *frame.columns,
+            F.expr("_number + coalesce(_before, 0) AS _number"),
+            F.expr("_size + coalesce(_elsewhere, 0) AS _size"),
+        )
     )

@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Fits and searches come back to more compiled stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

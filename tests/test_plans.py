@@ -69,9 +69,9 @@ def test_only_a_small_table_is_broadcast(spark, skewed, set_limits, capsys):
 def test_large_groups_are_numbered_by_many_tasks(skewed, set_limits, plain_shuffles, keys):
     set_limits(group_rows=100)
     order = [F.desc("value")]
-    numbered = number_rows(skewed, keys, order, "n")
-    plainly = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    assert rows(numbered) == rows(skewed.withColumn("n", plainly))
+    numbered, group = number_rows(skewed, keys, order, "n", "size"), Window.partitionBy(*keys)
+    plainly = {"n": F.row_number().over(group.orderBy(order)), "size": F.count("*").over(group)}
+    assert rows(numbered) == rows(skewed.withColumns(plainly))
     assert largest_share(numbered) < 0.3
 
 
@@ -88,9 +88,8 @@ def test_short_lists_are_cut_before_the_shuffle(skewed, capsys):
 
 @pytest.mark.parametrize("k, length", [(-1, 3), (0, 0), (2, 2), (9, 3), (5000, 3)])
 def test_list_lengths(spark, k, length):
-    assert top_rows(spark.range(6).selectExpr("id % 2 key", "id"), ["key"], ["id"], k).count() == (
-        2 * length
-    )
+    two_groups = spark.range(6).selectExpr("id % 2 AS key", "id")
+    assert top_rows(two_groups, ["key"], ["id"], k).count() == 2 * length
 
 
 def test_tiles_meet_both_their_sides_across_batches(spark):
