@@ -15,6 +15,7 @@ from segue.defaults import COLLABORATIVE, CONTENT, HYBRID, TIE_DECIMALS
 from segue.functions.matrices import to_matrix, unit_rows
 
 _CHUNK_ASKS = 64
+_CHUNK_RESULTS = 250_000
 _SLAB_TRACKS = 768
 _GROUP_TRACKS = 32
 _SAFE_EXPONENT = 300
@@ -118,7 +119,10 @@ class CatalogBlock:
         asks = asks.append_column("limit", pa.array(limit)).sort_by("limit")
         for model_type in pc.unique(asks["model_type"]).to_pylist():
             alike = asks.filter(pc.equal(asks["model_type"], model_type))
-            for some in (alike[part] for part in _slices(len(alike), _CHUNK_ASKS)):
+            while len(alike):
+                longest = pc.max(alike["limit"][:_CHUNK_ASKS]).as_py()
+                size = min(max(_CHUNK_RESULTS // longest, 1), _CHUNK_ASKS)
+                some, alike = alike[:size], alike[size:]
                 tracks = some["slots"].flatten()
                 owners = some["slots"].value_parent_indices().filter(tracks.is_valid())
                 vectors = {signal: _vectors(some, signal) for signal in SIGNALS[model_type]}
@@ -202,10 +206,10 @@ def _top_cells(
 ) -> tuple[Cells, np.ndarray, np.ndarray]:
     """The best `limit` finite cells of each ask, their ranks and their rounded scores.
 
-    The k-th highest maximum of small groups of tracks is a close lower bound of the k-th highest
-    score, so only the few groups that reach it are looked at again.
+    The best k cells lie in the k best of many small groups of adjacent tracks, so only these groups
+    are read again, however many scores tie.
     """
-    k = int(limit.max())
+    k, rounded = int(limit.max()), _to_significant_digits if relative else _to_decimals
     size = _GROUP_TRACKS
     while size > 1 and 8 * k * size > len(scores):
         size //= 2
@@ -215,14 +219,20 @@ def _top_cells(
     bound -= 2 * 10.0**-TIE_DECIMALS * (np.abs(bound) if relative else 1)
 
     asks, groups = np.nonzero(maxima >= bound)
+    kept = np.sort(_leaders(asks, rounded(maxima[asks, groups]), limit)[0])
+    asks, groups = asks[kept], groups[kept]
     values = grouped[groups, :, asks]
     found, member = np.nonzero(values >= bound[asks])
-    asks, tracks = asks[found], groups[found] * size + member
-    keys = (_to_significant_digits if relative else _to_decimals)(values[found, member])
+    asks, tracks, keys = asks[found], groups[found] * size + member, rounded(values[found, member])
+    best, rank = _leaders(asks, keys, limit)
+    return Cells(tracks[best], asks[best]), rank, keys[best]
+
+
+def _leaders(asks: np.ndarray, keys: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The positions and ranks of each ask's highest keys; `asks` ascend, and earlier ties win."""
     rank = np.arange(1, len(asks) + 1) - np.searchsorted(asks, np.arange(len(limit)))[asks]
     wanted = rank <= limit[asks]
-    order = np.lexsort((-keys, asks))[wanted]
-    return Cells(tracks[order], asks[wanted]), rank[wanted], keys[order]
+    return np.lexsort((-keys, asks))[wanted], rank[wanted]
 
 
 def _to_decimals(scores: np.ndarray) -> np.ndarray:

@@ -29,6 +29,8 @@ from segue.plans.joins import lookup
 from segue.plans.numbering import top_rows
 from segue.sources.tables import Table
 
+_VARIANTS = ("fold", "config_id")
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -44,9 +46,15 @@ class Recommender:
     def of(
         cls, embeddings: DataFrame | None = None, factors: DataFrame | None = None
     ) -> "Recommender":
-        """Combine track embeddings and track factors of the same catalog."""
-        given = [part for part in (embeddings, factors) if part is not None]
-        parts = [part.drop("known_tokens", "merge_action", "row_id") for part in given]
+        """Combine track embeddings and track factors of the same catalog.
+
+        Either may hold several fits at once, told apart by a `fold` or a `config_id` column.
+        """
+        parts = [
+            part.select("track_uri", vector, *[name for name in _VARIANTS if name in part.columns])
+            for vector, part in [("embedding", embeddings), ("factors", factors)]
+            if part is not None
+        ]
         if not parts:
             raise ValueError("A recommender needs track embeddings or track factors")
         tracks = reduce(lambda left, right: left.join(right, "track_uri"), parts)

@@ -3,7 +3,7 @@
 An *ask* is one list that is wanted: a row with a playlist's `embedding` or `factors` or both, and
 with `model_type`, `top_k` (negative for all) and `content_weight`. Asks and tracks are both cut
 into hash blocks. A *tile* is a block of asks against a block of tracks; a task multiplies the two
-and emits only each ask's best tracks. Nothing is collected or broadcast but the plan of tiles.
+and emits only each ask's best tracks. The catalog is never collected.
 
 A catalog of one block takes one pass. A larger one takes a first pass for the softmax
 denominators, without which a blend cannot be ranked, and its blocks' lists are merged afterwards.
@@ -41,6 +41,7 @@ _MIN_TILES = 8
 # A task lasts about a minute, and its score buffers stay within a few hundred megabytes.
 _MAX_TASK_PAIRS = 2_000_000_000
 _MAX_BLOCK_TRACKS = 500_000
+_FAN_OUT = 32
 
 
 @dataclass(frozen=True)
@@ -112,10 +113,6 @@ def _numbered(asks: DataFrame) -> Measured:
     return measure(asks.withColumn(_ASK, F.monotonically_increasing_id()))
 
 
-def _each_of(blocks: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), blocks - 1))
-
-
 def _join_log_totals(asks: DataFrame, tiling: "_Tiling", held: DataFrame | None) -> DataFrame:
     def work(block: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         catalog = CatalogBlock(block)
@@ -170,24 +167,46 @@ class _Tiling:
         self, asks: DataFrame, held: DataFrame | None, work: TileWork, schema: str
     ) -> DataFrame:
         """Send every track to each block of asks and every ask to each block of tracks."""
-        row = F.col("_blocks_before") + F.col("_ask_block")
-        tile = (row * self.track_blocks + F.col("_track_block")).alias(TILE)
-        tracks = self._in_track_blocks(self._with_share(self.tracks)).withColumn(
-            "_ask_block", _each_of(F.col("_ask_blocks"))
-        )
+        every_track_block = F.explode(F.sequence(F.lit(0), F.lit(self.track_blocks - 1)))
         sent = (
             self._with_share(asks)
             .withColumn("_ask_block", F.pmod(F.xxhash64(_ASK), "_ask_blocks"))
-            .withColumn("_track_block", _each_of(F.lit(self.track_blocks)))
+            .withColumn("_track_block", every_track_block)
         )
         return map_tiles(
-            tracks.select(*self.tracks.columns, tile),
-            self._with_held(sent, held).select(*asks.columns, "held", tile),
+            self._track_copies().select(*self.tracks.columns, self._tile),
+            self._with_held(sent, held).select(*asks.columns, "held", self._tile),
             self.tasks,
             work,
             schema,
         )
 
+    @property
+    def _tile(self) -> Column:
+        row = F.col("_blocks_before") + F.col("_ask_block")
+        return (row * self.track_blocks + F.col("_track_block")).alias(TILE)
+
+    def _track_copies(self) -> DataFrame:
+        """Each track once per block of asks.
+
+        Many copies are made in stages, like a tree, so that the few tasks that read a small catalog
+        do not have to write it out for the whole cluster.
+        """
+        ask_blocks, step = self.shares["_ask_blocks"].to_numpy(), 1
+        while step * _FAN_OUT < ask_blocks.max(initial=0):
+            step *= _FAN_OUT
+        copies = self._in_track_blocks(self._with_share(self.tracks))
+        copies = copies.withColumn("_ask_block", F.lit(0))
+        while step:
+            last = f"least(_ask_block + {step * _FAN_OUT}, _ask_blocks) - 1"
+            branches = F.expr(f"explode(sequence(_ask_block, {last}, {step}))")
+            copies = copies.withColumn("_ask_block", branches)
+            if step > 1:
+                made = int(np.ceil(ask_blocks / step).sum()) * self.track_blocks
+                copies = copies.repartition(min(made, self.tasks), self._tile)
+            step //= _FAN_OUT
+        return copies
+
     def _in_track_blocks(self, rows: DataFrame) -> DataFrame:
         block = F.pmod(F.xxhash64("track_uri"), self.track_blocks).cast("int")
         return rows.withColumn("_track_block", block)

@@ -38,4 +38,5 @@ def parallelism(spark: SparkSession) -> int:
 
 def busy_partitions(spark: SparkSession) -> int:
     """Partitions for work that is heavy for its bytes, which Spark would merge into too few."""
-    return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(parallelism(spark), int(chosen or 0))

@@ -6,9 +6,9 @@ write may carry a label, and repeating the latest label does nothing, which make
 A table has one writer at a time.
 """
 
+import dataclasses
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -31,7 +31,7 @@ class _Version(NamedTuple):
     path: str
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """A Parquet table in `folder`. One with `keys` takes upserts and one without takes appends.
 
@@ -80,7 +80,8 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> "Table":
         """Make `rows` the whole table."""
-        return replace(self._commit(rows, _FULL, label), schema=self.schema or rows.schema)
+        self._commit(rows, _FULL, label)
+        return dataclasses.replace(self, schema=self.schema or rows.schema)
 
     def append(self, rows: DataFrame, label: str = "") -> "Table":
         """Add `rows`."""

@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from segue.models import scoring
 from segue.models.recommender import Recommender
 from segue.models.svd import truncated_svd
 from segue.operators.scores import BLEND_COLUMNS
@@ -13,6 +14,7 @@ from segue.sources.inputs import small_table
 from segue.sources.tables import Table
 from tests.brute_force import BruteForce
 from tests.helpers import assert_same_rows, physical_plan
+from tests.test_queries import check
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +73,12 @@ def test_senseless_calls_are_refused(recommender, interactions, embeddings):
         Recommender.of(embeddings).recommend(interactions)
 
 
+def test_a_catalog_copied_in_stages_reaches_every_tile(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "_FAN_OUT", 2)
+    monkeypatch.setattr(scoring, "_MAX_TASK_PAIRS", 100)
+    check(spark, "similar_tracks", odd_dir)
+
+
 def test_ranking_builds_no_product_of_playlists_and_tracks(recommender, interactions, capsys):
     plan = physical_plan(recommender.recommend(interactions), capsys)
     assert not any(step in plan for step in ["Cartesian", "NestedLoop", "Window"])
