@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,7 +13,8 @@ from tests.brute_force import BruteForce
 def spark():
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
+            "spark.default.parallelism": "4",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.enabled": "false",
@@ -55,7 +57,36 @@ def set_limits(spark):
         spark.conf.unset(setting)
 
 
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session without broadcast joins, in which some keys are hot and catalogs come in blocks."""
+    session = spark.newSession()
+    session.conf.set(limits.BROADCAST_BYTES.setting, 0)
+    session.conf.set(limits.GROUP_ROWS.setting, 40)
+    session.conf.set(limits.BLOCK_BYTES.setting, 16_000)
+    return session
+
+
+@pytest.fixture(scope="session")
+def running_cases():
+    pool = ThreadPoolExecutor(5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def as_if_large(set_limits):
-    """No broadcast joins, some hot keys, and a catalog of several blocks."""
-    set_limits(broadcast_bytes=0, group_rows=40, block_bytes=16_000)
+def together(request, running_cases):
+    """Run a function of a test's parameters. The first case starts all others that are selected.
+
+    On tiny data a Spark job mostly waits, so cases that run side by side finish much sooner.
+    """
+    pool, started = running_cases
+
+    def run(case):
+        if request.node not in started:
+            for item in request.session.items:
+                if item.function is request.function:
+                    started[item] = pool.submit(case, **item.callspec.params)
+        started[request.node].result()
+
+    return run

@@ -131,31 +131,32 @@ def assert_near_best(found, models, playlists, model, score):
     assert np.mean(good) >= 0.9 and np.mean(close) >= (0.99 if model == "hybrid" else 1)
 
 
-@pytest.fixture(params=["odd", "sample"])
-def data_dir(request, odd_dir, sample_dirs):
-    return odd_dir if request.param == "odd" else sample_dirs["0.01"]
-
-
-@pytest.mark.parametrize(
-    "query, model, score",
-    [
-        (content.approx_recommend_content, "content", "cosine"),
-        (collaborative.approx_recommend_collaborative, "collaborative", "raw"),
-        (hybrid.approx_recommend_hybrid, "hybrid", "hybrid"),
-    ],
-)
-def test_approximate_lists_are_near_best(spark, data_dir, query, model, score):
-    tables = BruteForce(data_dir)
-    assert_near_best(query(spark, data_dir), tables.models, tables.served, model, score)
-
-
-def test_approximate_neighbours_are_near_best(spark, data_dir):
-    models = BruteForce(data_dir).models
-    found = content.approx_similar_tracks(spark, data_dir)
-    assert_near_best(found, models, {uri: [uri] for uri in models.uris}, "content", "cosine")
-
-
-def test_the_estimated_shape_is_close(spark, data_dir):
+APPROXIMATIONS = {
+    "hybrid": (hybrid.approx_recommend_hybrid, "hybrid", "hybrid"),
+    "collaborative": (collaborative.approx_recommend_collaborative, "collaborative", "raw"),
+    "content": (content.approx_recommend_content, "content", "cosine"),
+    "neighbours": (content.approx_similar_tracks, "content", "cosine"),
+}
+
+
+@pytest.mark.parametrize("data", ["sample", "odd", "odd as if large"])
+@pytest.mark.parametrize("name", APPROXIMATIONS)
+def test_approximate_lists_are_near_best(
+    spark, as_if_large, odd_dir, sample_dirs, together, name, data
+):
+    def case(name, data):
+        data_dir = sample_dirs["0.01"] if data == "sample" else odd_dir
+        (query, model, score), tables = APPROXIMATIONS[name], BruteForce(data_dir)
+        found = query(as_if_large if data.endswith("large") else spark, data_dir)
+        owners = {uri: [uri] for uri in tables.catalog} if name == "neighbours" else tables.served
+        assert_near_best(found, tables.models, owners, model, score)
+
+    together(case)
+
+
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_the_estimated_shape_is_close(spark, odd_dir, sample_dirs, data):
+    data_dir = sample_dirs["0.01"] if data == "sample" else odd_dir
     tables = BruteForce(data_dir)
     cells = {(p, u) for p, uris in tables.playlists.items() for u in uris if u in tables.catalog}
     true = {
