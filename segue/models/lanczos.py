@@ -17,6 +17,7 @@ _CHEAP_TO_CHECK = 256
 _BLOCKS_KEPT_AT_RESTART = 2
 _MAX_PASSES = 2000
 _ROUNDING_NOISE = 1e-15
+_BEST_ACCURACY = 1e-10
 _STRICTER_BEFORE_LOCKING = 1e-3
 _DEPENDENT = 1e-14
 _ZERO = 1e-24
@@ -40,7 +41,7 @@ def top_eigenvalues(basis: Basis, width: int, count: int, tolerance: float) -> n
 
     `basis` starts as `width` random columns, at least `count`, and ends as the eigenvectors.
     """
-    block = width
+    block, accuracy = width, max(tolerance**2, _BEST_ACCURACY)
     width = len(_orthonormalise(basis, 0, width)[1])
     locked, projected = np.empty(0), np.empty((0, 0))
     for _ in range(_MAX_PASSES):
@@ -59,7 +60,7 @@ def top_eigenvalues(basis: Basis, width: int, count: int, tolerance: float) -> n
         if values[0] <= _ZERO * locked.max(initial=0):
             _rotate(basis, len(locked), vectors[:, :wanted], width)
             return np.pad(locked, (0, wanted))
-        visible = min(wanted, np.count_nonzero(values * tolerance > values[0] * _ROUNDING_NOISE))
+        visible = min(wanted, np.count_nonzero(values * accuracy > values[0] * _ROUNDING_NOISE))
         allowed = tolerance * (1 if visible == wanted else _STRICTER_BEFORE_LOCKING)
         if np.all(residuals[:visible] <= allowed * values[:visible]):
             if visible == wanted:

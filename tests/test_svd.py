@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from segue.models.lanczos import MAX_BLOCKS, top_eigenvalues
-from segue.models.svd import Decomposition, truncated_svd
+from segue.models.svd import QUICK_TOLERANCE, Decomposition, truncated_svd
 from segue.queries.collaborative import approx_svd
 from segue.sources.inputs import small_table
 from tests.brute_force import BruteForce
@@ -51,6 +51,15 @@ def test_eigenvalues_and_vectors_match_a_dense_solver(matrix):
     np.testing.assert_allclose(np.linalg.norm(matrix @ basis.columns, axis=0), true, 1e-7, 1e-9)
 
 
+@pytest.mark.parametrize("matrix", [pytest.param(m, id=name) for name, m in awkward_matrices()])
+def test_the_quick_tolerance_is_near_optimal_on_any_spectrum(matrix):
+    basis = DenseBasis(matrix, 14)
+    sigma = np.sqrt(top_eigenvalues(basis, 14, 10, QUICK_TOLERANCE))
+    true = np.linalg.svd(matrix, compute_uv=False)[:10]
+    np.testing.assert_allclose(sigma, true, rtol=0.05, atol=1e-9)
+    assert np.linalg.norm(matrix @ basis.columns) ** 2 >= 0.98 * np.sum(true**2)
+
+
 def decompose(spark, matrix, rank):
     cells = [(p, f"t{t:02d}", int(n)) for (p, t), n in np.ndenumerate(matrix) if n]
     cells += [(p, None, 1) for p in range(len(matrix))]
