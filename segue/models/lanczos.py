@@ -16,9 +16,15 @@ _CHEAP_TO_CHECK = 256
 
 _BLOCKS_KEPT_AT_RESTART = 2
 _MAX_PASSES = 2000
+
+# Eigenvalues carry noise of this share of the largest. Where that would spoil the accuracy wanted,
+# the largest are found first, more strictly, and *locked*: kept in the basis but left out of the
+# projected matrix.
 _ROUNDING_NOISE = 1e-15
 _BEST_ACCURACY = 1e-10
 _STRICTER_BEFORE_LOCKING = 1e-3
+
+# Relative squared lengths below which a column counts as dependent, and an eigenvalue as zero.
 _DEPENDENT = 1e-14
 _ZERO = 1e-24
 

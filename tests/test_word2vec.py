@@ -64,6 +64,14 @@ def test_neither_partitioning_nor_company_changes_the_vectors(spark, odd_dir):
     assert rows(together.losses.groupBy("config_id").count()) == [(1, 5), (2, 12), (3, 7), (4, 5)]
 
 
+def test_merging_many_shards_does_not_overshoot(spark, sample_dirs, monkeypatch):
+    monkeypatch.setattr("segue.models.word2vec._MAX_SHARD_WORDS", 200)
+    corpus = sentences(catalog(spark, sample_dirs["0.01"]))
+    epochs = sorted(train(corpus, Word2VecSettings(epochs=15)).losses.collect())
+    first, *later = [row.loss / row.examples for row in epochs]
+    assert max(later) < first
+
+
 def test_windows_stay_within_their_sentence():
     weights = sgd.initial_weights(np.array([11, 222, 3333]) << 50, 4, seed=0)
     words_in_order, sentence = np.array([0, 1, 2, 0, 1]), np.array([0, 0, 1, 2, 2])
