@@ -1,14 +1,17 @@
 """Checkpoints and scratch folders on shared storage, which outlive any executor."""
 
-import tempfile
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from segue.plans.storage import hadoop_path, qualified
+
 _FIELD_BYTES = 8
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -31,14 +34,24 @@ class Measured:
         return Measured(frame, rows, sizes, self.widths)
 
 
+class Staged(NamedTuple):
+    """A scratch table and the number of its rows."""
+
+    frame: DataFrame
+    rows: int
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without naming one."""
+    """The session's checkpoint folder, or else Hadoop's scratch folder on the default file system.
+
+    A cluster whose default file system is a local disk has to name a checkpoint folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        folder = _default_folder(spark)
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="segue-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -55,6 +68,25 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> Staged:
+    """Cut the lineage of a large `frame` with a Parquet table that lasts until the session ends.
+
+    Unlike a checkpoint, the table is compressed and lets its readers skip columns and rows. The
+    shuffle files that led to it are released at once.
+    """
+    spark = frame.sparkSession
+    folder, observation = scratch_folder(spark), Observation()
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        frame.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    files, path = hadoop_path(spark, folder)
+    files.deleteOnExit(path)
+    return Staged(spark.read.schema(frame.schema).parquet(folder), observation.get["rows"])
+
+
 def measure(frame: DataFrame | Measured) -> Measured:
     """Checkpoint `frame` and measure it in the same pass."""
     if isinstance(frame, Measured):
@@ -75,6 +107,10 @@ def measure(frame: DataFrame | Measured) -> Measured:
     )
 
 
+def _default_folder(spark: SparkSession) -> str:
+    return qualified(spark, f"{spark._jsc.hadoopConfiguration().get('hadoop.tmp.dir')}/segue")
+
+
 def _bytes(value: str, kind: DataType) -> str:
     """SQL for the space that a value takes in a row."""
     if isinstance(kind, StringType | BinaryType):

@@ -2,44 +2,17 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segue.plans import limits
-from segue.plans.checkpoints import Measured, measure
+from segue.plans.checkpoints import Measured, measure, stage
 
-# A key that misses a list of this length holds less than 0.025% of the rows.
-_MAX_HOT_KEYS = 4096
-_MAX_SALTS = 16384
+# The list of hot keys is broadcast. If it would be longer, each task takes more rows of a key.
+_MAX_HOT_KEYS = 1 << 20
+_MIN_TASK_ROWS = 256
 _HASH_ENTRY_BYTES = 32
-_SALT = "_salt"
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The most frequent keys of a DataFrame; `complete` if no other key is over the limit."""
-
-    matches: Column
-    largest: int
-    complete: bool
-
-
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Find the keys, null included, that have too many rows for one task."""
-    fingerprint = F.xxhash64(*keys)
-    found = (
-        frame.groupBy(fingerprint.alias("fingerprint"))
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") > limits.GROUP_ROWS(frame.sparkSession))
-        .orderBy(F.desc("rows"))
-        .take(_MAX_HOT_KEYS)
-    )
-    if not found:
-        return None
-    matches = fingerprint.isin([row.fingerprint for row in found])
-    return HotKeys(matches, found[0].rows, len(found) < _MAX_HOT_KEYS)
 
 
 def lookup(
@@ -64,23 +37,75 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     max_key_rows: float = math.inf,
+    fact_rows: float = math.inf,
 ) -> DataFrame:
-    """Shuffle join that scatters the hot keys of `facts` and copies their `table` rows along.
+    """Shuffle join that scatters each hot key of `facts` over as many tasks as its rows need.
 
-    Hot keys are found in an extra pass over the key columns of `facts`. A caller who knows a
-    bound on the rows per key saves that pass by giving `max_key_rows`.
+    The key's `table` rows are copied along. Hot keys are found in an extra pass over the key
+    columns, which a bound on the rows per key can save. If `fact_rows` tells about how many facts
+    there are, a key is also hot once it exceeds an even share of them.
     """
-    group_rows = limits.GROUP_ROWS(facts.sparkSession)
-    hot = hot_keys(facts, on) if max_key_rows > group_rows else None
-    if hot is None:
+    task_rows = _task_rows(facts.sparkSession, fact_rows)
+    if min(max_key_rows, fact_rows) <= task_rows:
         return facts.join(table, list(on), how)
-    salts = F.when(hot.matches, min(math.ceil(hot.largest / group_rows), _MAX_SALTS)).otherwise(1)
-    # The partition id separates identical rows, and unlike a random number it survives a retry.
-    scatter = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return facts.withColumn(_SALT, scatter).join(copies, [*on, _SALT], how).drop(_SALT)
+    counts = facts.groupBy(*on).agg(F.count("*").alias("group_rows"))
+    return _scattered_join(facts, table, on, how, _salts(counts, on, task_rows))
+
+
+def join_groups(
+    frame: DataFrame, rows: int, keys: Sequence[str], chosen: Column, **totals: Column
+) -> DataFrame:
+    """The rows of the `chosen` groups, each with its group's `group_rows` and `totals`.
+
+    `frame` has about `rows` rows. Totals combine before the shuffle and also tell which keys need
+    salt, so no group meets in one task.
+    """
+    task_rows = _task_rows(frame.sparkSession, rows)
+    groups = frame.groupBy(*keys).agg(
+        F.count("*").alias("group_rows"), *[total.alias(name) for name, total in totals.items()]
+    )
+    if rows <= task_rows:
+        return frame.join(groups.where(chosen), list(keys))
+    groups = stage(groups.where(chosen | (F.col("group_rows") > task_rows))).frame
+    salts = _salts(groups, keys, task_rows)
+    return _scattered_join(frame, groups.where(chosen), keys, "inner", salts)
 
 
 def with_group_totals(frame: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Put aggregates of each group on its rows, like a window but with no group in one task."""
     return lookup(frame, frame.groupBy(*keys).agg(*totals), keys)
+
+
+def _task_rows(spark: SparkSession, rows: float) -> int:
+    """The most rows of one key that a task should get."""
+    even_share = max(rows / limits.busy_partitions(spark), _MIN_TASK_ROWS)
+    return int(min(even_share, limits.GROUP_ROWS(spark)))
+
+
+def _salts(counts: DataFrame, keys: Sequence[str], task_rows: int) -> DataFrame | None:
+    """The hash of every key with more than `task_rows` rows, and how many tasks it needs."""
+    needed = F.ceil(F.col("group_rows") / task_rows).cast("int").alias("_salts")
+    hot = counts.where(F.col("group_rows") > task_rows)
+    listed = hot.select(F.xxhash64(*keys).alias("_hash"), needed).limit(_MAX_HOT_KEYS).toArrow()
+    if len(listed) == _MAX_HOT_KEYS:
+        return _salts(counts, keys, 4 * task_rows)
+    return counts.sparkSession.createDataFrame(listed) if len(listed) else None
+
+
+def _scattered_join(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, salts: DataFrame | None
+) -> DataFrame:
+    if salts is None:
+        return facts.join(table, list(on), how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        hashed = side.withColumn("_hash", F.xxhash64(*on))
+        counted = hashed.join(F.broadcast(salts), "_hash", "left")
+        return counted.withColumn("_salt", salt).drop("_hash", "_salts")
+
+    count = F.coalesce("_salts", F.lit(1))
+    # The partition id separates identical rows, and unlike a random number it survives a retry.
+    scattered = salted(facts, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), count))
+    same_types = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in on})
+    copies = salted(same_types, F.explode(F.sequence(F.lit(0), count - 1)))
+    return scattered.join(copies, [*on, "_salt"], how).drop("_salt")

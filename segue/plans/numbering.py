@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from segue.plans import limits
 from segue.plans.checkpoints import checkpoint
-from segue.plans.joins import hot_keys
 
 Order = Sequence[Column | str]
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# With this many large groups, all rows are sorted across the cluster.
+_MAX_LISTED_GROUPS = 4096
 
 
 def top_rows(
@@ -41,18 +42,26 @@ def number_rows(
     a window and large ones are sorted across the cluster. `frame` is read more than once, so
     checkpoint it if it is expensive.
     """
-    hot = hot_keys(frame, keys) if keys else None
-    if keys and hot is None:
+    large = _large_groups(frame, keys) if keys else []
+    if keys and not large:
         numbered = _number_in_window(frame, keys, order)
-    elif keys and hot.complete:
-        ordinary = _number_in_window(frame.where(~hot.matches), keys, order)
-        numbered = ordinary.union(_number_across_tasks(frame.where(hot.matches), keys, order))
+    elif keys and len(large) < _MAX_LISTED_GROUPS:
+        in_large = F.xxhash64(*keys).isin(large)
+        ordinary = _number_in_window(frame.where(~in_large), keys, order)
+        numbered = ordinary.union(_number_across_tasks(frame.where(in_large), keys, order))
     else:
         numbered = _number_across_tasks(frame, keys, order)
     numbered = numbered.withColumnRenamed("_number", name)
     return numbered.withColumnRenamed("_size", size) if size else numbered.drop("_size")
 
 
+def _large_groups(frame: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys, null included, that have too many rows for one task."""
+    sizes = frame.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    large = sizes.where(F.col("count") > limits.GROUP_ROWS(frame.sparkSession))
+    return [row.hash for row in large.orderBy("hash").take(_MAX_LISTED_GROUPS)]
+
+
 def _number_in_window(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     whole_group = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

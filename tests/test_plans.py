@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from segue.plans.checkpoints import checkpoint, measure, scratch_folder, shared_folder
+from segue.plans.checkpoints import checkpoint, measure, scratch_folder, shared_folder, stage
 from segue.plans.concurrency import side_by_side
-from segue.plans.joins import lookup, salted_join
+from segue.plans.joins import join_groups, lookup, salted_join
 from segue.plans.numbering import number_rows, top_rows
 from segue.plans.tiles import TILE, map_tiles
 from tests.helpers import physical_plan, rows
@@ -58,6 +58,22 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, skewed, set_limits, plain_shuf
     assert largest_share(lookup(skewed, table, ["key"])) < 0.25
 
 
+def test_thousands_of_hot_keys_are_all_salted(spark, set_limits, plain_shuffles):
+    set_limits(group_rows=2)
+    facts = spark.range(200_000).selectExpr("id % 5000 AS key", "id")
+    joined = checkpoint(salted_join(facts, spark.range(5000).toDF("key"), ["key"]))
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert joined.count() == 200_000 and tasks.where("count > 1").count() == 5000
+
+
+def test_rows_meet_the_totals_of_chosen_groups(skewed, plain_shuffles):
+    chosen, group = F.col("group_rows") > 2, Window.partitionBy("key")
+    joined = join_groups(skewed, 6000, ["key"], chosen, least=F.min("value"))
+    totals = {"group_rows": F.count("*").over(group), "least": F.min("value").over(group)}
+    assert rows(joined) == rows(skewed.dropna().withColumns(totals).where(chosen))
+    assert largest_share(joined) < 0.4
+
+
 def test_only_a_small_table_is_broadcast(spark, skewed, set_limits, capsys):
     table = spark.range(100).selectExpr("id AS key", "repeat('x', 1000) AS text")
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, table, ["key"]), capsys)
@@ -115,10 +131,17 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark) != scratch_folder(spark)
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
+def test_a_cluster_on_local_disks_must_name_its_checkpoint_folder(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={}, _jsc=spark._jsc, _jvm=spark._jvm)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(cluster)
+
+
+def test_a_staged_table_knows_its_rows(skewed):
+    staged = stage(skewed)
+    assert staged.rows == 6000 and rows(staged.frame) == rows(skewed)
+    assert stage(skewed.where("key < 0").distinct()).rows == 0
 
 
 def test_a_failing_step_fails_its_caller(spark):
