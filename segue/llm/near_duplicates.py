@@ -5,9 +5,9 @@ bucket were aligned, but a bucket of any size costs about one alignment per memb
 
 1. Exact copies are set aside, and their smallest id stands for them.
 2. Every member is aligned with its bucket's most central text, and the links form classes.
-3. Only pairs from different classes are still open. Such a pair can match no more shingles than
-   either text shares with other classes at all, which rules out nearly all of them, among them
-   texts that merely quote the same passage. The rest are aligned too.
+3. Only pairs from different classes are still open. Near duplicates differ in so few shingles that
+   their rarest ones must overlap (Chaudhuri, Ganti and Kaushik, 2006), so these pairs are found by
+   a join on rare shingles. That leaves out texts which merely quote the same passage.
 """
 
 import hashlib
@@ -66,7 +66,8 @@ def _duplicates(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
     candidates = _candidates(texts, originals, method)
     classes = connected_components(_verified(_star_pairs(candidates), candidates, method))
-    further = _verified(_open_pairs(candidates, classes, method), candidates, method)
+    unsettled = _unsettled(candidates, classes)
+    further = _verified(_open_pairs(unsettled, method), unsettled, method)
     return connected_components(classes.union(further).union(copies))
 
 
@@ -83,58 +84,53 @@ def _candidates(texts: DataFrame, sketched: Staged, method: OrderMinHash) -> Sta
 
 def _star_pairs(candidates: Staged) -> DataFrame:
     """Every member of a bucket with the member that has the most company."""
-    members = _members(candidates.frame, "company")
-    centre = _of_centre("doc_id")
+    members, centre = _members(candidates.frame), _of_centre("doc_id")
     stars = join_groups(members, candidates.rows, ["bucket"], _several(), other_id=centre)
     return stars.where("doc_id <> other_id").select("doc_id", "other_id").distinct()
 
 
-def _open_pairs(candidates: Staged, classes: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs from one bucket and two classes that could still be near duplicates, each once."""
-    labelled = candidates.frame.drop("shingles").join(classes, "doc_id", "left")
-    labelled = stage(labelled.withColumn("class_id", F.coalesce("class_id", "doc_id")))
-    mixed = join_groups(
-        _members(labelled.frame, "class_id", "company", "length"),
-        labelled.rows,
-        ["bucket"],
-        F.col("is_mixed"),
-        is_mixed=F.min("class_id") < F.max("class_id"),
-        main_class=_of_centre("class_id"),
-    )
-    unsettled = mixed.groupBy("doc_id", "class_id", "length").agg(
-        F.collect_list("bucket").alias("buckets"),
-        F.collect_list(F.expr("if(class_id <> main_class, bucket, NULL)")).alias("outside_in"),
-    )
-    viable = _viable(stage(unsettled), candidates, method)
-    text = F.struct(
-        *viable.frame.drop("outside_in").columns,
-        F.array_contains("outside_in", F.col("bucket")).alias("is_outsider"),
-    )
-    members = viable.frame.withColumn("bucket", F.explode("buckets"))
-    outsiders = members.select("bucket", text.alias("b")).where("b.is_outsider")
-    facing = members.select("bucket", text.alias("a"))
+def _unsettled(candidates: Staged, classes: DataFrame) -> Staged:
+    """The candidates that share a bucket with another class, with their class and those buckets."""
+    labelled = candidates.frame.select("doc_id", "buckets").join(classes, "doc_id", "left")
+    members = _members(labelled.withColumn("class_id", F.coalesce("class_id", "doc_id")))
+    mixed = _in_several_classes(members, candidates.rows, "bucket")
+    listed = mixed.groupBy("doc_id", "class_id").agg(F.collect_list("bucket").alias("buckets"))
+    return stage(candidates.frame.drop("buckets").join(listed, "doc_id"))
+
+
+def _open_pairs(unsettled: Staged, method: OrderMinHash) -> DataFrame:
+    """The pairs from one bucket and two classes that could still be near duplicates.
+
+    One text of such a pair lies outside the main class of any group, so that class, however large,
+    is never joined with itself.
+    """
+    rare = _rare_shingles(unsettled.frame, method)
+    holders = stage(_in_several_classes(*rare, "shingle", main_class=_of_centre("class_id")))
+    text = F.struct("doc_id", "class_id", "length", "buckets")
+    outsiders = holders.frame.where("class_id <> main_class").select("shingle", text.alias("b"))
+    facing = holders.frame.select("shingle", text.alias("a"))
     return (
-        salted_join(facing, outsiders, ["bucket"], fact_rows=viable.rows)
-        .where("a.class_id <> b.class_id AND (NOT a.is_outsider OR a.doc_id < b.doc_id)")
-        .where(f"least(a.shared, b.shared) >= {method.share}d * greatest(a.length, b.length)")
-        .where("bucket = array_min(array_intersect(a.buckets, b.buckets))")
-        .selectExpr("a.doc_id", "b.doc_id AS other_id")
+        salted_join(facing, outsiders, ["shingle"], fact_rows=holders.rows)
+        .where("a.class_id <> b.class_id AND arrays_overlap(a.buckets, b.buckets)")
+        .where(f"least(a.length, b.length) >= {method.share}d * greatest(a.length, b.length)")
+        .selectExpr("least(a.doc_id, b.doc_id) doc_id", "greatest(a.doc_id, b.doc_id) other_id")
+        .distinct()
     )
 
 
-def _viable(unsettled: Staged, candidates: Staged, method: OrderMinHash) -> Staged:
-    """The texts with enough shingles that also occur in another class, counted as `shared`."""
-    sequences = candidates.frame.select("doc_id", "shingles").join(unsettled.frame, "doc_id")
-    in_two_classes = join_groups(
-        sequences.select("doc_id", "class_id", F.explode("shingles").alias("shingle")),
-        unsettled.frame.agg(F.sum("length")).first()[0] or 0,
-        ["shingle"],
-        F.col("is_mixed"),
-        is_mixed=F.min("class_id") < F.max("class_id"),
-    )
-    counts = in_two_classes.groupBy("doc_id").agg(F.count("*").alias("shared"))
-    enough = F.col("shared") >= method.share * F.col("length")
-    return stage(unsettled.frame.join(counts, "doc_id").where(enough))
+def _rare_shingles(texts: DataFrame, method: OrderMinHash) -> Staged:
+    """A row for each of a text's rarest shingles: one more than a near duplicate may lack.
+
+    Shingles that no other class has use up that allowance first, and often all of it.
+    """
+    shingles = texts.select("doc_id", "class_id", F.explode("shingles").alias("shingle"))
+    shared = _in_several_classes(shingles, texts.agg(F.sum("length")).first()[0] or 0, "shingle")
+    by_rarity = F.sort_array(F.collect_list(F.struct("group_rows", "shingle"))).shingle
+    ranked = shared.groupBy("doc_id").agg(by_rarity.alias("ranked"))
+    allowance = F.size("ranked") - F.ceil(method.share * F.col("length")).cast("int")
+    rarest = F.array_distinct(F.slice("ranked", 1, F.greatest(allowance + 1, F.lit(0))))
+    described = texts.drop("shingles").join(ranked, "doc_id")
+    return stage(described.withColumn("shingle", F.explode(rarest)).drop("ranked"))
 
 
 def _verified(pairs: DataFrame, candidates: Staged, method: OrderMinHash) -> DataFrame:
@@ -148,19 +144,23 @@ def _verified(pairs: DataFrame, candidates: Staged, method: OrderMinHash) -> Dat
             ]
             yield batch.select(["doc_id", "other_id"]).filter(alike)
 
-    def with_shingles(key: str, name: str) -> DataFrame:
-        sequences = candidates.frame.selectExpr(f"doc_id AS {key}", f"shingles AS {name}")
-        return salted_join(listed.frame, sequences, [key], fact_rows=listed.rows)
-
     listed = stage(pairs)
     if not listed.rows:
         return listed.frame
-    ones, others = with_shingles("doc_id", "shingles"), with_shingles("other_id", "other_shingles")
-    return ones.join(others, ["doc_id", "other_id"]).mapInArrow(align, listed.frame.schema)
+    joined = listed.frame
+    for key, name in [("doc_id", "shingles"), ("other_id", "other_shingles")]:
+        sequences = candidates.frame.selectExpr(f"doc_id AS {key}", f"shingles AS {name}")
+        joined = salted_join(joined, sequences, [key], fact_rows=listed.rows)
+    return joined.mapInArrow(align, listed.frame.schema)
+
+
+def _members(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("bucket", F.explode("buckets")).drop("buckets", "shingles", "digest")
 
 
-def _members(texts: DataFrame, *columns: str) -> DataFrame:
-    return texts.select("doc_id", *columns, F.explode("buckets").alias("bucket"))
+def _in_several_classes(frame: DataFrame, rows: int, key: str, **totals: Column) -> DataFrame:
+    is_mixed = F.min("class_id") < F.max("class_id")
+    return join_groups(frame, rows, [key], F.col("is_mixed"), is_mixed=is_mixed, **totals)
 
 
 def _several() -> Column:
