@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from segue.defaults import MODEL_TYPES
 from segue.jobs.evaluate import evaluate_from_csv
 from segue.jobs.recommend import neighbour_report, recommend_from_csv
-from segue.jobs.tune import Grid, staged_tuning
+from segue.jobs.refresh import refresh_store
+from segue.jobs.suggest import suggest
+from segue.jobs.tune import Grid, staged_tuning, tuned_holdout_accuracy
 from segue.models.word2vec import Word2VecSettings
 from segue.queries import all_queries
 from segue.session import build_session
@@ -29,7 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options[name] = kind(**{field: options.pop(field) for field in given})
     logging.basicConfig()
     logging.getLogger("segue").setLevel(logging.INFO)
-    job(build_session(), **options).show(_SHOWN_ROWS, truncate=40)
+    result = job(build_session(), **options)
+    result.show(result.count() if job is suggest else _SHOWN_ROWS, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -48,8 +51,10 @@ def _parser() -> argparse.ArgumentParser:
     evaluate = command("evaluate", evaluate_from_csv, "compare the models on a holdout")
     neighbours = command("neighbours", neighbour_report, "list the tracks closest to each playlist")
     tune = command("tune", staged_tuning, "search rank, word-vector settings and blend weight")
+    holdout = command("holdout", tuned_holdout_accuracy, "tune, then test the winners on a holdout")
+    command("refresh", refresh_store, "apply deliveries to a store and report changed suggestions")
 
-    for job in (recommend, evaluate, tune):
+    for job in (recommend, evaluate, tune, holdout):
         job.add_argument("--min-tracks", type=int, help="leave out playlists with fewer rows")
     for job in (recommend, neighbours):
         job.add_argument("--top-k", type=int, help="tracks per playlist; negative for all")
@@ -58,16 +63,24 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--content-weight", type=float, help="the content model's share, 0 to 1")
     for job in (recommend, evaluate, neighbours):
         job.set_defaults(settings=None)
+        job.add_argument("--attributes", nargs="+", help="catalog columns that describe a track")
         for field in fields(Word2VecSettings):
             job.add_argument(_flag(field.name), type=int, help=f"word vectors; {field.default}")
     recommend.add_argument("--approximate", action="store_true", help="rank against shortlists")
     evaluate.add_argument("--model-types", nargs="+", choices=MODEL_TYPES)
     evaluate.add_argument("--test-ratio", type=float, help="share of each playlist to hold out")
-    tune.set_defaults(grid=None)
-    tune.add_argument("--folds", type=int, help="cross-validation folds")
-    for field in fields(Grid):
-        kind = type(field.default[0])
-        tune.add_argument(_flag(field.name), nargs="+", type=kind, help=f"grid; {field.default}")
+    for job in (tune, holdout):
+        job.set_defaults(grid=None)
+        job.add_argument("--folds", type=int, help="cross-validation folds")
+        for field in fields(Grid):
+            kind = type(field.default[0])
+            job.add_argument(_flag(field.name), nargs="+", type=kind, help=f"grid; {field.default}")
+
+    answer = commands.add_parser("suggest", help="answer for some playlists from a saved model")
+    answer.set_defaults(job=suggest)
+    answer.add_argument("model_folder", help="as the recommend job leaves it under model/")
+    answer.add_argument("ids", nargs="+", type=int, metavar="playlist_id")
+    answer.add_argument("--top-k", type=int, default=argparse.SUPPRESS, help="tracks per playlist")
 
     query = commands.add_parser("query", help="run a ready-made query on Parquet tables")
     query.set_defaults(job=_run_query)

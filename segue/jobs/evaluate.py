@@ -18,6 +18,7 @@ from segue.operators.accuracy import Experiment
 from segue.operators.embeddings import track_embeddings
 from segue.operators.interactions import build_interactions
 from segue.operators.scores import check_model_types
+from segue.operators.tokens import DEFAULT_ATTRIBUTES
 from segue.plans.checkpoints import checkpoint, measure
 from segue.plans.concurrency import side_by_side
 from segue.sources.inputs import small_table
@@ -32,6 +33,7 @@ def evaluate_from_csv(
     model_types: Sequence[str] = MODEL_TYPES,
     test_ratio: float = defaults.TEST_RATIO,
     settings: Word2VecSettings = Word2VecSettings(),
+    attributes: Sequence[str] = DEFAULT_ATTRIBUTES,
     **options,
 ) -> DataFrame:
     """Load CSV files, train word vectors into `model/` and run `compare_models` with `options`."""
@@ -40,7 +42,7 @@ def evaluate_from_csv(
     return compare_models(
         memberships,
         catalog,
-        lambda: train_content_model(catalog, f"{output_folder}/model", settings),
+        lambda: train_content_model(catalog, f"{output_folder}/model", settings, attributes),
         output_folder,
         model_types,
         test_ratio,

@@ -21,6 +21,7 @@ from segue.llm.viterbi import Memo, StreamingViterbi
 # Stretches up to this length recur often enough for their ids to be remembered.
 _MAX_REMEMBERED_CHARS = 40
 _IDS_AT_ONCE = 1 << 19
+_ENCODED = "doc_id bigint, text string, ids array<int>"
 
 
 def default_model_path() -> str:
@@ -35,7 +36,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     also if its id is null or repeated. Other columns are ignored; an empty table gives no rows.
     """
     encode = partial(_encode, model=PieceModel.load(model_path or default_model_path()))
-    return ids_and_texts(docs).mapInArrow(encode, "doc_id bigint, text string, ids array<int>")
+    return ids_and_texts(docs).mapInArrow(encode, _ENCODED)
 
 
 def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -51,12 +52,24 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
 
 
 def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Per row `doc_id`, `n_tokens`, `ids` and `round_trip`: whether they decode to the text."""
-    return decode_pieces(encode_pieces(docs, model_path), model_path).selectExpr(
-        "doc_id",
-        "bigint(coalesce(array_size(ids), 0)) AS n_tokens",
-        "ids",
-        "decoded <=> text AS round_trip",
+    """Per row `doc_id`, `n_tokens`, `ids` and `round_trip`: whether they decode to the text.
+
+    This is `encode_pieces` and `decode_pieces` in one worker, and treats odd rows as they do.
+    """
+    model = PieceModel.load(model_path or default_model_path())
+
+    def both_ways(batches: Batches) -> Batches:
+        return _decode(_encode(batches, model), model)
+
+    return (
+        ids_and_texts(docs)
+        .mapInArrow(both_ways, f"{_ENCODED}, decoded string")
+        .selectExpr(
+            "doc_id",
+            "bigint(coalesce(array_size(ids), 0)) AS n_tokens",
+            "ids",
+            "decoded <=> text AS round_trip",
+        )
     )
 
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from segue.plans.sums import sum_vectors
 
 _MIN_BLOCK_ENTRIES = 40_000
 _MAX_BLOCK_ENTRIES = 2_000_000
+_MAX_TASK_ENTRIES = 16_000_000
 
 
 class BroadcastBasis:
@@ -30,14 +31,17 @@ class BroadcastBasis:
 
     @staticmethod
     def fits(columns: Measured, width: int) -> bool:
-        """Whether the largest basis for these columns stays within the session's limit."""
-        size = columns.bytes + columns.rows * width * MAX_BLOCKS * 8
-        return size <= limits.BASIS_BYTES(columns.frame.sparkSession)
+        """Whether the largest basis and each broadcast stay within the session's limits."""
+        spark, block = columns.frame.sparkSession, columns.rows * width * 8
+        can_be_sent = max(block, columns.bytes) <= limits.BROADCAST_BYTES.default
+        return can_be_sent and columns.bytes + block * MAX_BLOCKS <= limits.BASIS_BYTES(spark)
 
     def __init__(self, entries: Measured, columns: Measured, width: int, seed: int):
         self._spark = entries.frame.sparkSession
         self._keys = columns.frame.toArrow()["column"].combine_chunks().sort()
-        self._blocks = _packed_blocks(entries, self._keys).persist(StorageLevel.MEMORY_AND_DISK)
+        self._shared_keys = self._spark.sparkContext.broadcast(self._keys)
+        self._blocks = _packed_blocks(entries, self._shared_keys)
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._vectors = np.empty((width * MAX_BLOCKS, columns.rows))
         self._vectors[:width] = np.random.default_rng(seed).standard_normal((width, columns.rows))
         self._size = width
@@ -68,6 +72,7 @@ class BroadcastBasis:
     def finish(self) -> DataFrame:
         """Release the cached matrix and return the basis as rows of `column, vector`."""
         self._blocks.unpersist()
+        self._shared_keys.unpersist()
         vectors = to_lists(self._vectors[: self._size].T)
         return self._spark.createDataFrame(pa.table({"column": self._keys, "vector": vectors}))
 
@@ -148,16 +153,16 @@ def sum_over_tasks(
     return total.reshape(-1)[:cells].reshape(shape)
 
 
-def _packed_blocks(entries: Measured, keys: pa.Array) -> DataFrame:
+def _packed_blocks(entries: Measured, keys: Broadcast) -> DataFrame:
     """The matrix as blocks of whole rows. No row has more entries than there are `keys`."""
     spark = entries.frame.sparkSession
     tasks = min(math.ceil(entries.rows / _MIN_BLOCK_ENTRIES), limits.parallelism(spark))
+    tasks = max(tasks, math.ceil(entries.rows / _MAX_TASK_ENTRIES))
     blocks = tasks * math.ceil(entries.rows / (tasks * _MAX_BLOCK_ENTRIES))
-    shared_keys = spark.sparkContext.broadcast(keys)
 
     def pack(block: pa.Table) -> pa.Table:
         rows = block["row"].combine_chunks().dictionary_encode().indices
-        columns = pc.index_in(block["column"], shared_keys.value)
+        columns = pc.index_in(block["column"], keys.value)
         triples = np.array([rows, columns, block["strength"]], np.int64)
         return pa.table({"entries": pack_rows(triples.reshape(1, -1))})
 

@@ -5,6 +5,7 @@ processor's cache, into buffers that are allocated once.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 
 from segue.defaults import COLLABORATIVE, CONTENT, HYBRID, TIE_DECIMALS
 from segue.functions.matrices import to_matrix, unit_rows
+from segue.models.denominators import Shells
 
 _CHUNK_ASKS = 64
 _CHUNK_RESULTS = 250_000
@@ -51,16 +53,12 @@ class _Chunk(NamedTuple):
 
 
 class CatalogBlock:
-    """Some tracks' vectors as matrices, in URI order, which is also the order of ties.
-
-    A track with a `stands_for` column counts that many times in the softmax denominators.
-    """
+    """Some tracks' vectors as matrices, in URI order, which is also the order of ties."""
 
     def __init__(self, tracks: pa.Table):
-        order, names = pc.sort_indices(tracks["track_uri"]).to_numpy(), tracks.column_names
-        signals = [signal for signal in SIGNALS[HYBRID] if signal.vector in names]
-        counts = tracks["stands_for"].to_numpy() if "stands_for" in names else np.ones(len(order))
-        self._uris, self._counts = tracks["track_uri"].combine_chunks().take(order), counts[order]
+        order = pc.sort_indices(tracks["track_uri"]).to_numpy()
+        signals = [signal for signal in SIGNALS[HYBRID] if signal.vector in tracks.column_names]
+        self._uris = tracks["track_uri"].combine_chunks().take(order)
         self._matrices = {signal: _vectors(tracks, signal)[order] for signal in signals}
         self._longest = {s: np.linalg.norm(m, axis=1).max() for s, m in self._matrices.items()}
         self._height = len(order) + -len(order) % _GROUP_TRACKS
@@ -75,6 +73,19 @@ class CatalogBlock:
                 found[signal.log_total] = self._fill_and_sum(signal, chunk, keep_powers=False)[0]
             yield pa.record_batch({name: chunk.asks[name] for name in carried} | found)
 
+    def estimated_log_totals(
+        self, asks: pa.RecordBatch, carried: list[str]
+    ) -> Iterator[pa.RecordBatch]:
+        """Like `log_totals` for blends, but only to within `denominators.TOLERANCE`."""
+        for chunk in self._chunks(asks):
+            powers = np.exp(self._raw_at(chunk.held, SIMILARITY, chunk))
+            held = np.bincount(chunk.held.asks, powers, len(chunk.asks))
+            found = {
+                s.log_total: self._shells[s].log_sums(vectors, held * (s == SIMILARITY))
+                for s, vectors in chunk.vectors.items()
+            }
+            yield pa.record_batch({name: chunk.asks[name] for name in carried} | found)
+
     def best_tracks(
         self, asks: pa.RecordBatch, carried: list[str], keep_held: bool, probabilities: bool
     ) -> Iterator[pa.RecordBatch]:
@@ -108,6 +119,10 @@ class CatalogBlock:
                     found[signal.probability] = np.exp(found[signal.raw] - log_total)
             yield pa.record_batch(found)
 
+    @cached_property
+    def _shells(self) -> dict[Signal, Shells]:
+        return {signal: Shells(matrix) for signal, matrix in self._matrices.items()}
+
     def _chunks(self, asks: pa.RecordBatch) -> Iterator[_Chunk]:
         """Cut the asks into chunks that are alike in model and in length."""
         top_k, held = asks["top_k"].to_numpy(), asks["held"]
@@ -168,11 +183,10 @@ class CatalogBlock:
         for slab in self._slabs:
             raw = np.matmul(matrix[slab], vectors.T, out=scores[slab])
             powers = np.exp(raw - shift if shift.any() else raw, out=raw if keep_powers else None)
-            total += self._counts[slab] @ powers
+            total += np.ones(len(powers)) @ powers
         if signal == SIMILARITY:
             powers = scores[chunk.held] if keep_powers else np.exp(scores[chunk.held])
-            counted = powers * self._counts[chunk.held.tracks]
-            total -= np.bincount(chunk.held.asks, counted, len(total))
+            total -= np.bincount(chunk.held.asks, powers, len(total))
         with np.errstate(divide="ignore"):
             return shift + np.log(total.clip(min=0)), shift
 

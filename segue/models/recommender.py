@@ -9,6 +9,7 @@ For a playlist and a track that it does not hold yet:
 Lists are ordered by cosine, by raw rating or by combined score, and by URI among ties.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,6 +24,7 @@ from segue.models.shortlists import rank_shortlisted, tracks_choose
 from segue.models.svd import truncated_svd
 from segue.operators.embeddings import playlist_embeddings, playlist_sums, track_embeddings
 from segue.operators.playlists import playlist_ids
+from segue.operators.tokens import DEFAULT_ATTRIBUTES
 from segue.plans.checkpoints import Measured, checkpoint, measure
 from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
@@ -62,12 +64,17 @@ class Recommender:
 
     @classmethod
     def fit(
-        cls, interactions: DataFrame, catalog: DataFrame, word_vectors: DataFrame, rank: int = RANK
+        cls,
+        interactions: DataFrame,
+        catalog: DataFrame,
+        word_vectors: DataFrame,
+        rank: int = RANK,
+        attributes: Sequence[str] = DEFAULT_ATTRIBUTES,
     ) -> "Recommender":
         """Embed the catalog with existing word vectors and fit the collaborative model."""
         embeddings, decomposition = side_by_side(
             catalog.sparkSession,
-            lambda: checkpoint(track_embeddings(catalog, word_vectors)),
+            lambda: checkpoint(track_embeddings(catalog, word_vectors, attributes)),
             lambda: truncated_svd(interactions, catalog, rank),
         )
         return cls.of(embeddings, decomposition.factors)
@@ -184,6 +191,20 @@ class Recommender:
         counts = [F.count_if(both).cast("int").alias(name) for name, both in shared.items()]
         return listed.groupBy("playlist_id").agg(*counts)
 
+    def track_exposure(self, interactions: DataFrame, top_k: int = TOP_K) -> DataFrame:
+        """Per catalog track, the playlists that hold it and those that each model offers it to."""
+        mentions = (
+            self.all_models(interactions, top_k)
+            .select("track_uri", "model_type")
+            .union(interactions.select("track_uri", F.lit("held")))
+        )
+        kinds = {"held_by": "held", "content_lists": CONTENT}
+        kinds |= {"collab_lists": COLLABORATIVE, "hybrid_lists": HYBRID}
+        counts = mentions.groupBy("track_uri").agg(
+            *[F.count_if(F.col("model_type") == kind).alias(name) for name, kind in kinds.items()]
+        )
+        return self.tracks.frame.select("track_uri").join(counts, "track_uri", "left").fillna(0)
+
     def _profiles(self, interactions: DataFrame) -> DataFrame:
         """Each playlist's summed track vectors. A cosine does not tell a sum from a mean."""
         return playlist_sums(interactions, self.tracks).drop("n_rows")

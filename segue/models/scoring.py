@@ -10,7 +10,7 @@ denominators, without which a blend cannot be ranked, and its blocks' lists are
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ from segue.operators.scores import check_model_types, check_weight
 from segue.plans import limits
 from segue.plans.checkpoints import Measured, checkpoint, measure
 from segue.plans.joins import lookup, salted_join
-from segue.plans.numbering import number_rows
+from segue.plans.numbering import number_rows, top_rows
 from segue.plans.tiles import TILE, TileWork, map_tiles
 
 _ASK = "_ask"
@@ -42,6 +42,8 @@ _MIN_TILES = 8
 _MAX_TASK_PAIRS = 2_000_000_000
 _MAX_BLOCK_TRACKS = 500_000
 _FAN_OUT = 32
+# Lists up to this length are cut in every task before the blocks' winners are shuffled.
+_MAX_SHORT_LIST = 999
 
 
 @dataclass(frozen=True)
@@ -96,28 +98,37 @@ def rank_tracks(
     found = tiling.run(asks, held, work, f"{carried.toNullable().toDDL()}, {_FOUND}")
     if tiling.track_blocks > 1:
         order = [F.desc("ranked_by"), "track_uri"]
-        merged = number_rows(checkpoint(found.drop("rank")), [_ASK], order, "rank")
+        shortest, longest = asks.agg(F.min("top_k"), F.max("top_k")).first()
+        if longest and 0 < shortest and longest <= _MAX_SHORT_LIST:
+            merged = top_rows(found.drop("rank"), [_ASK], order, longest)
+        else:
+            merged = number_rows(checkpoint(found.drop("rank")), [_ASK], order, "rank")
         found = merged.where((F.col("top_k") < 0) | (F.col("rank") <= F.col("top_k")))
     cosine = F.col("cosine")
     bounded = F.when(F.abs(cosine) > 1, F.signum(cosine)).otherwise(cosine)
     return found.drop(_ASK).withColumn("cosine", bounded)
 
 
-def with_log_totals(asks: DataFrame, tracks: Measured, held: DataFrame) -> DataFrame:
-    """Give the asks their softmax denominators over `tracks`, which `rank_tracks` then uses."""
-    numbered = _numbered(asks)
-    return _join_log_totals(numbered.frame, _Tiling.of(numbered, tracks), held).drop(_ASK)
+def with_estimated_totals(asks: DataFrame, tracks: Measured, held: DataFrame) -> DataFrame:
+    """Give blends close estimates of their softmax denominators, which `rank_tracks` then uses."""
+    numbered, estimate = _numbered(asks), CatalogBlock.estimated_log_totals
+    return _join_log_totals(numbered.frame, _Tiling.of(numbered, tracks), held, estimate).drop(_ASK)
 
 
 def _numbered(asks: DataFrame) -> Measured:
     return measure(asks.withColumn(_ASK, F.monotonically_increasing_id()))
 
 
-def _join_log_totals(asks: DataFrame, tiling: "_Tiling", held: DataFrame | None) -> DataFrame:
+def _join_log_totals(
+    asks: DataFrame,
+    tiling: "_Tiling",
+    held: DataFrame | None,
+    of_block: Callable[..., Iterator[pa.RecordBatch]] = CatalogBlock.log_totals,
+) -> DataFrame:
     def work(block: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         catalog = CatalogBlock(block)
         for batch in batches:
-            yield from catalog.log_totals(batch, [_ASK])
+            yield from of_block(catalog, batch, [_ASK])
 
     schema = ", ".join([f"{_ASK} bigint", *[f"{name} double" for name in _LOG_TOTALS]])
     # An ask has one part per block of tracks.
@@ -141,7 +152,7 @@ class _Tiling:
     @classmethod
     def of(cls, asks: Measured, tracks: Measured) -> "_Tiling":
         spark = asks.frame.sparkSession
-        variant = tracks.frame.drop("track_uri", "stands_for", *tracks.widths).columns
+        variant = tracks.frame.drop("track_uri", *tracks.widths).columns
         shares = pa.table({"count": [asks.rows]})
         if variant:
             shares = asks.frame.groupBy(variant).count().toArrow()

@@ -2,8 +2,9 @@
 
 Similar playlists want similar tracks. So the asks are clustered with k-means, only the clusters'
 centres are compared with the whole catalog, and each ask is ranked against its cluster's shortlist.
-How long the shortlists must be is not guessed: it is measured on a sample of asks that is also
-ranked exactly. Asks that hold too many tracks for their shortlist are ranked exactly too.
+How long the shortlists must be is not guessed: it is measured on probes from every cluster, which
+are also ranked exactly. An ask that holds nearly all of its shortlist gets the catalog as its list.
+Every track counts towards the softmax denominators, which are estimated to a guaranteed accuracy.
 """
 
 import math
@@ -21,26 +22,21 @@ from segue.defaults import CONTENT, HYBRID, SEED
 from segue.functions.matrices import to_lists
 from segue.functions.vectors import divided, norm, unit
 from segue.models.catalog_block import RATING, SIGNALS, Signal
-from segue.models.scoring import Ask, rank_tracks, with_log_totals
+from segue.models.scoring import Ask, rank_tracks, with_estimated_totals
 from segue.plans import limits
 from segue.plans.checkpoints import Measured, checkpoint, measure
 from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
-from segue.plans.numbering import number_rows
+from segue.plans.numbering import number_rows, top_rows
 
 # The share of the exact top tracks that the shortlists are sized to hold.
 TARGET_RECALL = 0.97
 
-_TRAINING_ASKS_PER_CLUSTER = 64
 _KMEANS_ITERATIONS = 4
-_CALIBRATION_ASKS = 400
+_MIN_PROBES_PER_CLUSTER = 8
 _FIRST_CENTRES_PER_TRACK = 16
 _GROWTH = 4
 
-# Softmax denominators count the tracks with the longest factors exactly and sample the others.
-_HEAVY_TRACKS = 256
-_SAMPLED_TRACKS = 1024
-
 # From centres, tracks and a minimum length to ever longer lists of `cluster, track_uri, rank`.
 Proposer = Callable[[DataFrame, Measured, int], Iterator[DataFrame]]
 
@@ -75,7 +71,7 @@ def rank_shortlisted(
     """Like `rank_tracks` with the same `ask` for each row of `vectors`, one per owner in `held`.
 
     Lists are as long as the exact ones, and cosines and raw ratings are exact. Only the hybrid has
-    softmax values, from estimated denominators.
+    softmax values, which are within `denominators.TOLERANCE` of the true ones.
     """
 
     def exactly(some: DataFrame) -> DataFrame:
@@ -88,10 +84,12 @@ def rank_shortlisted(
     if not 0 < ask.top_k < tracks.rows or asks.rows < 2 or not all(tracks.widths.values()):
         return exactly(asks.frame)
 
-    sample = asks.frame.sample(min(_CALIBRATION_ASKS / asks.rows, 1.0), SEED)
-    (clustered, centres), truth = side_by_side(
-        spark, lambda: _cluster(ask, asks, tracks), lambda: checkpoint(exactly(sample))
-    )
+    clustered, centres = _cluster(ask, asks, tracks)
+    if ask.model_type == HYBRID:
+        clustered = checkpoint(with_estimated_totals(clustered, tracks, held))
+    per_cluster = _MIN_PROBES_PER_CLUSTER + math.isqrt(asks.rows // len(centres))
+    probes = top_rows(clustered, ["cluster"], [F.xxhash64(*owner)], per_cluster).drop("rank")
+    truth = checkpoint(exactly(probes))
     # Where the best scores are zero, any track is as good as the one that the tie rule chose.
     wanted = clustered.join(truth.where(F.col("ranked_by") != 0), owner)
     # Shortlists are long enough to leave fewer asks to the exact ranking than there are clusters.
@@ -108,8 +106,6 @@ def rank_shortlisted(
     def nearly() -> DataFrame:
         fitting = placed.where(fits).drop("_length")
         own = lookup(held, too_full, owner, "left_anti")
-        if ask.model_type == HYBRID:
-            fitting = with_log_totals(fitting, _weighted_sample(tracks), own)
         listed = tracks.like(lookup(shortlists, tracks, ["track_uri"]), len(centres) * length)
         return rank_tracks(fitting, listed, own, probabilities=False).drop("cluster", "_held")
 
@@ -137,9 +133,8 @@ def _cluster(ask: Ask, asks: Measured, tracks: Measured) -> tuple[DataFrame, pa.
     features = array_to_vector(F.concat(*map(coordinates, signals)))
     broadcastable = limits.BROADCAST_BYTES(spark) // (8 * sum(widths))
     clusters = max(min(math.isqrt(asks.rows), broadcastable), 2)
-    sample = asks.frame.sample(min(clusters * _TRAINING_ASKS_PER_CLUSTER / asks.rows, 1.0), -SEED)
     k_means = KMeans(k=clusters, maxIter=_KMEANS_ITERATIONS, initMode="random", seed=SEED)
-    model = k_means.setPredictionCol("cluster").fit(sample.select(features.alias("features")))
+    model = k_means.setPredictionCol("cluster").fit(asks.frame.select(features.alias("features")))
 
     found = np.array(model.clusterCenters())
     centres = {"cluster": np.arange(len(found), dtype=np.int32)}
@@ -152,23 +147,13 @@ def _cluster(ask: Ask, asks: Measured, tracks: Measured) -> tuple[DataFrame, pa.
 def _calibrated(
     proposals: Iterator[DataFrame], wanted: DataFrame, min_length: int
 ) -> tuple[DataFrame, int]:
-    """The shortest proposed lists that hold enough of the sample's `wanted` tracks."""
+    """The shortest proposed lists that hold enough of the probes' `wanted` tracks."""
     sample = measure(wanted)
     needed = math.ceil(TARGET_RECALL * sample.rows)
     while True:
         lists = checkpoint(next(proposals).select("cluster", "track_uri", "rank"))
-        found = lookup(lists, sample, ["cluster", "track_uri"]).select("rank").collect()
-        if len(found) >= needed:
-            length = max([min_length, *sorted(row.rank for row in found)[:needed]])
+        found = lookup(lists, sample, ["cluster", "track_uri"]).groupBy("rank").count().toArrow()
+        ranks, counts = (column.to_numpy() for column in found.sort_by("rank").columns)
+        if counts.sum() >= needed:
+            length = int(ranks[counts.cumsum() - counts < needed].max(initial=min_length))
             return lists.where(F.col("rank") <= length).drop("rank"), length
-
-
-def _weighted_sample(tracks: Measured) -> Measured:
-    """A stratified sample of the catalog, with the number of tracks that each one `stands_for`."""
-    longest = tracks.frame.select("track_uri", norm("factors").alias("length"))
-    heavy = [row.track_uri for row in longest.orderBy(F.desc("length")).take(_HEAVY_TRACKS)]
-    is_heavy = F.col("track_uri").isin(heavy)
-    others = tracks.frame.where(~is_heavy).orderBy(F.xxhash64("track_uri")).limit(_SAMPLED_TRACKS)
-    each = max((tracks.rows - len(heavy)) / _SAMPLED_TRACKS, 1.0)
-    sample = tracks.frame.where(is_heavy).union(others)
-    return measure(sample.withColumn("stands_for", F.when(is_heavy, 1.0).otherwise(each)))

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segue.plans import limits
 from segue.plans.joins import lookup
 
 PAIR = ["playlist_id", "track_uri"]
 
-_CATALOG_BLOCKS = 64
-
 
 def with_playlist(rows: DataFrame) -> DataFrame:
     """The rows that belong to a playlist."""
@@ -71,11 +70,10 @@ def non_interacted_tracks(
 ) -> DataFrame:
     """For each of a few `playlists`, every catalog row that it does not hold.
 
-    The result is nearly a catalog per playlist. Each playlist asks every hash block of the catalog
-    for its share, so no task produces a whole list. The recommenders never build this table.
+    The result is a product by definition: nearly a catalog per playlist. The catalog is spread over
+    all tasks first, so none of them produces a whole list. The recommenders never build this table.
     """
-    blocks = catalog.withColumn("block", F.pmod(F.hash("track_uri"), _CATALOG_BLOCKS))
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(_CATALOG_BLOCKS - 1)))
-    offered = lookup(blocks, playlist_ids(playlists).withColumn("block", every_block), ["block"])
+    spread = catalog.repartition(limits.busy_partitions(catalog.sparkSession), "track_uri")
+    offered = spread.crossJoin(playlist_ids(playlists))
     held = of_playlists(memberships, playlists).select(PAIR).distinct()
-    return lookup(offered, held, PAIR, "left_anti").select("playlist_id", *catalog.columns)
+    return offered.join(held, PAIR, "left_anti").select("playlist_id", *catalog.columns)

@@ -13,7 +13,7 @@ from segue.defaults import COLLABORATIVE, CONTENT, CONTENT_WEIGHT, MODEL_TYPES,
 from segue.functions.numbers import best_first, is_finite
 from segue.operators.playlists import PAIR, of_playlists
 from segue.plans.checkpoints import checkpoint
-from segue.plans.joins import lookup, with_group_totals
+from segue.plans.joins import with_group_totals
 from segue.plans.numbering import number_rows, top_rows
 
 LIST = ["playlist_id", "model_type"]
@@ -51,7 +51,7 @@ def rank_lists(scores: DataFrame) -> DataFrame:
 def exclude_known_tracks(scores: DataFrame, memberships: DataFrame) -> DataFrame:
     """The scored rows whose track is not in their playlist yet."""
     held = of_playlists(memberships, scores).select(PAIR).distinct()
-    return lookup(scores, held, PAIR, "left_anti").select(scores.columns)
+    return scores.join(held, PAIR, "left_anti").select(scores.columns)
 
 
 def softmax(scores: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Tracks described in words: the input of the content model."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,12 @@ DEFAULT_ATTRIBUTES = (
 MIN_WORD_COUNT = 5
 
 
+def check_attributes(attributes: Sequence[str], columns: Collection[str]) -> None:
+    """Refuse an empty attribute list, or one that names anything but catalog `columns`."""
+    if not attributes or not set(attributes) <= set(columns):
+        raise ValueError(f"Attributes must be among {', '.join(columns)}, not {list(attributes)}")
+
+
 def attribute_tokens(tracks: DataFrame, attribute: str) -> Column:
     """The tokens of one column, chosen by its type.
 
@@ -47,6 +53,7 @@ def attribute_tokens(tracks: DataFrame, attribute: str) -> Column:
 
 def all_tokens(tracks: DataFrame, attributes: Sequence[str] = DEFAULT_ATTRIBUTES) -> Column:
     """A track's tokens in attribute order, as they are looked up in the word vectors."""
+    check_attributes(attributes, tracks.columns)
     return F.concat(*[attribute_tokens(tracks, attribute) for attribute in attributes])
 
 

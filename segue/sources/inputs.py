@@ -4,16 +4,19 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from segue.sources.schemas import TABLES, require_columns
+from segue.sources.schemas import OPTIONAL_AUDIO_FEATURES, TABLES, require_columns
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The declared columns of one input table, with their declared types."""
+    """The declared columns of one input table with their types; absent optional ones are null."""
     columns = TABLES[table]
     stored = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    absent = [name for name in OPTIONAL_AUDIO_FEATURES if name not in stored.columns]
+    stored = stored.select("*", *[F.lit(None).alias(name) for name in absent])
     require_columns(stored, columns, table)
     return stored.selectExpr(*[f"cast({name} AS {kind}) {name}" for name, kind in columns.items()])
 

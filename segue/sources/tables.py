@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
+from segue.plans.storage import hadoop_path
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _UPSERTS_BEFORE_COMPACTION = 16
@@ -69,11 +70,13 @@ class Table:
         if not upserts:
             return self._load(plain)
         rows = self.spark.read.parquet(*upserts)
-        latest = rows.groupBy(*self.keys).agg(F.max("_version").alias("_latest"))
+        # Inside a struct, null is a key like any other.
+        key = F.struct(*self.keys).alias("_key")
+        latest = rows.groupBy(key).agg(F.max("_version").alias("_latest"))
         if plain:
             rows = self._load(plain).unionByName(rows, allowMissingColumns=True)
         return (
-            lookup(rows, latest, self.keys, "left")
+            lookup(rows.select("*", key), latest, ["_key"], "left")
             .where(F.col("_version").eqNullSafe(F.col("_latest")) & F.col("_cleared").isNull())
             .select(rows.drop("_version", "_cleared").columns)
         )
@@ -121,8 +124,7 @@ class Table:
 
     def _versions(self) -> list[_Version]:
         """The finished writes from the last full one on, oldest first."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/*-*-*-*/_SUCCESS")
-        files = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        files, markers = hadoop_path(self.spark, f"{self.folder}/*-*-*-*/_SUCCESS")
         versions = []
         for path in sorted(m.getPath().getParent().toString() for m in files.globStatus(markers)):
             number, kind, label, _ = path.rsplit("/", 1)[1].split("-")

@@ -342,6 +342,50 @@ class BruteForce:
         playlists = at_least(self.delivered_playlists, 10)
         return listing(self.models, playlists, "content", ["content"], self.catalog)
 
+    def track_exposure(self):
+        held = Counter(uri for uris in self.served.values() for uri in set(uris))
+        lists = [
+            Counter(row[2] for row in listing(self.models, self.served, model, [], self.catalog))
+            for model in ("content", "collaborative", "hybrid")
+        ]
+        return [(uri, held[uri], *[counts[uri] for counts in lists]) for uri in self.catalog]
+
+    def recommend_from_saved_model(self):
+        named = {request["playlist_id"] for request in self.table("recommend_requests")}
+        rows = [
+            (playlist, uri, "suggested", 0, rank, *rest)
+            for playlist, rank, uri, *rest in self.recommend_hybrid()
+            if playlist in named and rank <= 5
+        ]
+        return rows + [
+            (playlist, uri, "held", times, None, track["name"], track["artists"], None, None, None)
+            for playlist in named
+            for uri, times in Counter(self.served.get(playlist)).items()
+            if (track := self.catalog.get(uri))
+        ]
+
+    def refresh_after_delivery(self):
+        catalog, added = self.catalog | self.delivered_catalog, self.delivered_playlists
+        merged = {p: self.playlists.get(p, []) + added.get(p, []) for p in self.playlists | added}
+        models = Models(catalog, at_least(merged, 10), self.word_vectors)
+        lists = listing(models, models.playlists, "hybrid", ["hybrid"], catalog)
+        new = {(playlist, uri): (rank, score) for playlist, rank, uri, score in lists}
+        old = {(playlist, uri): rank for playlist, rank, uri, *_ in self.recommend_hybrid()}
+        changes = {(True, True): "stayed", (True, False): "left", (False, True): "entered"}
+        return [
+            (*pair, changes[pair in old, pair in new], old.get(pair), *new.get(pair, (None, None)))
+            for pair in old | new
+        ]
+
+    def recommend_with_attributes(self, word_vectors):
+        attributes, catalog = (*DEFAULT_ATTRIBUTES, "loudness", "valence"), {}
+        for track, action in self._merged_catalog():
+            known = sum(token in word_vectors for token in tokens(track, attributes))
+            catalog[track["track_uri"]] = track | {"action": action, "known": known}
+        columns = ["name", "artists", "action", "known", "content", "collaborative", "hybrid"]
+        models = Models(catalog, self.served, word_vectors, attributes)
+        return listing(models, self.served, "hybrid", columns, catalog)
+
     def model_overlap(self):
         rows = []
         for playlist, uris in self.served.items():

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from segue.models import scoring
+from segue.models.denominators import TOLERANCE, Shells
 from segue.models.recommender import Recommender
 from segue.models.svd import truncated_svd
 from segue.operators.scores import BLEND_COLUMNS
+from segue.plans.checkpoints import checkpoint
 from segue.queries import collaborative, content, hybrid, matrix
 from segue.sources.inputs import small_table
 from segue.sources.tables import Table
@@ -154,6 +156,38 @@ def test_approximate_lists_are_near_best(
     together(case)
 
 
+@pytest.mark.parametrize("scale", [0, 0.1, 1, 30, 10_000])
+@pytest.mark.parametrize("left_out_share", [0, 0.99])
+def test_denominators_keep_their_error_bound(scale, left_out_share):
+    dice = np.random.default_rng(0)
+    tracks = (dice.normal(size=(5000, 6)) + 1) * dice.pareto(2, (5000, 1)) / 20
+    asks = dice.normal(size=(50, 6)) * scale
+    true = np.logaddexp.reduce(asks @ tracks.T, axis=1)
+    share = np.where(true < 100, left_out_share, 0)
+    found = Shells(tracks).log_sums(asks, share * np.exp(true.clip(max=100)))
+    assert np.abs(np.expm1(found - true - np.log1p(-share))).max() <= TOLERANCE
+
+
+def test_approximate_blends_hold_when_many_tracks_carry_the_softmax(spark):
+    dice, tracks, held = np.random.default_rng(0), 20_000, {}
+    for playlist in range(1500):
+        favourites = playlist % 20 * 40 + dice.choice(40, 25, replace=False)
+        held |= {(playlist, f"t{track}"): 1 for track in dice.integers(tracks, size=10)}
+        held |= {(playlist, f"t{track}"): int(dice.integers(5, 15)) for track in favourites}
+    pairs = [(*pair, times) for pair, times in held.items()]
+    pairs = small_table(spark, pairs, "playlist_id bigint, track_uri string, strength bigint")
+    vectors = [(f"t{track}", dice.normal(size=8).tolist()) for track in range(tracks)]
+    vectors = small_table(spark, vectors, "track_uri string, embedding array<double>")
+    pairs, vectors = checkpoint(pairs), checkpoint(vectors)
+    model = Recommender.of(vectors, truncated_svd(pairs, vectors).factors)
+    near, exact = (
+        {(row.playlist_id, row.track_uri): row.ranked_by for row in lists.collect()}
+        for lists in (model.recommend(pairs, approximate=True), model.recommend(pairs))
+    )
+    errors = [abs(near[pair] / exact[pair] - 1) for pair in near.keys() & exact.keys()]
+    assert len(near) == len(exact) and len(errors) > 0.9 * len(exact) and max(errors) < 0.025
+
+
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_the_estimated_shape_is_close(spark, odd_dir, sample_dirs, data):
     data_dir = sample_dirs["0.01"] if data == "sample" else odd_dir

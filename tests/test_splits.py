@@ -52,7 +52,7 @@ def test_senseless_splits_are_refused(spark):
 def test_cross_validation_never_sees_the_holdout(spark):
     playlists = of_sizes(spark, 20, 35)
     held_out = Experiment.holdout(playlists, 0.2).test
-    folds = Experiment.cross_validation(playlists)
+    folds = Experiment.holdout(playlists, 0.2).in_folds()
     assert folds.train.union(folds.test).join(held_out, ["playlist_id", "track_uri"]).isEmpty()
     assert folds.test.count() == 16 + 28
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from segue.jobs import merge
 from segue.queries import evaluation, ingest, matrix, tuning
-from segue.sources.inputs import small_table
+from segue.sources.inputs import load, small_table
 from segue.sources.tables import Table
 from tests.helpers import assert_same_rows, rows, stopping_at
 
@@ -25,6 +25,11 @@ def test_an_upsert_replaces_or_clears_all_rows_of_a_key(spark, tmp_path):
     assert rows(table.read()) == [(1, "e"), (3, "d"), (4, "g"), (4, None)]
 
 
+def test_null_is_a_key_like_any_other(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["key"]).replace(pairs(spark, (None, "a"), (1, "b")))
+    assert set(rows(table.upsert(pairs(spark, (None, "c"))).read())) == {(None, "c"), (1, "b")}
+
+
 def test_a_repeated_label_writes_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for label in ["first", "second", "second"]:
@@ -79,6 +84,20 @@ def test_a_catalog_merge_can_be_stopped_and_repeated(spark, odd_dir, expected, t
     assert_same_rows(again.drop("merge_action"), [row[:-1] for row in wanted])
 
 
+def test_a_refresh_of_vectors_can_be_stopped_and_repeated(spark, odd_dir, expected, tmp_path):
+    with stopping_at("upsert"):
+        ingest.refresh_track_embeddings(spark, odd_dir, str(tmp_path))
+    found = ingest.refresh_track_embeddings(spark, odd_dir, str(tmp_path))
+    assert_same_rows(found, expected.refresh_track_embeddings(), absolute=1e-8)
+
+
+def test_optional_catalog_columns_may_be_absent(spark, odd_dir, tmp_path):
+    tracks = load(spark, odd_dir, "tracks")
+    tracks.drop("loudness", "valence").write.parquet(f"{tmp_path}/tracks.parquet")
+    found = load(spark, str(tmp_path), "tracks")
+    assert found.dtypes == tracks.dtypes and rows(found.select("valence").distinct()) == [(None,)]
+
+
 def test_offending_rows_add_up_to_their_counts(spark, odd_dir, tmp_path):
     summary = ingest.validate_inputs(spark, odd_dir, str(tmp_path))
     for name in ("memberships", "tracks"):
@@ -108,5 +127,6 @@ def test_every_fold_has_a_folder_per_role(spark, odd_dir, tmp_path):
 def test_exporting_results_again_replaces_them(spark, odd_dir, tmp_path):
     first = rows(tuning.write_tuning_results(spark, odd_dir, str(tmp_path)))
     assert_same_rows(tuning.write_tuning_results(spark, odd_dir, str(tmp_path)), first)
-    file = next(Path(tmp_path).glob("tuning_results/*/run_id=1/model_type=hybrid/*.csv"))
+    assert spark.read.csv(f"{tmp_path}/tuning_results", header=True).count() == len(first)
+    file = next(Path(tmp_path).glob("tuning_results/run_id=1/model_type=hybrid/*.csv"))
     assert file.read_text().startswith("config_id,hyperparams,average_accuracy\n")

@@ -54,8 +54,8 @@ def test_every_frequent_word_gets_a_vector(spark, odd_dir, expected, tmp_path, q
     assert rows(Table(spark, f"{tmp_path}/word_vector_settings").read()) == [(7, 2, 3, sg, 5, 42)]
 
 
-def test_neither_partitioning_nor_company_changes_the_vectors(spark, odd_dir):
-    corpus = sentences(catalog(spark, odd_dir))
+def test_neither_partitioning_nor_company_changes_the_vectors(spark, sample_dirs):
+    corpus = sentences(catalog(spark, sample_dirs["0.01"]))
     short = Word2VecSettings(vector_size=8, epochs=5)
     others = {2: replace(short, epochs=12), 3: replace(short, epochs=7), 4: replace(short, sg=0)}
     together = train(corpus, {1: short, **others})
@@ -64,12 +64,14 @@ def test_neither_partitioning_nor_company_changes_the_vectors(spark, odd_dir):
     assert rows(together.losses.groupBy("config_id").count()) == [(1, 5), (2, 12), (3, 7), (4, 5)]
 
 
-def test_merging_many_shards_does_not_overshoot(spark, sample_dirs, monkeypatch):
+def test_a_hundred_shards_still_learn_and_do_not_overshoot(spark, sample_dirs, monkeypatch):
     monkeypatch.setattr("segue.models.word2vec._MAX_SHARD_WORDS", 200)
     corpus = sentences(catalog(spark, sample_dirs["0.01"]))
-    epochs = sorted(train(corpus, Word2VecSettings(epochs=15)).losses.collect())
-    first, *later = [row.loss / row.examples for row in epochs]
+    training = train(corpus, Word2VecSettings(epochs=15))
+    first, *later = [row.loss / row.examples for row in sorted(training.losses.collect())]
     assert max(later) < first
+    vectors = {row.token: row.embedding for row in training.vectors.collect()}
+    assert separation(vectors, corpus_of(BruteForce(sample_dirs["0.01"]))) > 0.2
 
 
 def test_windows_stay_within_their_sentence():
