@@ -1,7 +1,6 @@
 """SentencePiece ids for every document, and texts back from ids, without any shuffle."""
 
 import os
-from array import array
 from functools import partial
 
 import numpy as np
@@ -15,11 +14,12 @@ from pyspark.sql.types import StructType
 from segue.llm import arrays
 from segue.llm.arrays import Batches
 from segue.llm.documents import ids_and_texts
-from segue.llm.piece_model import NORMAL, SPACE_MARK, PieceModel
-from segue.llm.viterbi import Memo, StreamingViterbi
+from segue.llm.piece_model import SPACE_MARK, PieceModel
+from segue.llm.viterbi import StreamingViterbi
+from segue.llm.viterbi_lanes import ViterbiLanes
 
-# Stretches up to this length recur often enough for their ids to be remembered.
-_MAX_REMEMBERED_CHARS = 40
+# The more text is encoded at once, the more often its words recur and are searched only once.
+_TEXT_BYTES_AT_ONCE = 1 << 21
 _IDS_AT_ONCE = 1 << 19
 _ENCODED = "doc_id bigint, text string, ids array<int>"
 
@@ -76,41 +76,16 @@ def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFra
 def _encode(batches: Batches, model: PieceModel) -> Batches:
     normalise = sentencepiece.SentencePieceProcessor(model_proto=model.content).normalize
     viterbi = StreamingViterbi(model)
-    can_cut = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in model.ids(NORMAL))
-
-    def packed_ids(stretch: str) -> bytes:
-        return array("i", viterbi.encode(stretch)).tobytes()
-
-    remembered = Memo(packed_ids)
-    for batch in arrays.small_batches(batches):
+    lanes = ViterbiLanes(viterbi)
+    for batch in arrays.small_batches(batches, limit=_TEXT_BYTES_AT_ONCE):
         texts = pa.array(map(normalise, batch["text"].fill_null("").to_pylist()), pa.string())
-        stretches, per_text = _stretches(texts, can_cut)
-        distinct = stretches.dictionary_encode()
-        packed = [
-            remembered[stretch] if len(stretch) <= _MAX_REMEMBERED_CHARS else packed_ids(stretch)
-            for stretch in distinct.dictionary.to_pylist()
-        ]
-        content, bounds = arrays.to_bytes(pa.array(packed, pa.binary()).take(distinct.indices))
-        ids, bounds = content.view(np.int32), bounds[per_text] // 4
+        ids, bounds = lanes.encode(texts)
         if not viterbi.byte_ids:
             ids, bounds = _merge_runs(ids, bounds, viterbi.unknown)
         lists = pa.ListArray.from_arrays(bounds, ids, mask=pc.is_null(batch["text"]))
         yield batch.append_column("ids", lists)
 
 
-def _stretches(texts: pa.Array, can_cut: bool) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each run of spaces. No piece reaches across, so all paths converge there."""
-    content, text_bounds = arrays.to_bytes(texts)
-    cuts = np.zeros(len(content) + 1, bool)
-    if can_cut:
-        first, second, third = SPACE_MARK.encode()
-        marks = (content[:-2] == first) & (content[1:-1] == second) & (content[2:] == third)
-        cuts[: len(marks)] = marks & ~np.pad(marks, (3, 0))[: len(marks)]
-    cuts[text_bounds] = True
-    bounds = np.flatnonzero(cuts)
-    return arrays.to_strings(content, bounds), np.searchsorted(bounds, text_bounds)
-
-
 def _merge_runs(ids: np.ndarray, bounds: np.ndarray, unknown: int) -> tuple[np.ndarray, np.ndarray]:
     """Let one id stand for a whole run of unknown characters."""
     kept = np.append((ids != unknown) | arrays.run_starts(ids), True)

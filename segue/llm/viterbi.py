@@ -43,7 +43,7 @@ class StreamingViterbi:
         self.unknown_score = min(self.scores.values()) - 10
         self.longest = max(map(len, self.ids))
         self.prefixes = {piece[:end] for piece in self.ids for end in range(len(piece) + 1)}
-        self._steps, self._neighbours = Memo(self._step), Memo(self._may_follow)
+        self._steps, self._neighbours = Memo(self._step), Memo(lambda pair: self.may_follow(*pair))
 
     def encode(self, characters: Iterable[str]) -> Iterator[int]:
         """The ids of a stream of characters. One outside the vocabulary falls back to its bytes."""
@@ -76,27 +76,33 @@ class StreamingViterbi:
                 check_at = len(back) + self.longest
         yield from _path(back, len(back) - 1)
 
-    def _step(self, recent: str) -> tuple[str, list[tuple[str, int]]]:
-        """The longest tail that may grow into a piece, and the pieces that end here."""
-        tails = [recent[start:] for start in range(len(recent) + 1)]
-        endings = [(tail, -len(tail)) for tail in tails if tail in self.ids or len(tail) == 1]
-        return next(tail for tail in tails if tail in self.prefixes), endings
-
-    def _best_ending(self, endings: list[tuple[str, int]], totals: list[float]) -> tuple:
-        scores, unknown = self.scores, self.unknown_score
-        options = [(totals[start] + scores.get(piece, unknown), piece) for piece, start in endings]
-        return max(options, key=lambda option: option[0])
+    def unfinished(self, recent: str) -> str:
+        """The longest tail of the `recent` characters that may grow into a piece."""
+        while recent not in self.prefixes:
+            recent = recent[1:]
+        return recent
 
-    def _may_follow(self, pair: tuple[str, str]) -> bool:
+    def may_follow(self, one: str, other: str) -> bool:
         """Whether merging the characters of two pieces, best rank first, gives these two."""
-        symbols = list("".join(pair))
+        symbols = list(one + other)
         while len(symbols) > 1:
             merges = [self.scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
             if (best := max(merges)) == -math.inf:
                 break
             at = merges.index(best)
             symbols[at] += symbols.pop(at + 1)
-        return symbols == [piece for piece in pair if piece]
+        return symbols == [piece for piece in (one, other) if piece]
+
+    def _step(self, recent: str) -> tuple[str, list[tuple[str, int]]]:
+        """The unfinished tail, and the pieces that end here with their relative starts."""
+        tails = [recent[start:] for start in range(len(recent))]
+        endings = [(tail, -len(tail)) for tail in tails if tail in self.ids or len(tail) == 1]
+        return self.unfinished(recent), endings
+
+    def _best_ending(self, endings: list[tuple[str, int]], totals: list[float]) -> tuple:
+        scores, unknown = self.scores, self.unknown_score
+        options = [(totals[start] + scores.get(piece, unknown), piece) for piece, start in endings]
+        return max(options, key=lambda option: option[0])
 
 
 def _convergence(back: list[str], unfinished: int) -> int:

@@ -2,8 +2,9 @@
 
 import math
 import struct
-from itertools import cycle, islice
+from itertools import cycle, islice, pairwise
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -13,11 +14,13 @@ from segue.llm import queries
 from segue.llm.piece_model import BYTE, PieceModel
 from segue.llm.pieces import decode_pieces, default_model_path, encode_and_verify, encode_pieces
 from segue.llm.viterbi import StreamingViterbi
+from segue.llm.viterbi_lanes import ViterbiLanes
 from segue.sources.inputs import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 TEXTS = [*ODD_TEXTS, "  two  spaces ", "<s> <0x41>"]
 TEXTS += ["日本語のテキスト" * 500, "a" * 20_001, " " * 999]
+ANY_TEXT = st.text("theranio .=-\n\té日\U0001f9ff", max_size=120) | st.text(max_size=40)
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +33,11 @@ def viterbi():
     return StreamingViterbi(PieceModel.load(default_model_path()))
 
 
+@pytest.fixture(scope="module")
+def lanes(viterbi):
+    return ViterbiLanes(viterbi)
+
+
 def test_odd_rows_get_the_library_ids_and_come_back(spark, library):
     rows = [*enumerate([*TEXTS, prose(0, 50_000)]), (1, ""), (None, "no id")]
     found = encode_and_verify(documents(spark, rows)).collect()
@@ -41,11 +49,18 @@ def test_odd_rows_get_the_library_ids_and_come_back(spark, library):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.text("theranio .=-\n\té日\U0001f9ff", max_size=120) | st.text(max_size=40))
+@given(ANY_TEXT)
 def test_any_text_gets_the_library_ids(library, viterbi, text):
     assert list(viterbi.encode(library.normalize(text))) == library.encode(text)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(ANY_TEXT, min_size=1, max_size=6))
+def test_texts_searched_side_by_side_get_the_library_ids(library, lanes, texts):
+    ids, bounds = lanes.encode(pa.array(map(library.normalize, texts), pa.string()))
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == library.encode(texts)
+
+
 def test_ids_are_committed_while_the_stream_runs(viterbi):
     read = []
     endless = (read.append(character) or character for character in cycle("unbrokenstream"))
