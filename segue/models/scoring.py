@@ -3,7 +3,8 @@
 An *ask* is one list that is wanted: a row with a playlist's `embedding` or `factors` or both, and
 with `model_type`, `top_k` (negative for all) and `content_weight`. Asks and tracks are both cut
 into hash blocks. A *tile* is a block of asks against a block of tracks; a task multiplies the two
-and emits only each ask's best tracks. The catalog is never collected.
+and emits only each ask's best tracks. Only the asks are shuffled: each block of tracks is stored
+once, however many tiles, passes and later calls read it. The catalog is never collected.
 
 A catalog of one block takes one pass. A larger one takes a first pass for the softmax
 denominators, without which a blend cannot be ranked, and its blocks' lists are merged afterwards.
@@ -12,6 +13,7 @@ denominators, without which a blend cannot be ranked, and its blocks' lists are
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,11 @@ from segue.functions.numbers import log_sum_exp
 from segue.models.catalog_block import SIGNALS, CatalogBlock
 from segue.operators.scores import check_model_types, check_weight
 from segue.plans import limits
+from segue.plans.blocks import BLOCK, StoredBlocks
 from segue.plans.checkpoints import Measured, checkpoint, measure
 from segue.plans.joins import lookup, salted_join
 from segue.plans.numbering import number_rows, top_rows
-from segue.plans.tiles import TILE, TileWork, map_tiles
+from segue.plans.tiles import TileWork
 
 _ASK = "_ask"
 _LOG_TOTALS = [signal.log_total for signal in SIGNALS[HYBRID]]
@@ -35,16 +38,18 @@ _FOUND = (
     "cosine double, content_score double, raw_rating double, collab_score double"
 )
 
-# A tile is worth the copy of its tracks from this many asks, unless that leaves very few tiles.
+# A tile is worth reading its tracks from this many asks, unless that leaves very few tiles.
 _MIN_TILE_ASKS = 256
 _MIN_TILES = 8
 # A task lasts about a minute, and its score buffers stay within a few hundred megabytes.
 _MAX_TASK_PAIRS = 2_000_000_000
 _MAX_BLOCK_TRACKS = 500_000
-_FAN_OUT = 32
 # Lists up to this length are cut in every task before the blocks' winners are shuffled.
 _MAX_SHORT_LIST = 999
 
+# Where each checkpointed catalog that is still in use has been stored, by its number of blocks.
+_stored_catalogs: WeakKeyDictionary[DataFrame, dict[int, StoredBlocks]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Ask:
@@ -141,7 +146,7 @@ def _join_log_totals(
 class _Tiling:
     """How tracks and asks are cut. `shares` gives each variant its number of ask blocks."""
 
-    tracks: DataFrame
+    catalog: StoredBlocks
     uris: Measured
     variant: list[str]
     shares: pa.Table
@@ -172,55 +177,28 @@ class _Tiling:
         )
         tasks = max(min(tasks, int(ask_blocks.sum()) * track_blocks), 1)
         uris = measure(tracks.frame.select("track_uri").distinct() if variant else tracks)
-        return cls(tracks.frame, uris, variant, shares, track_blocks, tasks, asks.rows)
+        stored = _stored_catalogs.setdefault(tracks.frame, {})
+        if track_blocks not in stored:
+            blocked = _in_track_blocks(tracks.frame, track_blocks)
+            rows = blocked.select(*tracks.frame.drop(*variant).columns, _block(variant))
+            writers = min(variants * track_blocks, limits.busy_partitions(spark))
+            stored[track_blocks] = StoredBlocks.write(rows.repartition(writers, BLOCK))
+        return cls(stored[track_blocks], uris, variant, shares, track_blocks, tasks, asks.rows)
 
     def run(
         self, asks: DataFrame, held: DataFrame | None, work: TileWork, schema: str
     ) -> DataFrame:
-        """Send every track to each block of asks and every ask to each block of tracks."""
+        """Send every ask to one tile for each block of tracks, and deal the tiles out."""
         every_track_block = F.explode(F.sequence(F.lit(0), F.lit(self.track_blocks - 1)))
-        sent = (
-            self._with_share(asks)
-            .withColumn("_ask_block", F.pmod(F.xxhash64(_ASK), "_ask_blocks"))
-            .withColumn("_track_block", every_track_block)
-        )
-        return map_tiles(
-            self._track_copies().select(*self.tracks.columns, self._tile),
-            self._with_held(sent, held).select(*asks.columns, "held", self._tile),
-            self.tasks,
-            work,
-            schema,
+        sent = self._with_share(asks).withColumn("_track_block", every_track_block)
+        ask_block = F.col("_blocks_before") + F.pmod(F.xxhash64(_ASK), "_ask_blocks")
+        tile = ask_block * self.track_blocks + F.col("_track_block")
+        dealt = (
+            self._with_held(sent, held)
+            .repartitionById(self.tasks, F.pmod(tile, self.tasks).cast("int"))
+            .select(*asks.columns, "held", _block(self.variant))
         )
-
-    @property
-    def _tile(self) -> Column:
-        row = F.col("_blocks_before") + F.col("_ask_block")
-        return (row * self.track_blocks + F.col("_track_block")).alias(TILE)
-
-    def _track_copies(self) -> DataFrame:
-        """Each track once per block of asks.
-
-        Many copies are made in stages, like a tree, so that the few tasks that read a small catalog
-        do not have to write it out for the whole cluster.
-        """
-        ask_blocks, step = self.shares["_ask_blocks"].to_numpy(), 1
-        while step * _FAN_OUT < ask_blocks.max(initial=0):
-            step *= _FAN_OUT
-        copies = self._in_track_blocks(self._with_share(self.tracks))
-        copies = copies.withColumn("_ask_block", F.lit(0))
-        while step:
-            last = f"least(_ask_block + {step * _FAN_OUT}, _ask_blocks) - 1"
-            branches = F.expr(f"explode(sequence(_ask_block, {last}, {step}))")
-            copies = copies.withColumn("_ask_block", branches)
-            if step > 1:
-                made = int(np.ceil(ask_blocks / step).sum()) * self.track_blocks
-                copies = copies.repartition(min(made, self.tasks), self._tile)
-            step //= _FAN_OUT
-        return copies
-
-    def _in_track_blocks(self, rows: DataFrame) -> DataFrame:
-        block = F.pmod(F.xxhash64("track_uri"), self.track_blocks).cast("int")
-        return rows.withColumn("_track_block", block)
+        return self.catalog.map(dealt, work, schema)
 
     def _with_held(self, sent: DataFrame, held: DataFrame | None) -> DataFrame:
         """List what each ask holds of its block, so no list is longer than a block."""
@@ -228,7 +206,8 @@ class _Tiling:
         if held is None:
             return sent.withColumn("held", nothing)
         on = [*held.drop("track_uri").columns, "_track_block"]
-        known = self._in_track_blocks(lookup(held, self.uris, ["track_uri"], "left_semi"))
+        catalogued = lookup(held, self.uris, ["track_uri"], "left_semi")
+        known = _in_track_blocks(catalogued, self.track_blocks)
         lists = known.groupBy(on).agg(F.collect_list("track_uri").alias("held"))
         sent = salted_join(sent, lists.hint("merge"), on, "left", max_key_rows=self.ask_count)
         return sent.withColumn("held", F.coalesce("held", nothing))
@@ -237,3 +216,13 @@ class _Tiling:
         if not self.variant:
             return rows.withColumns({k: F.lit(v) for k, v in self.shares.to_pylist()[0].items()})
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(self.shares)), self.variant)
+
+
+def _in_track_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+    return rows.withColumn("_track_block", F.pmod(F.xxhash64("track_uri"), blocks).cast("int"))
+
+
+def _block(variant: list[str]) -> Column:
+    """The name under which one variant's block of tracks is stored."""
+    parts = [F.col(name).cast("string") for name in (*variant, "_track_block")]
+    return F.xxhash64(*parts).alias(BLOCK)

@@ -1,6 +1,7 @@
 """Paths as Spark's own readers and writers see them, on any Hadoop file system."""
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -14,3 +15,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute address with its scheme, which means the same on every machine."""
     files, parsed = hadoop_path(spark, path)
     return files.makeQualified(parsed).toString()
+
+
+def arrow_path(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path by which a task reaches a `qualified` address."""
+    if address.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))

@@ -75,12 +75,17 @@ def test_senseless_calls_are_refused(recommender, interactions, embeddings):
         Recommender.of(embeddings).recommend(interactions)
 
 
-def test_a_catalog_copied_in_stages_reaches_every_tile(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(scoring, "_FAN_OUT", 2)
+def test_a_stored_catalog_reaches_every_tile(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(scoring, "_MAX_TASK_PAIRS", 100)
     check(spark, "similar_tracks", odd_dir)
 
 
+def test_a_catalog_is_stored_once_for_all_rankings(recommender, interactions, monkeypatch):
+    first = recommender.recommend(interactions).collect()
+    monkeypatch.delattr(scoring.StoredBlocks, "write")
+    assert_same_rows(recommender.recommend(interactions), first)
+
+
 def test_ranking_builds_no_product_of_playlists_and_tracks(recommender, interactions, capsys):
     plan = physical_plan(recommender.recommend(interactions), capsys)
     assert not any(step in plan for step in ["Cartesian", "NestedLoop", "Window"])
