@@ -1,5 +1,7 @@
 """Moves between Arrow columns and NumPy matrices, for use inside tasks."""
 
+import io
+
 import numpy as np
 import pyarrow as pa
 
@@ -33,6 +35,18 @@ def unpack_rows(rows: ArrowColumn, dtype: type) -> np.ndarray:
     return np.frombuffer(content[start:end], dtype).reshape(len(rows), -1)
 
 
+def to_npy(array: np.ndarray) -> bytes:
+    """A whole array, with its shape and type, as one binary value."""
+    buffer = io.BytesIO()
+    np.save(buffer, np.ascontiguousarray(array))
+    return buffer.getvalue()
+
+
+def from_npy(value: pa.BinaryScalar) -> np.ndarray:
+    """The array that `to_npy` made into a binary value."""
+    return np.load(io.BytesIO(value.as_py()))
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Every row at length 1; zero rows stay as they are."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

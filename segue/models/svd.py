@@ -6,7 +6,7 @@ whether or not it took part in the fit.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from segue.defaults import RANK, SEED, TIE_DECIMALS
 from segue.functions.vectors import zeros
-from segue.models.bases import BroadcastBasis, JoinedBasis
+from segue.models.basis import StoredBasis
 from segue.models.lanczos import top_eigenvalues
 from segue.operators.catalog import track_uris
 from segue.operators.playlists import playlist_ids
 from segue.plans.checkpoints import Measured, checkpoint, measure
 from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
-from segue.plans.sums import sum_vectors
 from segue.sources.inputs import small_table
 from segue.sources.tables import Table, replace_tables
 
@@ -97,9 +96,7 @@ class CountMatrix:
                 f"The rank must be positive and below both dimensions of the "
                 f"{self.playlists} x {self.tracks.rows} matrix, not {rank}"
             )
-        few_playlists = 2 * self.playlists < self.tracks.rows
-        found = self._through_playlists(rank, tolerance) if few_playlists else None
-        sigma, held = found or self._singular_vectors("track_uri", "playlist_id", rank, tolerance)
+        sigma, held = self._singular_vectors(rank, tolerance)
         padded = F.coalesce(F.concat("vector", zeros(rank - len(sigma))), zeros(rank))
         factors = self.tracks.frame.join(held, "track_uri", "left")
         return Decomposition(
@@ -127,31 +124,14 @@ class CountMatrix:
             )
         )
 
-    def _through_playlists(
-        self, rank: int, tolerance: float
-    ) -> tuple[np.ndarray, DataFrame] | None:
-        """Solve for the shorter left vectors U and derive V = AᵀU / σ, unless a σ is zero."""
-        sigma, left = self._singular_vectors("playlist_id", "track_uri", rank, tolerance)
-        if np.count_nonzero(sigma) < rank:
-            return None
-        terms = lookup(self.entries.frame, left, ["playlist_id"])
-        right = sum_vectors(terms, ["track_uri"], {"vector": rank}, "strength")
-        divided = F.zip_with("vector", F.lit(sigma), lambda value, s: value / s)
-        return sigma, right.select("track_uri", divided.alias("vector"))
-
-    def _singular_vectors(
-        self, side: str, other_side: str, rank: int, tolerance: float
-    ) -> tuple[np.ndarray, DataFrame]:
-        """Up to `rank` singular values, and a `vector` for each key of `side` with an entry."""
-        renamed = self.entries.frame.withColumnsRenamed({side: "column", other_side: "row"})
-        columns = measure(renamed.select("column").distinct())
-        if not columns.rows:
-            return np.empty(0), self.entries.frame.select(side, zeros(0).alias("vector"))
-        width = min(rank + _SPARE_VECTORS, columns.rows)
-        kind = BroadcastBasis if BroadcastBasis.fits(columns, width) else JoinedBasis
-        basis = kind(replace(self.entries, frame=renamed), columns, width, SEED)
-        squares = top_eigenvalues(basis, width, min(rank, width), tolerance)
-        return np.sqrt(squares), basis.finish().withColumnRenamed("column", side)
+    def _singular_vectors(self, rank: int, tolerance: float) -> tuple[np.ndarray, DataFrame]:
+        """Up to `rank` singular values, and a `vector` for each track with an entry."""
+        entries = self.entries.frame
+        if not self.entries.rows:
+            return np.empty(0), entries.select("track_uri", zeros(0).alias("vector"))
+        basis = StoredBasis(entries, rank + _SPARE_VECTORS, SEED)
+        squares = top_eigenvalues(basis, basis.width, min(rank, basis.width), tolerance)
+        return np.sqrt(squares), basis.finish()
 
 
 def truncated_svd(

@@ -27,9 +27,6 @@ BROADCAST_BYTES = Limit("spark.segue.maxBroadcastBytes", 128 * MIB)
 # Vectors that one task keeps in memory; larger sets are cut into blocks.
 BLOCK_BYTES = Limit("spark.segue.maxBlockBytes", 256 * MIB)
 
-# The eigensolver's search basis stays in memory up to this size and is a DataFrame beyond it.
-BASIS_BYTES = Limit("spark.segue.maxBasisBytes", 1024 * MIB)
-
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""

@@ -5,8 +5,9 @@ import pytest
 
 from segue.models.lanczos import MAX_BLOCKS, top_eigenvalues
 from segue.models.svd import QUICK_TOLERANCE, Decomposition, truncated_svd
+from segue.operators.interactions import build_interactions
 from segue.queries.collaborative import approx_svd
-from segue.sources.inputs import small_table
+from segue.sources.inputs import load, small_table
 from tests.brute_force import BruteForce
 
 
@@ -81,17 +82,34 @@ def assert_matches_numpy(model, matrix):
 
 
 @pytest.mark.parametrize("shape", [(30, 20), (12, 60)], ids=["tall", "wide"])
-def test_both_orientations(spark, shape):
+def test_tall_and_wide_matrices(spark, shape):
     matrix = np.random.default_rng(2).poisson(0.3, shape)
     assert_matches_numpy(decompose(spark, matrix, 4), matrix)
 
 
-def test_a_basis_too_large_for_memory_gives_the_same_model(spark, set_limits):
-    set_limits(basis_bytes=0, broadcast_bytes=0, block_bytes=600)
+def test_many_tiles_give_the_same_model_with_a_giant_playlist_and_track(
+    spark, set_limits, monkeypatch
+):
+    set_limits(block_bytes=640)
+    monkeypatch.setattr("segue.models.basis._FAN_IN", 3)
     matrix = np.random.default_rng(3).poisson(0.8, (14, 11))
+    matrix[0], matrix[:, 0] = 5, 2
     assert_matches_numpy(decompose(spark, matrix, 2), matrix)
 
 
+@pytest.mark.parametrize("rank", [20, 100])
+def test_sample_data_matches_a_dense_solver(spark, sample_dirs, together, rank):
+    def check(rank):
+        models = BruteForce(sample_dirs["0.01"]).models
+        rows, tracks = (load(spark, sample_dirs["0.01"], name) for name in ("memberships", "tracks"))
+        model = truncated_svd(build_interactions(rows, 10), tracks, rank)
+        _, sigma, right = np.linalg.svd(models.matrix, full_matrices=False)
+        np.testing.assert_allclose(model.sigma, sigma[:rank])
+        np.testing.assert_allclose(abs(loadings(model)), abs(right[:rank].T), atol=1e-6)
+
+    together(check)
+
+
 def test_surplus_components_are_orthonormal_and_skip_unheld_tracks(spark):
     model = decompose(spark, np.tile([1, 2, 1, 1, 3] + [0] * 9, (6, 1)), 3)
     assert model.sigma == pytest.approx([96**0.5, 0, 0])
