@@ -5,14 +5,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
-from pyarrow import fs
-
-
-def _open(address: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's view of a qualified Hadoop path."""
-    if address.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+from segue.plans.storage import arrow_path
 
 
 class NewFile:
@@ -22,7 +15,7 @@ class NewFile:
     """
 
     def __init__(self, folder: str):
-        self._files, self._folder = _open(folder)
+        self._files, self._folder = arrow_path(folder)
         self._files.create_dir(self._folder)
         self._draft = f"{self._folder}/.{uuid.uuid4().hex}"
         self._stream = self._files.open_output_stream(self._draft, buffer_size=1 << 20)
@@ -46,14 +39,14 @@ class NewFile:
 
 def read_file(address: str) -> bytes:
     """The whole of a small file."""
-    files, path = _open(address)
+    files, path = arrow_path(address)
     with files.open_input_file(path) as stream:
         return stream.read()
 
 
 def read_ranges(folder: str, ranges: Iterable[tuple[str, int, int]]) -> Iterator[bytes]:
     """The bytes of each `name, offset, length`. A file is opened once per run of its ranges."""
-    files, path = _open(folder)
+    files, path = arrow_path(folder)
     for name, group in groupby(ranges, lambda wanted: wanted[0]):
         with files.open_input_file(f"{path}/{name}") as stream:
             for _, offset, length in group:
