@@ -31,7 +31,7 @@ class PieceModel:
         trainer, normaliser = (dict(_fields(dict(_fields(content)).get(n, b""))) for n in (2, 3))
         types, kind = [entry.get(3, NORMAL) for entry in entries], trainer.get(3, UNIGRAM)
         if kind not in (UNIGRAM, BPE) or {USER_DEFINED, UNUSED} & set(types):
-            raise ValueError("Expected a unigram or BPE model with no user-defined or unused pieces")
+            raise ValueError("Expected a unigram or BPE model without user-defined or unused ids")
         pieces = [entry[1].decode() for entry in entries]
         scores = [struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries]
         return cls(content, pieces, scores, types, kind == BPE, bool(normaliser.get(3, True)))
