@@ -100,8 +100,9 @@ def test_many_tiles_give_the_same_model_with_a_giant_playlist_and_track(
 @pytest.mark.parametrize("rank", [20, 100])
 def test_sample_data_matches_a_dense_solver(spark, sample_dirs, together, rank):
     def check(rank):
-        models = BruteForce(sample_dirs["0.01"]).models
-        rows, tracks = (load(spark, sample_dirs["0.01"], name) for name in ("memberships", "tracks"))
+        folder = sample_dirs["0.01"]
+        models = BruteForce(folder).models
+        rows, tracks = (load(spark, folder, name) for name in ("memberships", "tracks"))
         model = truncated_svd(build_interactions(rows, 10), tracks, rank)
         _, sigma, right = np.linalg.svd(models.matrix, full_matrices=False)
         np.testing.assert_allclose(model.sigma, sigma[:rank])
