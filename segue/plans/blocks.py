@@ -12,7 +12,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from segue.plans.checkpoints import scratch_folder
+from segue.plans.checkpoints import release, scratch_folder
 from segue.plans.storage import arrow_path, hadoop_path, qualified
 from segue.plans.tiles import TileWork
 
@@ -63,10 +63,7 @@ class StoredBlocks:
 
     def drop(self, spark: SparkSession) -> None:
         """Free the table's space before the session ends."""
-        files, path = hadoop_path(spark, self._folder)
-        # Only a folder that `write` has made is on the list of those to delete.
-        if files.cancelDeleteOnExit(path):
-            files.delete(path, True)
+        release(spark, self._folder)
 
 
 def each_number(

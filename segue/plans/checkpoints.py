@@ -1,6 +1,9 @@
 """Checkpoints and scratch folders on shared storage, which outlive any executor."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +16,8 @@ from segue.plans.storage import hadoop_path, qualified
 _FIELD_BYTES = 8
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -69,22 +74,36 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> Staged:
-    """Cut the lineage of a large `frame` with a Parquet table that lasts until the session ends.
+    """Cut the lineage of a large `frame` with a Parquet table.
 
     Unlike a checkpoint, the table is compressed and lets its readers skip columns and rows. The
-    shuffle files that led to it are released at once.
+    shuffle files that led to it are released at once. The table lasts until the innermost
+    `scratch_scope` ends, or else as long as the session.
     """
-    spark = frame.sparkSession
-    folder, observation = scratch_folder(spark), Observation()
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        frame.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return _stage_in(_open_scope.get(), frame)
+
+
+def stage_outcome(steps: Callable[[], DataFrame]) -> Staged:
+    """Stage the frame that `steps` return, and free the tables that they staged on the way."""
+    outer = _open_scope.get()
+    with scratch_scope():
+        return _stage_in(outer, steps())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables that this thread stages inside the block once the block ends or fails."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
+def release(spark: SparkSession, folder: str) -> None:
+    """Free a scratch table before the session ends. Any other folder is left alone."""
     files, path = hadoop_path(spark, folder)
-    files.deleteOnExit(path)
-    return Staged(spark.read.schema(frame.schema).parquet(folder), observation.get["rows"])
+    # Only a table that this run has written is on the list of those to delete.
+    if files.cancelDeleteOnExit(path):
+        files.delete(path, True)
 
 
 def measure(frame: DataFrame | Measured) -> Measured:
@@ -107,6 +126,22 @@ def measure(frame: DataFrame | Measured) -> Measured:
     )
 
 
+def _stage_in(scope: ExitStack | None, frame: DataFrame) -> Staged:
+    spark = frame.sparkSession
+    folder, observation = scratch_folder(spark), Observation()
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        frame.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    files, path = hadoop_path(spark, folder)
+    files.deleteOnExit(path)
+    if scope:
+        scope.callback(release, spark, folder)
+    return Staged(spark.read.schema(frame.schema).parquet(folder), observation.get["rows"])
+
+
 def _default_folder(spark: SparkSession) -> str:
     return qualified(spark, f"{spark._jsc.hadoopConfiguration().get('hadoop.tmp.dir')}/segue")
 
