@@ -13,7 +13,7 @@ from segue.llm.pieces import encode_and_verify
 from segue.llm.quality import drop_low_quality
 from segue.llm.queries import read_table
 from segue.llm.substring_dedup import cut_repeated_substrings
-from segue.plans.checkpoints import scratch_folder
+from segue.plans.checkpoints import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents, keeping each result in a new folder."""
+    """Apply all stages to the folder's documents, keeping each result in a new folder.
+
+    A stage's scratch tables are freed as soon as its result is written.
+    """
     docs, folder = read_table(spark, sf_dir), output_dir or scratch_folder(spark)
     for name, apply in STAGES:
-        result = apply(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
+        with scratch_scope():
+            result = apply(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs

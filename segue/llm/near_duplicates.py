@@ -23,7 +23,7 @@ from segue.llm.arrays import Batches
 from segue.llm.components import connected_components
 from segue.llm.documents import ids_and_texts, one_row_per_id
 from segue.llm.order_minhash import OrderMinHash
-from segue.plans.checkpoints import Staged, stage
+from segue.plans.checkpoints import Staged, stage, stage_outcome
 from segue.plans.joins import join_groups, salted_join
 
 _SKETCHED = "doc_id bigint, digest binary, buckets array<bigint>"
@@ -57,7 +57,10 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
 
 def _duplicates(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """`doc_id, class_id` of every document but the first of its class."""
-    texts = texts.where("doc_id IS NOT NULL")
+    return stage_outcome(lambda: _classes(texts.where("doc_id IS NOT NULL"), method)).frame
+
+
+def _classes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     sketched = stage(texts.mapInArrow(partial(_sketch, method=method), _SKETCHED))
     digests = sketched.frame.select("doc_id", "digest")
     equal = join_groups(digests, sketched.rows, ["digest"], _several(), original=F.min("doc_id"))

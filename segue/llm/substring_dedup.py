@@ -19,7 +19,7 @@ from segue.llm.documents import ids_and_texts, one_row_per_id
 from segue.llm.repeats import extend_hits, strip_repeats
 from segue.llm.words import Seeding, Words
 from segue.plans import limits
-from segue.plans.checkpoints import stage
+from segue.plans.checkpoints import stage, stage_outcome
 from segue.plans.joins import join_groups
 
 _ANCHOR = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("position", "<i4"), ("shared", "?")])
@@ -50,9 +50,10 @@ def cut_repeated_substrings(docs: DataFrame, min_words: int = 13, seed_words: in
     `n_chars`, if there is such a column, follows a shortened text. A document that loses all its
     words is dropped.
     """
-    rows = one_row_per_id(docs)
-    stripped = _stripped(ids_and_texts(rows), Seeding(min_words, seed_words))
-    cuts = stage(stripped.where("n_removed > 0").drop("repeats")).frame
+    rows, seeding = one_row_per_id(docs), Seeding(min_words, seed_words)
+    cuts = stage_outcome(
+        lambda: _stripped(ids_and_texts(rows), seeding).where("n_removed > 0").drop("repeats")
+    ).frame
     changes = {"text": cuts["text"], "n_chars": F.length(cuts["text"])}
     columns = [
         F.coalesce(changes[name], rows[at]).alias(name) if name in changes else rows[at]
