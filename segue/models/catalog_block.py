@@ -36,6 +36,8 @@ SIMILARITY = Signal("embedding", "cosine", "content_score", "content_log_total")
 RATING = Signal("factors", "raw_rating", "collab_score", "collab_log_total")
 SIGNALS = {CONTENT: [SIMILARITY], COLLABORATIVE: [RATING], HYBRID: [SIMILARITY, RATING]}
 
+LOG_PART = "_log_part"
+
 
 class Cells(NamedTuple):
     """Positions in a score matrix."""
@@ -87,11 +89,18 @@ class CatalogBlock:
             yield pa.record_batch({name: chunk.asks[name] for name in carried} | found)
 
     def best_tracks(
-        self, asks: pa.RecordBatch, carried: list[str], keep_held: bool, probabilities: bool
+        self,
+        asks: pa.RecordBatch,
+        carried: list[str],
+        keep_held: bool,
+        probabilities: bool,
+        with_parts: bool = False,
     ) -> Iterator[pa.RecordBatch]:
         """Each ask's `top_k` tracks of this block, in order, with their scores.
 
-        The softmax denominators are this block's unless the asks bring their own.
+        The softmax denominators are this block's unless the asks bring their own. `with_parts`
+        gives each ask of a single model one more row, which is no result: its `LOG_PART` is this
+        block's part of the denominator, and its `track_uri` tells the blocks apart.
         """
         for chunk in self._chunks(asks):
             blend = len(chunk.vectors) > 1
@@ -117,7 +126,15 @@ class CatalogBlock:
                 if signal in totals:
                     log_total = totals[signal][best.asks]
                     found[signal.probability] = np.exp(found[signal.raw] - log_total)
-            yield pa.record_batch(found)
+            listed = pa.record_batch(found | {LOG_PART: absent})
+            yield listed
+            if with_parts:
+                yield self._parts(chunk.asks.select(carried), *totals.values(), listed.schema)
+
+    def _parts(self, asks: pa.RecordBatch, totals: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
+        blank = {field.name: pa.nulls(len(asks), field.type) for field in schema}
+        part = {"track_uri": pa.repeat(self._uris[0], len(asks)), LOG_PART: totals}
+        return pa.record_batch(blank | dict(zip(asks.column_names, asks.columns)) | part)
 
     @cached_property
     def _shells(self) -> dict[Signal, Shells]:

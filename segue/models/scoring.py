@@ -6,8 +6,9 @@ into hash blocks. A *tile* is a block of asks against a block of tracks; a task
 and emits only each ask's best tracks. Only the asks are shuffled: each block of tracks is stored
 once, however many tiles, passes and later calls read it. The catalog is never collected.
 
-A catalog of one block takes one pass. A larger one takes a first pass for the softmax
-denominators, without which a blend cannot be ranked, and its blocks' lists are merged afterwards.
+The lists of several blocks are merged afterwards. A single model's order does not depend on its
+softmax denominator, so each block's part of that leaves in the same pass as its best tracks. Only a
+blend over several blocks takes a first pass for the denominators.
 """
 
 import math
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from segue.defaults import CONTENT_WEIGHT, HYBRID, TOP_K
 from segue.functions.numbers import log_sum_exp
-from segue.models.catalog_block import SIGNALS, CatalogBlock
+from segue.models.catalog_block import LOG_PART, SIGNALS, CatalogBlock
 from segue.operators.scores import check_model_types, check_weight
 from segue.plans import limits
 from segue.plans.blocks import BLOCK, StoredBlocks
@@ -89,29 +90,26 @@ def rank_tracks(
     """
     numbered = _numbered(asks.where(F.col("top_k") != 0))
     tiling = _Tiling.of(numbered, tracks)
-    asks = numbered.frame
-    blends = len(tracks.widths) > 1
-    if tiling.track_blocks > 1 and (probabilities or blends) and _LOG_TOTALS[0] not in asks.columns:
-        asks = checkpoint(_join_log_totals(asks, tiling, held))
+    asks, with_parts = numbered.frame, False
+    if tiling.track_blocks > 1 and _LOG_TOTALS[0] not in asks.columns:
+        if asks.where(F.col("model_type") == HYBRID).isEmpty():
+            with_parts = probabilities
+        else:
+            asks = checkpoint(_join_log_totals(asks, tiling, held))
     carried = asks.drop("embedding", "factors", *_LOG_TOTALS).schema
 
     def work(block: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        catalog = CatalogBlock(block)
+        catalog, names = CatalogBlock(block), carried.names
         for batch in batches:
-            yield from catalog.best_tracks(batch, carried.names, keep_held, probabilities)
+            yield from catalog.best_tracks(batch, names, keep_held, probabilities, with_parts)
 
-    found = tiling.run(asks, held, work, f"{carried.toNullable().toDDL()}, {_FOUND}")
+    schema = f"{carried.toNullable().toDDL()}, {_FOUND}, {LOG_PART} double"
+    found = tiling.run(asks, held, work, schema)
     if tiling.track_blocks > 1:
-        order = [F.desc("ranked_by"), "track_uri"]
-        shortest, longest = asks.agg(F.min("top_k"), F.max("top_k")).first()
-        if longest and 0 < shortest and longest <= _MAX_SHORT_LIST:
-            merged = top_rows(found.drop("rank"), [_ASK], order, longest)
-        else:
-            merged = number_rows(checkpoint(found.drop("rank")), [_ASK], order, "rank")
-        found = merged.where((F.col("top_k") < 0) | (F.col("rank") <= F.col("top_k")))
+        found = _merged(found.drop("rank"), asks, with_parts)
     cosine = F.col("cosine")
     bounded = F.when(F.abs(cosine) > 1, F.signum(cosine)).otherwise(cosine)
-    return found.drop(_ASK).withColumn("cosine", bounded)
+    return found.drop(_ASK, LOG_PART).withColumn("cosine", bounded)
 
 
 def with_estimated_totals(asks: DataFrame, tracks: Measured, held: DataFrame) -> DataFrame:
@@ -124,6 +122,29 @@ def _numbered(asks: DataFrame) -> Measured:
     return measure(asks.withColumn(_ASK, F.monotonically_increasing_id()))
 
 
+def _merged(found: DataFrame, asks: DataFrame, with_parts: bool) -> DataFrame:
+    """One list for each ask from those of the blocks."""
+    order, is_part = [F.desc("ranked_by"), "track_uri"], F.col(LOG_PART).isNotNull()
+    shortest, longest = asks.agg(F.min("top_k"), F.max("top_k")).first()
+    if longest and 0 < shortest and longest <= _MAX_SHORT_LIST:
+        # Every part of a denominator is a group of its own, so the cut spares it.
+        grouped = found.withColumn("_part", F.when(is_part, F.col("track_uri")))
+        cut = top_rows(grouped, [_ASK, "_part"], order, longest).drop("_part")
+        found = checkpoint(cut) if with_parts else cut
+        lists = found.where(~is_part)
+    else:
+        found, longest = checkpoint(found), math.inf
+        lists = number_rows(found.where(~is_part), [_ASK], order, "rank")
+    lists = lists.where((F.col("top_k") < 0) | (F.col("rank") <= F.col("top_k")))
+    if not with_parts:
+        return lists
+    total = log_sum_exp(F.collect_list(LOG_PART)).alias("_total")
+    totals = found.where(is_part).groupBy(_ASK).agg(total).hint("merge")
+    shares = {s.probability: F.exp(F.col(s.raw) - F.col("_total")) for s in SIGNALS[HYBRID]}
+    joined = salted_join(lists, totals, [_ASK], max_key_rows=longest)
+    return joined.withColumns(shares).drop("_total")
+
+
 def _join_log_totals(
     asks: DataFrame,
     tiling: "_Tiling",
