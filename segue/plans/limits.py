@@ -27,6 +27,9 @@ BROADCAST_BYTES = Limit("spark.segue.maxBroadcastBytes", 128 * MIB)
 # Vectors that one task keeps in memory; larger sets are cut into blocks.
 BLOCK_BYTES = Limit("spark.segue.maxBlockBytes", 256 * MIB)
 
+# A quote in a CSV file opens no cell if it stays open through whole blocks of more bytes than this.
+CELL_BYTES = Limit("spark.segue.maxCellBytes", 64 * MIB)
+
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
