@@ -20,7 +20,8 @@ from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
 from segue.plans.storage import hadoop_path
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
+_FULL, _APPEND, _MERGED, _UPSERT = "full", "append", "merged", "upsert"
+_APPENDS_PER_MERGE = 16
 _UPSERTS_BEFORE_COMPACTION = 16
 _WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -31,6 +32,13 @@ class _Version(NamedTuple):
     label: str
     path: str
 
+    def is_merged_at(self, number: int) -> bool:
+        """Whether the merge after write `number` takes this version in."""
+        span = 1
+        while number % (span * _APPENDS_PER_MERGE) == 0:
+            span *= _APPENDS_PER_MERGE
+        return self.kind != _FULL and self.number > number - span
+
 
 @dataclasses.dataclass(frozen=True)
 class Table:
@@ -87,10 +95,19 @@ class Table:
         return dataclasses.replace(self, schema=self.schema or rows.schema)
 
     def append(self, rows: DataFrame, label: str = "") -> "Table":
-        """Add `rows`."""
+        """Add `rows`.
+
+        Every few appends are merged into one folder, and every few such folders in turn. So both
+        the folders to read and the times a row is rewritten grow with the logarithm of the appends.
+        """
         if self.keys:
             raise ValueError("A table with keys takes upserts, not appends")
-        return self._commit(rows, _APPEND, label)
+        versions = self._commit(rows, _APPEND, label)._versions()
+        number = versions[-1].number
+        recent = [version.path for version in versions if version.is_merged_at(number)]
+        if len(recent) > 1:
+            self._save(self._load(recent), self._path(number, _MERGED, label))
+        return self
 
     def upsert(self, rows: DataFrame, label: str = "", clear: DataFrame | None = None) -> "Table":
         """Replace all stored rows of the keys in `rows`, and drop those of the keys in `clear`.
@@ -130,6 +147,8 @@ class Table:
             number, kind, label, _ = path.rsplit("/", 1)[1].split("-")
             if kind == _FULL:
                 versions.clear()
+            elif kind == _MERGED:
+                versions = [old for old in versions if not old.is_merged_at(int(number))]
             versions.append(_Version(int(number), kind, label, path))
         return versions
 

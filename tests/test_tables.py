@@ -53,6 +53,23 @@ def test_many_upserts_are_compacted(spark, tmp_path):
     assert rows(table.read()) == [(0, "15"), (1, "16"), (2, "17")]
 
 
+def test_appends_are_merged_in_tiers_despite_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("segue.sources.tables._APPENDS_PER_MERGE", 3)
+    table = Table(spark, str(tmp_path)).replace(spark.range(1, 2))
+
+    def append(*numbers):
+        for number in numbers:
+            table.append(spark.range(number, number + 1), f"batch_{number}")
+
+    append(2, 3, 4, 5)
+    with stopping_at("-merged-"):
+        append(6)
+    assert rows(table.read()) == [(number,) for number in range(1, 7)]
+    append(6, 6, *range(7, 14))
+    assert [int(Path(path).name.split("-")[0]) for path in table.paths()] == [1, 9, 12, 13]
+    assert rows(table.read()) == [(number,) for number in range(1, 14)]
+
+
 def test_a_table_that_was_never_written_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "absent")).read()
