@@ -21,6 +21,7 @@ def lookup(
     """Join `facts`, whose keys may be skewed, to a `table` with few rows per key.
 
     The table is measured first: it is broadcast if it is small and joined with salt otherwise.
+    The keys of a stream cannot be counted ahead and get no salt; the batch size bounds their rows.
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     table = measure(table)
@@ -28,6 +29,8 @@ def lookup(
     size = sum(table.column_bytes[name] for name in needed) + table.rows * _HASH_ENTRY_BYTES
     if size <= limits.BROADCAST_BYTES(facts.sparkSession):
         return facts.join(F.broadcast(table.frame), list(on), how)
+    if facts.isStreaming:
+        return facts.join(table.frame.hint("merge"), list(on), how)
     return salted_join(facts, table.frame.hint("merge"), on, how)
 
 
