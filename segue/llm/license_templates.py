@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 # After lower-casing, a word is a run of digits, small letters and characters beyond ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
+# One translation lower-cases a text and turns all its separators into spaces.
+FOLDING = (ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
 
 
 def license_words(text: str) -> list[str]:
     """The words of a template, split just as those of a document are."""
-    return re.findall(LICENSE_WORD, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+    return [word for word in text.translate(str.maketrans(*FOLDING)).split(" ") if word]
 
 
 @dataclass(frozen=True)

@@ -11,13 +11,12 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.llm.documents import text_or_empty
-from segue.llm.license_templates import LICENSE_WORD, TEMPLATES, Template
+from segue.llm.license_templates import FOLDING, TEMPLATES, Template
 
 _POSTINGS = "map<string, array<struct<template: int, offset: int>>>"
 _TEMPLATES = (
@@ -42,9 +41,8 @@ def scan_licenses(
     """
     if not templates or not 0 < min_score <= 1:
         raise ValueError("A scan needs templates and a min_score above 0 and up to 1")
-    lowered = F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase)
-    files = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(LICENSE_WORD), 0))
-    files = files.toDF("doc_id", "words")
+    words = F.array_remove(F.split(F.translate(text_or_empty(), *FOLDING), " "), "")
+    files = docs.select("doc_id", words.alias("words"))
     idf = inverse_frequencies(files, {word for template in templates for word in template.words})
     postings = rare_word_postings(templates, idf, min_score)
     described = _literal([_described(template, idf) for template in templates], _TEMPLATES)

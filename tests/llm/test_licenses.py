@@ -39,6 +39,13 @@ def test_notices_and_odd_rows(spark, capsys):
     assert not any(word in plan for word in ("Exchange", "Python", "Arrow"))
 
 
+def test_only_ascii_characters_separate_words(spark):
+    codes = [*range(256), 0x212A, 0x2028, 0x3000, 0x1F600]
+    docs = documents(spark, [(code, chr(code).join(["", "CC", "by", ""])) for code in codes])
+    base = by_sql(queries.BASE_LICENSE_PHRASES_SQL, documents=docs.select("doc_id", "text"))
+    assert_same_rows(scan_licenses(docs).drop("labels", "score"), base)
+
+
 def test_every_template_finds_its_own_notice(spark):
     rows = [(n, f"{prose(n, n)} {template.notice}") for n, template in enumerate(TEMPLATES)]
     for row in scan_licenses(documents(spark, rows)).collect():
