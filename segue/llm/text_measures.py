@@ -1,6 +1,8 @@
 """Counts that describe a text, as SQL expressions that work on one row at a time."""
 
+import re
 from collections.abc import Callable
+from string import digits, punctuation
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,9 @@ from segue.llm.documents import WORD
 
 REPEAT_WINDOW = 5
 
+# Java looks listed characters up in a table, whereas it tests ranges one after the other.
+_NON_LETTER = f"[{re.escape(digits + punctuation)}]"
+
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = """
     the of and to a in is that for it with as was on be by at this are from
@@ -26,7 +31,7 @@ def with_measures(rows: DataFrame) -> DataFrame:
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     split = rows.withColumns(
         {
-            "words": F.regexp_extract_all(text, F.lit(WORD), 0),
+            "words": F.array_remove(F.split(text, r"\s"), ""),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
         }
     )
@@ -41,7 +46,7 @@ def with_measures(rows: DataFrame) -> DataFrame:
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))),
         "n_abusive_words": F.size(F.filter(words, lambda word: word.isin(ABUSIVE_WORDS))),
         "n_capitals": _occurrences(r"\p{Lu}"),
-        "n_non_letters": _occurrences(r"[!-@\[-`{-~]"),
+        "n_non_letters": _occurrences(_NON_LETTER),
         "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
     }
     counts = [measure.cast("bigint").alias(name) for name, measure in measures.items()]

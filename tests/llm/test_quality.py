@@ -14,6 +14,7 @@ from segue.llm.quality import (
     assess_quality,
     drop_low_quality,
 )
+from segue.llm.text_measures import with_measures
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_sql, documents, prose
 
@@ -70,3 +71,14 @@ def test_the_query_agrees_with_its_sql_and_with_labels_that_it_never_saw(spark,
     judged = [row for row in found.where("NOT base_failed").collect() if row.doc_id in labels]
     outcomes = Counter((labels[row.doc_id], row.kept) for row in judged)
     assert outcomes[1, False] == 0 and outcomes[0, False] > 20 * outcomes[0, True]
+
+
+def test_each_character_is_measured_by_its_class(spark):
+    chars = [*map(chr, range(256)), "\u2028", "\u3000"]
+    docs = documents(spark, [(n, f"a{char}b") for n, char in enumerate(chars)])
+    found = with_measures(docs.select("doc_id", "text"))
+    wanted = [
+        (n, 1 + (char in " \t\n\v\f\r"), int("!" <= char <= "~" and not char.isalpha()))
+        for n, char in enumerate(chars)
+    ]
+    assert_same_rows(found.select("doc_id", "n_words", "n_non_letters"), wanted)
