@@ -2,13 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from segue.models.basis import StoredBasis
 from segue.models.lanczos import MAX_BLOCKS, top_eigenvalues
 from segue.models.svd import QUICK_TOLERANCE, Decomposition, truncated_svd
 from segue.operators.interactions import build_interactions
 from segue.queries.collaborative import approx_svd
 from segue.sources.inputs import load, small_table
 from tests.brute_force import BruteForce
+from tests.helpers import physical_plan
 
 
 class DenseBasis:
@@ -97,6 +100,24 @@ def test_many_tiles_give_the_same_model_with_a_giant_playlist_and_track(
     assert_matches_numpy(decompose(spark, matrix, 2), matrix)
 
 
+def test_a_pass_over_the_matrix_shuffles_nothing(spark, monkeypatch, capsys):
+    plans, extend, write = [], StoredBasis.extend, DataFrameWriter.parquet
+
+    def noted_write(writer, folder):
+        plans.append(physical_plan(writer._df, capsys))
+        write(writer, folder)
+
+    def watched_pass(basis, width):
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", noted_write)
+            extend(basis, width)
+
+    monkeypatch.setattr(StoredBasis, "extend", watched_pass)
+    matrix = np.random.default_rng(4).poisson(1, (9, 6))
+    assert_matches_numpy(decompose(spark, matrix, 2), matrix)
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("rank", [20, 100])
 def test_sample_data_matches_a_dense_solver(spark, sample_dirs, together, rank):
     def check(rank):
