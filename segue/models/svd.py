@@ -104,7 +104,8 @@ class CountMatrix:
             )
         sigma, held = self._singular_vectors(rank, tolerance)
         padded = F.coalesce(F.concat("vector", zeros(rank - len(sigma))), zeros(rank))
-        factors = self.tracks.frame.join(held, "track_uri", "left")
+        # Spark sizes the vectors by the few block numbers they came from, and would broadcast them.
+        factors = self.tracks.frame.join(held.hint("merge"), "track_uri", "left")
         return Decomposition(
             np.pad(sigma, (0, rank - len(sigma))).tolist(),
             factors.select("track_uri", padded.alias("factors")),

@@ -118,6 +118,11 @@ def test_a_pass_over_the_matrix_shuffles_nothing(spark, monkeypatch, capsys):
     assert plans and not any("Exchange" in plan for plan in plans)
 
 
+def test_the_factors_do_not_pass_through_a_broadcast(spark, capsys):
+    model = decompose(spark, np.random.default_rng(4).poisson(1, (9, 6)), 2)
+    assert "Broadcast" not in physical_plan(model.factors, capsys)
+
+
 @pytest.mark.parametrize("rank", [20, 100])
 def test_sample_data_matches_a_dense_solver(spark, sample_dirs, together, rank):
     def check(rank):
