@@ -1,6 +1,7 @@
 """Moves between Arrow columns and NumPy matrices, for use inside tasks."""
 
 import io
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,5 +68,13 @@ def add_products(
         np.add.at(total, targets, vector.take(sources) * weights)
 
 
+def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value, ascending, with the places at which it stands."""
+    order = np.argsort(values, kind="stable")
+    starts = np.flatnonzero(np.diff(values[order])) + 1
+    for places in np.split(order, starts) if len(order) else ():
+        yield int(values[places[0]]), places
+
+
 def _contiguous(column: ArrowColumn) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -12,6 +12,7 @@ from segue.plans import limits
 from segue.plans.checkpoints import Measured, measure
 from segue.plans.joins import lookup
 from segue.plans.sums import sum_vectors
+from segue.plans.vector_blocks import VectorBlocks
 
 
 def track_embeddings(
@@ -48,9 +49,13 @@ def playlist_sums(interactions: DataFrame, track_vectors: DataFrame | Measured)
     """
     vectors = measure(track_vectors)
     on = [name for name in interactions.columns if name in vectors.frame.columns]
-    rows = lookup(interactions, vectors, on)
-    keys = rows.drop("track_uri", "strength", *vectors.widths).columns
-    sums = sum_vectors(rows, keys, vectors.widths, "strength")
+    columns = dict.fromkeys([*on, *interactions.columns, *vectors.frame.columns])
+    keys = [name for name in columns if name not in ("track_uri", "strength", *vectors.widths)]
+    if in_blocks := VectorBlocks.suit(vectors, interactions, on):
+        rows = VectorBlocks.write(vectors, on).partial_sums(interactions, keys, "strength")
+    else:
+        rows = lookup(interactions, vectors, on)
+    sums = sum_vectors(rows, keys, vectors.widths, "strength", already_weighted=in_blocks)
     return sums.withColumnRenamed("strength", "n_rows")
 
 

@@ -86,6 +86,26 @@ def each_group(
     return rows.repartitionById(count, key).groupBy(key).applyInArrow(work, schema)
 
 
+def chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of `batches` as contiguous tables of `size` rows; the last may be shorter."""
+    waiting, room = [], size
+
+    def taken() -> pa.Table:
+        table = pa.Table.from_batches(waiting).combine_chunks()
+        waiting.clear()
+        return table
+
+    for batch in batches:
+        while len(batch):
+            waiting.append(batch[:room])
+            batch, room = batch[room:], room - len(waiting[-1])
+            if not room:
+                room = size
+                yield taken()
+    if waiting:
+        yield taken()
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Cut sorted batches wherever the block changes."""
     for batch in batches:

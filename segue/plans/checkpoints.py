@@ -33,6 +33,10 @@ class Measured:
         """The size of all columns."""
         return sum(self.column_bytes.values())
 
+    def is_matrix(self, name: str) -> bool:
+        """Whether the arrays of numbers in a column are all equally long."""
+        return self.column_bytes[name] == self.rows * (self.widths[name] + 1) * _FIELD_BYTES
+
     def like(self, frame: DataFrame, rows: int) -> "Measured":
         """The measures of a `frame` of at most `rows` such rows, without computing it."""
         sizes = {name: size * rows // max(self.rows, 1) for name, size in self.column_bytes.items()}

@@ -26,14 +26,19 @@ def lookup(
     """
     table = measure(table)
     needed = on if how in ("left_semi", "left_anti") else table.frame.columns
-    size = sum(table.column_bytes[name] for name in needed) + table.rows * _HASH_ENTRY_BYTES
-    if size <= limits.BROADCAST_BYTES(facts.sparkSession):
+    if fits_broadcast(table, needed):
         return facts.join(F.broadcast(table.frame), list(on), how)
     if facts.isStreaming:
         return facts.join(table.frame.hint("merge"), list(on), how)
     return salted_join(facts, table.frame.hint("merge"), on, how)
 
 
+def fits_broadcast(table: Measured, columns: Sequence[str]) -> bool:
+    """Whether some `columns` of a table are small enough to be broadcast for a join."""
+    size = sum(table.column_bytes[name] for name in columns) + table.rows * _HASH_ENTRY_BYTES
+    return size <= limits.BROADCAST_BYTES(table.frame.sparkSession)
+
+
 def salted_join(
     facts: DataFrame,
     table: DataFrame,

@@ -42,7 +42,7 @@ def number_rows(
     a window and large ones are sorted across the cluster. `frame` is read more than once, so
     checkpoint it if it is expensive.
     """
-    large = _large_groups(frame, keys) if keys else []
+    large = large_groups(frame, keys) if keys else []
     if keys and not large:
         numbered = _number_in_window(frame, keys, order)
     elif keys and len(large) < _MAX_LISTED_GROUPS:
@@ -55,7 +55,7 @@ def number_rows(
     return numbered.withColumnRenamed("_size", size) if size else numbered.drop("_size")
 
 
-def _large_groups(frame: DataFrame, keys: Sequence[str]) -> list[int]:
+def large_groups(frame: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys, null included, that have too many rows for one task."""
     sizes = frame.groupBy(F.xxhash64(*keys).alias("hash")).count()
     large = sizes.where(F.col("count") > limits.GROUP_ROWS(frame.sparkSession))

@@ -12,7 +12,11 @@ _MAX_SLICE = 25
 
 
 def sum_vectors(
-    rows: DataFrame, keys: Sequence[str], widths: Mapping[str, int], weight: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    widths: Mapping[str, int],
+    weight: str,
+    already_weighted: bool = False,
 ) -> DataFrame:
     """Per key, the summed `weight` and the weighted sum of each vector column named in `widths`.
 
@@ -25,7 +29,7 @@ def sum_vectors(
         rows.select(*keys, weight, F.concat(*widths).alias("_vector"))
         .selectExpr(
             "*",
-            f"double(`{weight}`) AS _weight",
+            "1d AS _weight" if already_weighted else f"double(`{weight}`) AS _weight",
             f"explode(sequence(0, {width - 1}, {size})) AS _start",
         )
         .groupBy(*keys, "_start")
