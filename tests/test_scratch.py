@@ -1,11 +1,12 @@
 """Scratch tables last as long as they are needed, and nothing else is ever removed."""
 
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from segue.plans.checkpoints import Staged, release, scratch_scope, stage, stage_outcome
+from segue.plans.checkpoints import Staged, checkpoint, release, scratch_scope, stage, stage_outcome
 
 
 def folder_of(table: Staged) -> Path:
@@ -40,3 +41,17 @@ def test_a_failed_scope_frees_its_own_tables_only(spark):
 def test_a_folder_that_is_no_scratch_table_is_left_alone(spark, tmp_path):
     release(spark, str(tmp_path))
     assert tmp_path.exists()
+
+
+def test_a_checkpoint_frees_the_shuffle_files_that_led_to_it(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    before, counts = shuffle_files(), spark.range(1000).selectExpr("id % 10 key").groupBy("key")
+    stored, deadline = checkpoint(counts.count()), time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    assert sorted(stored.collect()) == [(key, 100) for key in range(10)]
