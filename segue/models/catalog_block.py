@@ -61,8 +61,11 @@ class CatalogBlock:
         order = pc.sort_indices(tracks["track_uri"]).to_numpy()
         signals = [signal for signal in SIGNALS[HYBRID] if signal.vector in tracks.column_names]
         self._uris = tracks["track_uri"].combine_chunks().take(order)
-        self._matrices = {signal: _vectors(tracks, signal)[order] for signal in signals}
-        self._longest = {s: np.linalg.norm(m, axis=1).max() for s, m in self._matrices.items()}
+        self._matrices = {signal: _in_order(tracks, signal, order) for signal in signals}
+        self._longest = {
+            signal: np.sqrt(np.einsum("ij,ij->i", matrix, matrix).max())
+            for signal, matrix in self._matrices.items()
+        }
         self._height = len(order) + -len(order) % _GROUP_TRACKS
         self._buffers = {signal: np.empty(self._height * _CHUNK_ASKS) for signal in signals}
         self._slabs = _slices(len(order), _SLAB_TRACKS)
@@ -227,6 +230,15 @@ def _vectors(rows: pa.Table | pa.RecordBatch, signal: Signal) -> np.ndarray:
     return unit_rows(matrix) if signal == SIMILARITY else matrix
 
 
+def _in_order(tracks: pa.Table, signal: Signal, order: np.ndarray) -> np.ndarray:
+    """The vectors of the rows `order`, copied in slabs so that no second matrix is needed."""
+    first, places = _vectors(tracks[:1], signal), np.argsort(order)
+    matrix = np.empty((len(order), first.shape[1]), first.dtype)
+    for slab in _slices(len(order), _SLAB_TRACKS):
+        matrix[places[slab]] = _vectors(tracks[slab], signal)
+    return matrix
+
+
 def _given_totals(chunk: _Chunk) -> dict[Signal, np.ndarray]:
     given = [signal for signal in chunk.vectors if signal.log_total in chunk.asks.column_names]
     return {signal: chunk.asks[signal.log_total].to_numpy() for signal in given}

@@ -30,7 +30,8 @@ from segue.plans.blocks import BLOCK, StoredBlocks
 from segue.plans.checkpoints import Measured, checkpoint, measure
 from segue.plans.joins import lookup, salted_join
 from segue.plans.numbering import number_rows, top_rows
-from segue.plans.tiles import TileWork
+
+_Work = Callable[[CatalogBlock, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 _ASK = "_ask"
 _LOG_TOTALS = [signal.log_total for signal in SIGNALS[HYBRID]]
@@ -98,10 +99,8 @@ def rank_tracks(
             asks = checkpoint(_join_log_totals(asks, tiling, held))
     carried = asks.drop("embedding", "factors", *_LOG_TOTALS).schema
 
-    def work(block: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        catalog, names = CatalogBlock(block), carried.names
-        for batch in batches:
-            yield from catalog.best_tracks(batch, names, keep_held, probabilities, with_parts)
+    def work(catalog: CatalogBlock, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return catalog.best_tracks(batch, carried.names, keep_held, probabilities, with_parts)
 
     schema = f"{carried.toNullable().toDDL()}, {_FOUND}, {LOG_PART} double"
     found = tiling.run(asks, held, work, schema)
@@ -151,10 +150,8 @@ def _join_log_totals(
     held: DataFrame | None,
     of_block: Callable[..., Iterator[pa.RecordBatch]] = CatalogBlock.log_totals,
 ) -> DataFrame:
-    def work(block: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        catalog = CatalogBlock(block)
-        for batch in batches:
-            yield from of_block(catalog, batch, [_ASK])
+    def work(catalog: CatalogBlock, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return of_block(catalog, batch, [_ASK])
 
     schema = ", ".join([f"{_ASK} bigint", *[f"{name} double" for name in _LOG_TOTALS]])
     # An ask has one part per block of tracks.
@@ -206,9 +203,7 @@ class _Tiling:
             stored[track_blocks] = StoredBlocks.write(rows.repartition(writers, BLOCK))
         return cls(stored[track_blocks], uris, variant, shares, track_blocks, tasks, asks.rows)
 
-    def run(
-        self, asks: DataFrame, held: DataFrame | None, work: TileWork, schema: str
-    ) -> DataFrame:
+    def run(self, asks: DataFrame, held: DataFrame | None, work: _Work, schema: str) -> DataFrame:
         """Send every ask to one tile for each block of tracks, and deal the tiles out."""
         every_track_block = F.explode(F.sequence(F.lit(0), F.lit(self.track_blocks - 1)))
         sent = self._with_share(asks).withColumn("_track_block", every_track_block)
@@ -219,7 +214,7 @@ class _Tiling:
             .repartitionById(self.tasks, F.pmod(tile, self.tasks).cast("int"))
             .select(*asks.columns, "held", _block(self.variant))
         )
-        return self.catalog.map(dealt, work, schema)
+        return self.catalog.map(dealt, CatalogBlock, work, schema)
 
     def _with_held(self, sent: DataFrame, held: DataFrame | None) -> DataFrame:
         """List what each ask holds of its block, so no list is longer than a block."""

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,15 @@ from pyspark.sql.types import StructType
 
 from segue.plans.checkpoints import release, scratch_folder
 from segue.plans.storage import arrow_path, hadoop_path, qualified
-from segue.plans.tiles import TileWork
 
 BLOCK = "_block"
 
 # Vectors neither compress nor repeat.
 _PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
+_READ_ROWS = 8192
+_READ_BYTES = 1 << 20
+
+Loaded = TypeVar("Loaded")
 
 
 @dataclass(frozen=True)
@@ -45,19 +49,36 @@ class StoredBlocks:
         names = sorted(f.path for f in files.get_file_info(selector) if f.extension == "parquet")
         if not names and files.get_file_info(path).type == fs.FileType.NotFound:
             raise FileNotFoundError(f"This executor cannot see the shared folder {self._folder}")
-        parts = [pq.ParquetFile(name, filesystem=files).read(columns, False) for name in names]
-        return pa.concat_tables(parts) if parts else None
-
-    def map(self, streamed: DataFrame, work: TileWork, schema: StructType | str) -> DataFrame:
-        """Call `work(stored rows, streamed batches)` for each block that a partition's rows name.
+        batches = []
+        for name in names:
+            # Decoding a whole file at once takes several times its size.
+            options = {"filesystem": files, "buffer_size": _READ_BYTES, "pre_buffer": False}
+            with pq.ParquetFile(name, **options) as file:
+                batches += file.iter_batches(_READ_ROWS, columns=columns, use_threads=False)
+        return pa.Table.from_batches(batches) if batches else None
+
+    def map(
+        self,
+        streamed: DataFrame,
+        load: Callable[[pa.Table], Loaded],
+        work: Callable[[Loaded, pa.RecordBatch], Iterator[pa.RecordBatch]],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """Call `work(load(stored rows), batch)` for the streamed rows that name each block.
 
         `streamed` keeps its partitions. Its rows that name a block without stored rows are skipped.
+        A task holds one loaded block at a time, and not the rows that it was loaded from.
         """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, stretches in groupby(_stretches(batches), itemgetter(0)):
                 if stored := self.read(block):
-                    yield from work(stored, map(itemgetter(1), stretches))
+                    loaded = load(stored)
+                    del stored
+                    pa.default_memory_pool().release_unused()
+                    for _, batch in stretches:
+                        yield from work(loaded, batch)
+                    del loaded
 
         return streamed.sortWithinPartitions(BLOCK).mapInArrow(run, schema)
 
