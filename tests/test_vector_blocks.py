@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from segue.operators import embeddings
+from segue.streaming.batches import replay
+from segue.streaming.embeddings import embed_playlists
 from tests.helpers import physical_plan, rows
 
 
@@ -39,3 +41,13 @@ def test_playlist_sums_need_no_join(tracks, interactions, set_limits, capsys):
     sums = embeddings.playlist_sums(interactions, tracks)
     assert not joins_by_track(sums, capsys)
     assert sums.dtypes == joined.dtypes and rows(sums) == rows(joined)
+
+
+def test_streamed_playlist_vectors_need_no_join(tracks, interactions, set_limits, tmp_path, capsys):
+    memberships = interactions.drop("strength")
+    single_rows = memberships.dropna().withColumn("strength", F.lit(1))
+    wanted = rows(embeddings.playlist_embeddings(single_rows, tracks))
+    set_limits(broadcast_bytes=0)
+    job = embed_playlists(replay(memberships, f"{tmp_path}/landing", 2), tracks, str(tmp_path))
+    assert rows(job.result().select("playlist_id", "n_rows", "embedding")) == wanted
+    assert not joins_by_track(job.queries[0], capsys)
