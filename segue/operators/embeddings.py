@@ -71,8 +71,11 @@ def playlist_embeddings(interactions: DataFrame, track_vectors: DataFrame | Meas
 
 def pair_cosines(pairs: DataFrame, playlists: DataFrame, tracks: DataFrame) -> DataFrame:
     """The `cosine` of each distinct playlist-track pair for which both embeddings exist."""
-    playlist_side = playlists.select("playlist_id", unit("embedding").alias("of_playlist"))
-    track_side = tracks.select("track_uri", unit("embedding").alias("of_track"))
-    rows = lookup(pairs.select(PAIR).distinct(), playlist_side, ["playlist_id"])
-    rows = lookup(rows, track_side, ["track_uri"])
+    playlist_side = measure(playlists.select("playlist_id", unit("embedding").alias("of_playlist")))
+    track_side = measure(tracks.select("track_uri", unit("embedding").alias("of_track")))
+    rows, on = lookup(pairs.select(PAIR).distinct(), playlist_side, ["playlist_id"]), ["track_uri"]
+    alike = playlist_side.widths["of_playlist"] == track_side.widths["of_track"]
+    if alike and playlist_side.is_matrix("of_playlist") and VectorBlocks.suit(track_side, rows, on):
+        return VectorBlocks.write(track_side, on).inner_products(rows, "of_playlist", "cosine")
+    rows = lookup(rows, track_side, on)
     return rows.select(*PAIR, dot("of_playlist", "of_track").alias("cosine"))

@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from segue.functions.matrices import add_products, from_npy, places_by_value, to_lists, to_npy
+from segue.functions.matrices import (
+    add_products,
+    from_npy,
+    places_by_value,
+    to_lists,
+    to_matrix,
+    to_npy,
+)
 from segue.plans import limits
 from segue.plans.blocks import BLOCK, StoredBlocks, chunks, each_group
 from segue.plans.checkpoints import Measured
@@ -126,6 +133,26 @@ class VectorBlocks:
         schema = ", ".join([leading, *[f"`{name}` array<double>" for name in self.widths]])
         return _dealt(narrow, own, size).mapInArrow(run, schema)
 
+    def inner_products(self, rows: DataFrame, vector: str, name: str) -> DataFrame:
+        """The `rows` that have a stored vector, with its product with their `vector` instead."""
+        kept = rows.drop(vector).schema
+        size = _chunk_rows(rows.sparkSession, 8 * sum(self.widths.values()))
+
+        def multiply(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
+            own = to_matrix(chunk[vector].chunk(0))
+            numbered = chunk.drop_columns(vector).append_column("_row", [np.arange(len(chunk))])
+            for found in self._matches(numbered, [*kept.names, "_row"], []):
+                stored = self._vectors(found[BLOCK][0].as_py()).take(found["_place"], axis=1)
+                products = np.einsum("ij,ji->i", own[found["_row"].to_numpy()], stored)
+                yield from found.select(kept.names).append_column(name, [products]).to_batches()
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for results in map(multiply, chunks(batches, size)):
+                yield from results
+
+        placed = rows.select("*", _block(self.on, self.count))
+        return placed.mapInArrow(run, f"{kept.toNullable().toDDL()}, `{name}` double")
+
     def _matches(self, rows: pa.Table, kept: list[str], added: list[str]) -> Iterator[pa.Table]:
         """Per block, the columns `kept` of its rows, the labels `added` and the vector's place."""
         for block, members in places_by_value(rows[BLOCK].to_numpy()):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from segue.operators import embeddings
 from segue.streaming.batches import replay
 from segue.streaming.embeddings import embed_playlists
-from tests.helpers import physical_plan, rows
+from tests.helpers import assert_same_rows, physical_plan, rows
 
 
 @pytest.fixture
@@ -51,3 +51,12 @@ def test_streamed_playlist_vectors_need_no_join(tracks, interactions, set_limits
     job = embed_playlists(replay(memberships, f"{tmp_path}/landing", 2), tracks, str(tmp_path))
     assert rows(job.result().select("playlist_id", "n_rows", "embedding")) == wanted
     assert not joins_by_track(job.queries[0], capsys)
+
+
+def test_pair_cosines_need_no_join_by_track(tracks, interactions, set_limits, capsys):
+    playlists = embeddings.playlist_sums(interactions, tracks)
+    wanted = rows(embeddings.pair_cosines(interactions, playlists, tracks))
+    set_limits(broadcast_bytes=0, block_bytes=6000)
+    cosines = embeddings.pair_cosines(interactions, playlists, tracks)
+    assert not joins_by_track(cosines, capsys)
+    assert_same_rows(cosines, wanted)
