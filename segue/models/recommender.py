@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from segue.defaults import COLLABORATIVE, CONTENT, CONTENT_WEIGHT, HYBRID, MODEL_TYPES, RANK, TOP_K
 from segue.functions.vectors import zeros
 from segue.models.catalog_block import SIGNALS
+from segue.models.neighbours import exact_neighbours, near_neighbours
 from segue.models.scoring import Ask, rank_tracks
-from segue.models.shortlists import rank_shortlisted, tracks_choose
+from segue.models.shortlists import rank_shortlisted
 from segue.models.svd import truncated_svd
 from segue.operators.embeddings import playlist_embeddings, playlist_sums, track_embeddings
 from segue.operators.playlists import playlist_ids
@@ -28,7 +29,6 @@ from segue.operators.tokens import DEFAULT_ATTRIBUTES
 from segue.plans.checkpoints import Measured, checkpoint, measure
 from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
-from segue.plans.numbering import top_rows
 from segue.sources.tables import Table
 
 _VARIANTS = ("fold", "config_id")
@@ -155,16 +155,11 @@ class Recommender:
 
     def similar_tracks(self, top_k: int = TOP_K, approximate: bool = False) -> DataFrame:
         """Each track's most similar other tracks: `track_uri, rank, neighbour_uri, cosine`."""
-        seeds = self.tracks.frame.withColumn("seed", F.col("track_uri"))
-        ask, held = self._ask(CONTENT, top_k), seeds.select("seed", "track_uri")
-        vectors = seeds.select("seed", "embedding")
-        if approximate and top_k > 0:
-            # Of tracks with equal vectors only the first few can be anyone's neighbours.
-            candidates = top_rows(self.tracks.frame, ["embedding"], ["track_uri"], top_k + 1)
-            distinct = measure(candidates.select("track_uri", "embedding"))
-            found = rank_shortlisted(ask, vectors, distinct, held, tracks_choose)
+        ask = self._ask(CONTENT, top_k)
+        if approximate:
+            found = near_neighbours(ask, self.tracks)
         else:
-            found = rank_tracks(ask.for_each(vectors), self.tracks, held, probabilities=False)
+            found = exact_neighbours(ask, self.tracks.frame, self.tracks)
         return found.selectExpr(
             "seed track_uri", "cast(rank AS int) rank", "track_uri neighbour_uri", "cosine"
         )

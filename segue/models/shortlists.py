@@ -8,7 +8,7 @@ Every track counts towards the softmax denominators, which are estimated to a gu
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segue.defaults import CONTENT, HYBRID, SEED
+from segue.defaults import HYBRID, SEED
 from segue.functions.matrices import to_lists
 from segue.functions.vectors import divided, norm, unit
 from segue.models.catalog_block import RATING, SIGNALS, Signal
@@ -27,19 +27,16 @@ from segue.plans import limits
 from segue.plans.checkpoints import Measured, checkpoint, measure
 from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
-from segue.plans.numbering import number_rows, top_rows
+from segue.plans.numbering import top_rows
 
 # The share of the exact top tracks that the shortlists are sized to hold.
 TARGET_RECALL = 0.97
 
-_KMEANS_ITERATIONS = 4
+KMEANS_ITERATIONS = 4
+
 _MIN_PROBES_PER_CLUSTER = 8
-_FIRST_CENTRES_PER_TRACK = 16
 _GROWTH = 4
 
-# From centres, tracks and a minimum length to ever longer lists of `cluster, track_uri, rank`.
-Proposer = Callable[[DataFrame, Measured, int], Iterator[DataFrame]]
-
 
 def centres_choose(centres: DataFrame, tracks: Measured, min_length: int) -> Iterator[DataFrame]:
     """Each centre lists its best tracks. Suits playlists, which all favour few typical tracks."""
@@ -48,26 +45,7 @@ def centres_choose(centres: DataFrame, tracks: Measured, min_length: int) -> Ite
         yield rank_tracks(centres.withColumn("top_k", F.lit(reach)), tracks, probabilities=False)
 
 
-def tracks_choose(centres: DataFrame, tracks: Measured, _: int) -> Iterator[DataFrame]:
-    """Each track joins the lists of its nearest centres. Suits asks that are tracks themselves."""
-    as_catalog = measure(centres.selectExpr("string(cluster) AS track_uri", "embedding"))
-    candidates = tracks.frame.selectExpr("track_uri AS candidate", "embedding")
-    for step in count():
-        asks = Ask(CONTENT, _FIRST_CENTRES_PER_TRACK * 2**step).for_each(candidates)
-        nearest = rank_tracks(asks, as_catalog, probabilities=False).selectExpr(
-            "int(track_uri) AS cluster", "candidate AS track_uri", "rank AS choice", "ranked_by"
-        )
-        order = ["choice", F.desc("ranked_by"), "track_uri"]
-        yield number_rows(checkpoint(nearest), ["cluster"], order, "rank")
-
-
-def rank_shortlisted(
-    ask: Ask,
-    vectors: DataFrame,
-    tracks: Measured,
-    held: DataFrame,
-    propose: Proposer = centres_choose,
-) -> DataFrame:
+def rank_shortlisted(ask: Ask, vectors: DataFrame, tracks: Measured, held: DataFrame) -> DataFrame:
     """Like `rank_tracks` with the same `ask` for each row of `vectors`, one per owner in `held`.
 
     Lists are as long as the exact ones, and cosines and raw ratings are exact. Only the hybrid has
@@ -95,7 +73,7 @@ def rank_shortlisted(
     # Shortlists are long enough to leave fewer asks to the exact ranking than there are clusters.
     fullest = clustered.select("_held").orderBy(F.desc("_held")).limit(len(centres))
     min_length = fullest.agg(F.min("_held")).first()[0] + ask.top_k
-    proposals = propose(ask.for_each(spark.createDataFrame(centres)), tracks, min_length)
+    proposals = centres_choose(ask.for_each(spark.createDataFrame(centres)), tracks, min_length)
     shortlists, length = _calibrated(proposals, wanted.select("cluster", "track_uri"), min_length)
 
     lengths = shortlists.groupBy("cluster").agg(F.count("*").alias("_length"))
@@ -133,7 +111,7 @@ def _cluster(ask: Ask, asks: Measured, tracks: Measured) -> tuple[DataFrame, pa.
     features = array_to_vector(F.concat(*map(coordinates, signals)))
     broadcastable = limits.BROADCAST_BYTES(spark) // (8 * sum(widths))
     clusters = max(min(math.isqrt(asks.rows), broadcastable), 2)
-    k_means = KMeans(k=clusters, maxIter=_KMEANS_ITERATIONS, initMode="random", seed=SEED)
+    k_means = KMeans(k=clusters, maxIter=KMEANS_ITERATIONS, initMode="random", seed=SEED)
     model = k_means.setPredictionCol("cluster").fit(asks.frame.select(features.alias("features")))
 
     found = np.array(model.clusterCenters())
