@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from segue.operators.catalog import only_catalogued
 from segue.operators.playlists import PAIR, filter_min_tracks, playlist_ids, with_playlist
-from segue.plans.checkpoints import checkpoint, measure
+from segue.plans.checkpoints import compact, measure
 from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
 from segue.plans.numbering import number_rows
@@ -36,10 +36,10 @@ def pair_counts(memberships: DataFrame) -> DataFrame:
 
 
 def build_interactions(memberships: DataFrame, min_tracks: int = 1) -> DataFrame:
-    """The checkpointed interactions of the playlists with at least `min_tracks` rows."""
+    """The stored interactions of the playlists with at least `min_tracks` rows."""
     if min_tracks > 1:
         memberships = filter_min_tracks(memberships, min_tracks)
-    return checkpoint(pair_counts(memberships))
+    return compact(pair_counts(memberships), "track_uri", "playlist_id")
 
 
 def interaction_events(memberships: DataFrame, catalog: DataFrame) -> DataFrame:

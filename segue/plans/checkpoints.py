@@ -90,6 +90,11 @@ def stage(frame: DataFrame) -> Staged:
     return _stage_in(_open_scope.get(), frame)
 
 
+def compact(frame: DataFrame, *order: str) -> DataFrame:
+    """Like `stage`, but smaller: each task sorts by `order`, so repeated values take no space."""
+    return _scratch_table(_open_scope.get(), frame.sortWithinPartitions(*order), compression="zstd")
+
+
 def stage_outcome(steps: Callable[[], DataFrame]) -> Staged:
     """Stage the frame that `steps` return, and free the tables that they staged on the way."""
     outer = _open_scope.get()
@@ -134,15 +139,21 @@ def measure(frame: DataFrame | Measured) -> Measured:
 
 
 def _stage_in(scope: ExitStack | None, frame: DataFrame) -> Staged:
+    observation = Observation()
+    table = _scratch_table(scope, frame.observe(observation, F.count("*").alias("rows")))
+    return Staged(table, observation.get["rows"])
+
+
+def _scratch_table(scope: ExitStack | None, frame: DataFrame, **options: str) -> DataFrame:
     spark = frame.sparkSession
-    folder, observation = scratch_folder(spark), Observation()
+    folder = scratch_folder(spark)
     with _dropping_shuffle_files(spark):
-        frame.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
+        frame.write.options(**options).parquet(folder)
     files, path = hadoop_path(spark, folder)
     files.deleteOnExit(path)
     if scope:
         scope.callback(release, spark, folder)
-    return Staged(spark.read.schema(frame.schema).parquet(folder), observation.get["rows"])
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager

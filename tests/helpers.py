@@ -3,11 +3,14 @@
 import math
 import re
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
+from segue.plans.checkpoints import shared_folder
 from segue.sources.tables import Table
 
 
@@ -58,6 +61,28 @@ def physical_plan(frame: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+class NewFiles:
+    """The scratch and shuffle files that a local session writes from now on, and keeps."""
+
+    def __init__(self, spark):
+        self._scratch = Path(urlparse(shared_folder(spark)).path)
+        local = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        self._local = [Path(folder) for folder in local]
+        self._before = self._scratch_files() | self._shuffle_files()
+
+    def scratch_bytes(self) -> int:
+        return sum(file.stat().st_size for file in self._scratch_files() - self._before)
+
+    def shuffle_bytes(self) -> int:
+        return sum(file.stat().st_size for file in self._shuffle_files() - self._before)
+
+    def _scratch_files(self) -> set[Path]:
+        return set(self._scratch.rglob("part-*"))
+
+    def _shuffle_files(self) -> set[Path]:
+        return {file for folder in self._local for file in folder.glob("*/shuffle_*.data")}
+
+
 def _ordered(unordered) -> list[tuple]:
     def key(row):
         exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
