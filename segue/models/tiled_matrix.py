@@ -70,7 +70,10 @@ class Layout:
 
 @dataclass(frozen=True)
 class TiledMatrix:
-    """Stored tiles. Each lists its entries by their positions in its band and in its block."""
+    """Stored tiles. Each lists its entries by their positions in its band and in its block.
+
+    Entries are in row order, so a row is kept as the small step from the one before.
+    """
 
     layout: Layout
     tiles: StoredBlocks
@@ -100,14 +103,15 @@ class TiledMatrix:
             order = order[columns[order] >= 0]
             packed = {
                 "shape": [[len(listed), len(uris)]],
-                "cells": [to_npy(np.array([rows[order], columns[order]]))],
-                "strength": [to_npy(tile["strength"].to_numpy()[order].astype(np.int64))],
+                "steps": [_narrowed(np.diff(rows[order], prepend=0))],
+                "columns": [_narrowed(columns[order])],
+                "strength": [_narrowed(tile["strength"].to_numpy()[order].astype(np.int64))],
             }
             return pa.table({BLOCK: tile[BLOCK][:1], **packed})[: len(order)]
 
         tile = (layout.band() * layout.blocks + layout.block()).alias(BLOCK)
         placed = entries.select("playlist_id", "track_uri", "strength", tile).dropna()
-        schema = f"{BLOCK} int, shape array<bigint>, cells binary, strength binary"
+        schema = f"{BLOCK} int, shape array<bigint>, steps binary, columns binary, strength binary"
         tiles = StoredBlocks.write(each_group(placed, BLOCK, layout.packers, pack, schema))
         ids.drop(entries.sparkSession)
         return cls(layout, tiles)
@@ -137,7 +141,8 @@ class TiledMatrix:
                         vectors, size = latest(source), tile["shape"][0].as_py()[::step][0]
                         if target not in totals:
                             totals[target] = np.zeros((len(vectors), size))
-                        to, of = from_npy(tile["cells"][0])[::step]
+                        rows = from_npy(tile["steps"][0]).cumsum(dtype=np.intp)
+                        to, of = (rows, from_npy(tile["columns"][0]))[::step]
                         add_products(totals[target], to, vectors, of, from_npy(tile["strength"][0]))
             for target in sorted(totals):
                 yield {BLOCK: [target], "vectors": [to_npy(totals.pop(target))]}
@@ -149,3 +154,9 @@ class TiledMatrix:
 def stored_vectors(table: StoredBlocks, block: int) -> np.ndarray:
     """The matrix that a table keeps for one block or band."""
     return from_npy(table.read(block, ["vectors"])["vectors"][0])
+
+
+def _narrowed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as one binary value, in the smallest type that holds them all."""
+    ends = numbers.min(initial=0), numbers.max(initial=0)
+    return to_npy(numbers.astype(np.result_type(*map(np.min_scalar_type, ends))))
