@@ -22,6 +22,8 @@ from segue.plans.checkpoints import checkpoint
 # Inner products are added up in a tree, this many at a time.
 _FAN_IN = 64
 
+_URIS = f"{BLOCK} bigint, uris array<string>"
+
 
 @dataclass(frozen=True)
 class _Recipe:
@@ -31,13 +33,13 @@ class _Recipe:
     applies the `mixes` in turn: multiplied into one, they would not cancel each other's rounding.
     """
 
-    start: StoredBlocks
+    tracks: StoredBlocks
     settled: tuple[tuple[StoredBlocks, int], ...]
     product: StoredBlocks | None = None
     mixes: tuple[tuple[int, np.ndarray], ...] = ()
 
     def uris(self, block: int) -> pa.Array | None:
-        stored = self.start.read(block, ["uris"])
+        stored = self.tracks.read(block, ["uris"])
         return stored and stored["uris"][0].values
 
     def vectors(self, block: int) -> np.ndarray:
@@ -73,6 +75,10 @@ class StoredBasis:
             vectors = to_npy(to_matrix(block["vector"]).T)
             return pa.table({BLOCK: block[BLOCK][:1], "uris": uris, "vectors": [vectors]})
 
+        def uris_only(block: int) -> Iterator[dict]:
+            if stored := start.read(block, ["uris"]):
+                yield {BLOCK: [block], "uris": stored["uris"].combine_chunks()}
+
         self.width = width = min(width, shape.tracks)
         layout = Layout.of(entries.sparkSession, shape, width, width * MAX_BLOCKS)
         noise = F.transform(
@@ -83,7 +89,9 @@ class StoredBasis:
         schema = f"{BLOCK} int, uris array<string>, vectors binary"
         start = StoredBlocks.write(each_group(tracks, BLOCK, layout.blocks, first_vectors, schema))
         self._spark, self._size = entries.sparkSession, width
-        self._recipe = _Recipe(start, ((start, width),))
+        # The URIs are needed to the end, the first vectors only for one pass.
+        uris = each_number(self._spark, layout.blocks, uris_only, _URIS)
+        self._recipe = _Recipe(StoredBlocks.write(uris), ((start, width),))
         self._matrix = TiledMatrix.write(entries, playlists, layout, self._recipe.uris)
 
     def extend(self, width: int) -> None:
@@ -98,7 +106,7 @@ class StoredBasis:
         product = self._matrix.gram_product(
             self._spark, lambda block: stored_vectors(settled, block)[-width:]
         )
-        self._recipe, self._size = _Recipe(recipe.start, tables, product), self._size + width
+        self._recipe, self._size = _Recipe(recipe.tracks, tables, product), self._size + width
 
     def overlaps(self, width: int) -> np.ndarray:
         recipe, count = self._recipe, self._matrix.layout.blocks
@@ -132,7 +140,7 @@ class StoredBasis:
 
         rows = checkpoint(self._each_block(as_rows, "track_uri string, vector array<double>"))
         self._keep_leading(0)
-        for table in (recipe.start, self._matrix.tiles):
+        for table in (recipe.tracks, self._matrix.tiles):
             table.drop(self._spark)
         return rows
 
@@ -149,7 +157,7 @@ class StoredBasis:
         for table, used in self._recipe.settled:
             if count > 0:
                 kept.append((table, min(used, count)))
-            elif table != self._recipe.start:
+            else:
                 table.drop(self._spark)
             count -= used
         return kept
