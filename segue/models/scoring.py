@@ -28,8 +28,8 @@ from segue.operators.scores import check_model_types, check_weight
 from segue.plans import limits
 from segue.plans.blocks import BLOCK, StoredBlocks
 from segue.plans.checkpoints import Measured, checkpoint, measure
-from segue.plans.joins import lookup, salted_join
-from segue.plans.numbering import number_rows, top_rows
+from segue.plans.joins import salted_join
+from segue.plans.numbering import in_large_group, number_rows, top_rows
 
 _Work = Callable[[CatalogBlock, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
@@ -90,20 +90,20 @@ def rank_tracks(
     `ranked_by` is the deciding score, rounded so that floating-point noise breaks no ties.
     """
     numbered = _numbered(asks.where(F.col("top_k") != 0))
-    tiling = _Tiling.of(numbered, tracks)
+    tiling = _Tiling.of(numbered, tracks, held)
     asks, with_parts = numbered.frame, False
     if tiling.track_blocks > 1 and _LOG_TOTALS[0] not in asks.columns:
         if asks.where(F.col("model_type") == HYBRID).isEmpty():
             with_parts = probabilities
         else:
-            asks = checkpoint(_join_log_totals(asks, tiling, held))
+            asks = checkpoint(_join_log_totals(asks, tiling))
     carried = asks.drop("embedding", "factors", *_LOG_TOTALS).schema
 
     def work(catalog: CatalogBlock, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return catalog.best_tracks(batch, carried.names, keep_held, probabilities, with_parts)
 
     schema = f"{carried.toNullable().toDDL()}, {_FOUND}, {LOG_PART} double"
-    found = tiling.run(asks, held, work, schema)
+    found = tiling.run(asks, work, schema)
     if tiling.track_blocks > 1:
         found = _merged(found.drop("rank"), asks, with_parts)
     cosine = F.col("cosine")
@@ -114,7 +114,7 @@ def rank_tracks(
 def with_estimated_totals(asks: DataFrame, tracks: Measured, held: DataFrame) -> DataFrame:
     """Give blends close estimates of their softmax denominators, which `rank_tracks` then uses."""
     numbered, estimate = _numbered(asks), CatalogBlock.estimated_log_totals
-    return _join_log_totals(numbered.frame, _Tiling.of(numbered, tracks), held, estimate).drop(_ASK)
+    return _join_log_totals(numbered.frame, _Tiling.of(numbered, tracks, held), estimate).drop(_ASK)
 
 
 def _numbered(asks: DataFrame) -> Measured:
@@ -147,7 +147,6 @@ def _merged(found: DataFrame, asks: DataFrame, with_parts: bool) -> DataFrame:
 def _join_log_totals(
     asks: DataFrame,
     tiling: "_Tiling",
-    held: DataFrame | None,
     of_block: Callable[..., Iterator[pa.RecordBatch]] = CatalogBlock.log_totals,
 ) -> DataFrame:
     def work(catalog: CatalogBlock, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -156,16 +155,21 @@ def _join_log_totals(
     schema = ", ".join([f"{_ASK} bigint", *[f"{name} double" for name in _LOG_TOTALS]])
     # An ask has one part per block of tracks.
     merged = [log_sum_exp(F.collect_list(name)).alias(name) for name in _LOG_TOTALS]
-    totals = tiling.run(asks, held, work, schema).groupBy(_ASK).agg(*merged)
+    totals = tiling.run(asks, work, schema).groupBy(_ASK).agg(*merged)
     return asks.join(totals.hint("merge"), _ASK)
 
 
 @dataclass(frozen=True)
 class _Tiling:
-    """How tracks and asks are cut. `shares` gives each variant its number of ask blocks."""
+    """How tracks and asks are cut. `shares` gives each variant its number of ask blocks.
+
+    `is_giant` tells the owners that have very many rows in `held`.
+    """
 
     catalog: StoredBlocks
-    uris: Measured
+    uris: DataFrame
+    held: DataFrame | None
+    is_giant: Column
     variant: list[str]
     shares: pa.Table
     track_blocks: int
@@ -173,7 +177,7 @@ class _Tiling:
     ask_count: int
 
     @classmethod
-    def of(cls, asks: Measured, tracks: Measured) -> "_Tiling":
+    def of(cls, asks: Measured, tracks: Measured, held: DataFrame | None) -> "_Tiling":
         spark = asks.frame.sparkSession
         variant = tracks.frame.drop("track_uri", *tracks.widths).columns
         shares = pa.table({"count": [asks.rows]})
@@ -194,36 +198,43 @@ class _Tiling:
             .drop_columns("count")
         )
         tasks = max(min(tasks, int(ask_blocks.sum()) * track_blocks), 1)
-        uris = measure(tracks.frame.select("track_uri").distinct() if variant else tracks)
         stored = _stored_catalogs.setdefault(tracks.frame, {})
         if track_blocks not in stored:
             blocked = _in_track_blocks(tracks.frame, track_blocks)
             rows = blocked.select(*tracks.frame.drop(*variant).columns, _block(variant))
             writers = min(variants * track_blocks, limits.busy_partitions(spark))
             stored[track_blocks] = StoredBlocks.write(rows.repartition(writers, BLOCK))
-        return cls(stored[track_blocks], uris, variant, shares, track_blocks, tasks, asks.rows)
+        catalog, uris = stored[track_blocks], tracks.frame.select("track_uri").distinct()
+        is_giant = F.lit(False)
+        if held is not None:
+            is_giant = in_large_group(held, held.drop("track_uri").columns)
+        return cls(catalog, uris, held, is_giant, variant, shares, track_blocks, tasks, asks.rows)
 
-    def run(self, asks: DataFrame, held: DataFrame | None, work: _Work, schema: str) -> DataFrame:
+    def run(self, asks: DataFrame, work: _Work, schema: str) -> DataFrame:
         """Send every ask to one tile for each block of tracks, and deal the tiles out."""
         every_track_block = F.explode(F.sequence(F.lit(0), F.lit(self.track_blocks - 1)))
         sent = self._with_share(asks).withColumn("_track_block", every_track_block)
         ask_block = F.col("_blocks_before") + F.pmod(F.xxhash64(_ASK), "_ask_blocks")
         tile = ask_block * self.track_blocks + F.col("_track_block")
         dealt = (
-            self._with_held(sent, held)
+            self._with_held(sent)
             .repartitionById(self.tasks, F.pmod(tile, self.tasks).cast("int"))
             .select(*asks.columns, "held", _block(self.variant))
         )
         return self.catalog.map(dealt, CatalogBlock, work, schema)
 
-    def _with_held(self, sent: DataFrame, held: DataFrame | None) -> DataFrame:
-        """List what each ask holds of its block, so no list is longer than a block."""
-        nothing = F.array().cast("array<string>")
+    def _with_held(self, sent: DataFrame) -> DataFrame:
+        """List what each ask holds of its block.
+
+        Tasks skip unknown URIs. Only a giant's are removed here, so that a block bounds its lists.
+        """
+        held, nothing = self.held, F.array().cast("array<string>")
         if held is None:
             return sent.withColumn("held", nothing)
         on = [*held.drop("track_uri").columns, "_track_block"]
-        catalogued = lookup(held, self.uris, ["track_uri"], "left_semi")
-        known = _in_track_blocks(catalogued, self.track_blocks)
+        giants, others = held.where(self.is_giant), held.where(~self.is_giant)
+        catalogued = salted_join(giants, self.uris.hint("merge"), ["track_uri"], "left_semi")
+        known = _in_track_blocks(others.unionByName(catalogued), self.track_blocks)
         lists = known.groupBy(on).agg(F.collect_list("track_uri").alias("held"))
         sent = salted_join(sent, lists.hint("merge"), on, "left", max_key_rows=self.ask_count)
         return sent.withColumn("held", F.coalesce("held", nothing))

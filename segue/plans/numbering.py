@@ -62,6 +62,15 @@ def large_groups(frame: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.hash for row in large.orderBy("hash").take(_MAX_LISTED_GROUPS)]
 
 
+def in_large_group(frame: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's `keys` name a large group of `frame`; always, if too many are large."""
+    large = large_groups(frame, keys)
+    if len(large) in (0, _MAX_LISTED_GROUPS):
+        return F.lit(bool(large))
+    same_types = [F.col(key).try_cast(frame.schema[key].dataType) for key in keys]
+    return F.xxhash64(*same_types).isin(large)
+
+
 def _number_in_window(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     whole_group = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
