@@ -7,7 +7,7 @@ import pytest
 from segue.functions.matrices import to_lists, unit_rows
 from segue.models import scoring
 from segue.plans.checkpoints import checkpoint, measure
-from tests.helpers import physical_plan, rows
+from tests.helpers import NewFiles, assert_same_rows, physical_plan, rows
 
 TRACKS = np.random.default_rng(0).normal(size=(6000, 200))
 PLAYLISTS = np.random.default_rng(1).normal(size=(400, 200))
@@ -55,3 +55,24 @@ def test_the_catalog_does_not_pass_through_a_broadcast(playlists, tracks, held,
     lists = nearest(playlists, tracks, held, 5)
     assert "Broadcast" not in physical_plan(lists, capsys)
     assert rows(lists) == fully_sorted(5)
+
+
+def test_many_asks_are_not_shuffled_once_for_every_block(
+    spark, playlists, tracks, held, set_limits, monkeypatch
+):
+    set_limits(group_rows=1000, block_bytes=tracks.bytes // 4 + 1)
+    monkeypatch.setattr(scoring, "_MAX_TASK_PAIRS", len(PLAYLISTS) * len(TRACKS) // 16)
+    lists, files = nearest(playlists, tracks, held, 5), NewFiles(spark)
+    assert rows(lists) == fully_sorted(5)
+    assert files.shuffle_bytes() < 3 * PLAYLISTS.nbytes
+
+
+def test_unequal_stripes_change_no_blend(playlists, tracks, held, set_limits, monkeypatch):
+    factors = "slice(embedding, 1, 3) AS factors"
+    asks = scoring.Ask(top_k=3).for_each(playlists.selectExpr("*", factors))
+    both = measure(tracks.frame.selectExpr("*", factors))
+    in_one_block = scoring.rank_tracks(asks, both, held)
+    set_limits(group_rows=1000, block_bytes=both.bytes // 5 + 1)
+    monkeypatch.setattr(scoring, "_MAX_TASK_PAIRS", len(PLAYLISTS) * len(TRACKS) // 16)
+    in_stripes = scoring.rank_tracks(asks, both, held).select(in_one_block.columns)
+    assert_same_rows(in_stripes, in_one_block.collect())
