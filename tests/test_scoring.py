@@ -76,3 +76,11 @@ def test_unequal_stripes_change_no_blend(playlists, tracks, held, set_limits, mo
     monkeypatch.setattr(scoring, "_MAX_TASK_PAIRS", len(PLAYLISTS) * len(TRACKS) // 16)
     in_stripes = scoring.rank_tracks(asks, both, held).select(in_one_block.columns)
     assert_same_rows(in_stripes, in_one_block.collect())
+
+
+def test_the_asks_of_one_playlist_share_their_space_in_the_shuffle(spark, playlists, tracks):
+    repeated = playlists.selectExpr("*", "explode(sequence(1, 20)) AS request")
+    lists, files = nearest(repeated, tracks, None, 1), NewFiles(spark)
+    best = (PLAYLISTS @ unit_rows(TRACKS).T).argmax(axis=1)
+    assert rows(lists) == sorted([(at, 1, URIS[track]) for at, track in enumerate(best)] * 20)
+    assert files.shuffle_bytes() < 3.3 * PLAYLISTS.nbytes
