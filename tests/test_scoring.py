@@ -84,3 +84,23 @@ def test_the_asks_of_one_playlist_share_their_space_in_the_shuffle(spark, playli
     best = (PLAYLISTS @ unit_rows(TRACKS).T).argmax(axis=1)
     assert rows(lists) == sorted([(at, 1, URIS[track]) for at, track in enumerate(best)] * 20)
     assert files.shuffle_bytes() < 3.3 * PLAYLISTS.nbytes
+
+
+def test_a_long_list_is_not_stored_in_full_for_every_block(
+    spark, playlists, tracks, held, set_limits
+):
+    set_limits(block_bytes=tracks.bytes // 6 + 1)
+    nearest(playlists.limit(1), tracks, None, 1)
+    files = NewFiles(spark)
+    lists = nearest(playlists.where("playlist_id < 20"), tracks, held, 1000)
+    assert files.scratch_bytes() < 20 * 1000 * 130
+    assert rows(lists) == fully_sorted(1000, playlists=20)
+
+
+def test_a_list_that_uses_up_a_quota_is_still_exact(
+    playlists, tracks, held, set_limits, monkeypatch
+):
+    set_limits(block_bytes=tracks.bytes // 6 + 1)
+    monkeypatch.setattr(scoring, "_QUOTA_MARGIN", 0)
+    lists = nearest(playlists.where("playlist_id < 2"), tracks, held, 1000)
+    assert rows(lists) == fully_sorted(1000, playlists=2)
