@@ -1,12 +1,14 @@
 """Word-vector training: what it learns, its loss, and that it repeats."""
 
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from segue.models import sgd
+from segue.models import sgd, word2vec
 from segue.models.word2vec import Word2VecSettings, train
 from segue.operators.tokens import sentences
 from segue.queries import words
@@ -91,3 +93,15 @@ def test_a_corpus_without_frequent_words_gives_no_vectors(spark):
 def test_senseless_settings_are_refused():
     with pytest.raises(ValueError):
         Word2VecSettings(epochs=0)
+
+
+def test_a_shard_is_trained_without_spare_copies_of_its_weights():
+    hashes = np.random.default_rng(0).integers(2**62, size=30_000)
+    known = [{"run": 0, "shard": 0, "word": w, "occurrences": 5, "weights": None} for w in hashes]
+    word_rows, runs = pa.Table.from_pylist(known), [Word2VecSettings(epochs=1)]
+    shard = pa.record_batch({"sentences": [hashes.reshape(-1, 3).tolist()]})
+    tracemalloc.start()
+    changed = sum(map(len, word2vec._train_shard(runs, 150_000, 0, word_rows, iter([shard]))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert changed == len(hashes) and peak < 3 * len(hashes) * 2 * 101 * 4
