@@ -105,3 +105,21 @@ def test_a_shard_is_trained_without_spare_copies_of_its_weights():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert changed == len(hashes) and peak < 3 * len(hashes) * 2 * 101 * 4
+
+
+def test_stored_weights_train_the_same_vectors_as_shuffled_copies(spark, monkeypatch):
+    # Made-up sentences of ten numbers, enough for four shards.
+    numbers = "transform(sequence(1, 10), n -> string(pmod(xxhash64(id, n), 9000))) AS words"
+    corpus = spark.range(6000).selectExpr("string(id) AS track_uri", numbers)
+    configs = {sg: Word2VecSettings(vector_size=4 + sg, epochs=6, sg=sg) for sg in (0, 1)}
+    share, stored = word2vec._shared_weights, []
+
+    def watched(*arguments):
+        stored.append(share(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(word2vec, "_shared_weights", watched)
+    from_storage = train(corpus, configs)
+    monkeypatch.setattr(word2vec, "_MAX_READS_PER_USE", 1)
+    assert rows(from_storage.vectors) == rows(train(corpus, configs).vectors)
+    assert [table is not None for table in stored] == [True, False]
