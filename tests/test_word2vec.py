@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from segue.functions.matrices import pack_rows, unpack_rows
 from segue.models import sgd, word2vec
 from segue.models.word2vec import Word2VecSettings, train
 from segue.operators.tokens import sentences
@@ -123,3 +124,34 @@ def test_stored_weights_train_the_same_vectors_as_shuffled_copies(spark, monkeyp
     monkeypatch.setattr(word2vec, "_MAX_READS_PER_USE", 1)
     assert rows(from_storage.vectors) == rows(train(corpus, configs).vectors)
     assert [table is not None for table in stored] == [True, False]
+
+
+def test_a_task_sends_fewer_changes_with_the_same_sums(monkeypatch):
+    monkeypatch.setattr(word2vec, "_POOLED_WORDS", 90)
+    dice, batches = np.random.default_rng(0), []
+    for run in [0] * 10 + [1] * 10:
+        change = pack_rows(dice.normal(size=(80, 5 + run)).astype(np.float32))
+        used = dice.choice(100, 80, replace=False)
+        batches.append(pa.record_batch({"run": [run] * 80, "word": used, "change": change}))
+
+    def sums(batches):
+        total = np.zeros((2, 100, 6))
+        for batch in batches:
+            change = unpack_rows(batch["change"], np.float32)
+            total[batch["run"].to_numpy(), batch["word"].to_numpy(), : change.shape[1]] += change
+        return total
+
+    pooled = list(word2vec._pooled(iter(batches)))
+    np.testing.assert_array_equal(sums(pooled), sums(batches))
+    assert sum(map(len, pooled)) < 0.4 * sum(map(len, batches))
+
+
+def test_pooling_changes_no_vector(spark, monkeypatch):
+    # Made-up sentences of ten numbers, in twenty shards.
+    monkeypatch.setattr(word2vec, "_MAX_SHARD_WORDS", 500)
+    numbers = "transform(sequence(1, 10), n -> string(pmod(xxhash64(id, n), 300))) AS words"
+    corpus = spark.range(1000).selectExpr("string(id) AS track_uri", numbers)
+    settings = Word2VecSettings(vector_size=4, epochs=2)
+    pooled = train(corpus, settings)
+    monkeypatch.setattr(word2vec, "_pooled", iter)
+    assert rows(pooled.vectors) == rows(train(corpus, settings).vectors)
