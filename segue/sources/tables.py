@@ -12,10 +12,11 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from segue.plans import limits
 from segue.plans.concurrency import side_by_side
 from segue.plans.joins import lookup
 from segue.plans.storage import hadoop_path
@@ -23,6 +24,8 @@ from segue.plans.storage import hadoop_path
 _FULL, _APPEND, _MERGED, _UPSERT = "full", "append", "merged", "upsert"
 _APPENDS_PER_MERGE = 16
 _UPSERTS_BEFORE_COMPACTION = 16
+# About what a changed key takes up in a broadcast.
+_KEY_BYTES = 128
 _WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -44,7 +47,8 @@ class _Version(NamedTuple):
 class Table:
     """A Parquet table in `folder`. One with `keys` takes upserts and one without takes appends.
 
-    A table that is only ever replaced may have a subfolder per value of `partition_by`.
+    A table that is only ever replaced may have a subfolder per value of `partition_by`. One that
+    has `one_row_per_key` has no hot keys, and is read with a single shuffle after large upserts.
     """
 
     spark: SparkSession
@@ -52,6 +56,7 @@ class Table:
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     schema: StructType | str | None = None
+    one_row_per_key: bool = False
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -77,14 +82,11 @@ class Table:
         upserts = [version.path for version in versions if version.kind == _UPSERT]
         if not upserts:
             return self._load(plain)
-        rows = self.spark.read.parquet(*upserts)
-        # Inside a struct, null is a key like any other.
-        key = F.struct(*self.keys).alias("_key")
-        latest = rows.groupBy(key).agg(F.max("_version").alias("_latest"))
+        rows = changes = self.spark.read.parquet(*upserts)
         if plain:
-            rows = self._load(plain).unionByName(rows, allowMissingColumns=True)
+            rows = self._load(plain).unionByName(changes, allowMissingColumns=True)
         return (
-            lookup(rows.select("*", key), latest, ["_key"], "left")
+            self._with_latest(rows, changes)
             .where(F.col("_version").eqNullSafe(F.col("_latest")) & F.col("_cleared").isNull())
             .select(rows.drop("_version", "_cleared").columns)
         )
@@ -125,6 +127,17 @@ class Table:
             self._save(self.read(), self._path(versions[-1].number + 1, _FULL, label))
         return self
 
+    def _with_latest(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Give each row the `_latest` version in which its key was changed, if any."""
+        broadcastable_keys = limits.BROADCAST_BYTES(self.spark) / _KEY_BYTES
+        if self.one_row_per_key and changes.count() > broadcastable_keys:
+            same_key = Window.partitionBy(*self.keys)
+            return rows.withColumn("_latest", F.max("_version").over(same_key))
+        # Inside a struct, null is a key like any other.
+        key = F.struct(*self.keys).alias("_key")
+        latest = changes.groupBy(key).agg(F.max("_version").alias("_latest"))
+        return lookup(rows.select("*", key), latest, ["_key"], "left")
+
     def _commit(self, rows: DataFrame, kind: str, label: str) -> "Table":
         if label and not label.isidentifier():
             raise ValueError(f"A label is a plain name, such as batch_7, not {label!r}")

@@ -61,7 +61,7 @@ def track_interaction_counts(
 ) -> StreamingJob:
     """Keep `interaction_counts` current; unresolved rows go to `quarantine/interactions`."""
     spark = memberships.sparkSession
-    counts = Table(spark, f"{folder}/interaction_counts", PAIR)
+    counts = Table(spark, f"{folder}/interaction_counts", PAIR, one_row_per_key=True)
     quarantine = Table(spark, f"{folder}/quarantine/interactions")
     known = measure(track_uris(tracks).withColumn("catalogued", F.lit(True)))
 

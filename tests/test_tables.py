@@ -10,7 +10,7 @@ from segue.jobs import merge
 from segue.queries import evaluation, ingest, matrix, tuning
 from segue.sources.inputs import load, small_table
 from segue.sources.tables import Table
-from tests.helpers import assert_same_rows, rows, stopping_at
+from tests.helpers import assert_same_rows, physical_plan, rows, stopping_at
 
 
 def pairs(spark, *values):
@@ -147,3 +147,15 @@ def test_exporting_results_again_replaces_them(spark, odd_dir, tmp_path):
     assert spark.read.csv(f"{tmp_path}/tuning_results", header=True).count() == len(first)
     file = next(Path(tmp_path).glob("tuning_results/run_id=1/model_type=hybrid/*.csv"))
     assert file.read_text().startswith("config_id,hyperparams,average_accuracy\n")
+
+
+def test_large_upserts_of_single_rows_are_read_in_one_shuffle(spark, tmp_path, set_limits, capsys):
+    table = Table(spark, str(tmp_path), ["key"], one_row_per_key=True)
+    table.replace(pairs(spark, (1, "a"), (None, "b"), (2, "c"), (3, "d")))
+    table.upsert(pairs(spark, (1, "e"), (4, "f")), clear=pairs(spark, (1, ""), (2, "")))
+    table.upsert(pairs(spark, (4, None), (None, "g")))
+    wanted = [(1, "e"), (3, "d"), (4, None), (None, "g")]
+    assert rows(table.read()) == wanted
+    set_limits(broadcast_bytes=0)
+    assert rows(table.read()) == wanted
+    assert physical_plan(table.read(), capsys).count("Exchange") == 1
