@@ -159,3 +159,14 @@ def test_large_upserts_of_single_rows_are_read_in_one_shuffle(spark, tmp_path, s
     set_limits(broadcast_bytes=0)
     assert rows(table.read()) == wanted
     assert physical_plan(table.read(), capsys).count("Exchange") == 1
+
+
+def test_a_large_delivery_is_added_and_read_back_without_a_join(as_if_large, tmp_path, capsys):
+    pair = "playlist_id bigint, track_uri string"
+    stored = small_table(as_if_large, [(1, "a"), (1, "a"), (2, "b"), (None, "a")], pair)
+    records = [(1, "a", 1, "x"), (3, "c", 1, "x"), (3, None, 1, "x"), *[(1, "a", 2, "y")] * 2]
+    delivered = small_table(as_if_large, records, f"{pair}, file_id bigint, file_name string")
+    merge.merge_memberships(stored, delivered.where("file_id = 1"), str(tmp_path))
+    counts = merge.merge_memberships(stored, delivered, str(tmp_path))
+    assert rows(counts) == [(1, "a", 5, 3), (2, "b", 1, 0), (3, "c", 1, 1)]
+    assert "Join" not in physical_plan(counts, capsys)
