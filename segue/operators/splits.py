@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from segue.defaults import FOLDS, SEED, TEST_RATIO
 from segue.operators.playlists import PAIR
 from segue.plans import limits
-from segue.plans.numbering import number_rows
+from segue.plans.numbering import in_large_group, number_rows
 
 TRAIN, TEST, VALIDATION = "train", "test", "validation"
 
@@ -70,13 +70,20 @@ def fold_interactions(interactions: DataFrame, folds: int = FOLDS, seed: int = S
     Sets are chosen by track: a pair validates each fold that one of its copies was dealt to, and
     trains each fold for which a copy lies elsewhere, both times at its full strength.
     """
-    dealt = (
-        kfold_assign(interactions, folds, seed)
+    # Ordinary playlists are counted in the task that dealt them. Giants are spread over many tasks
+    # and need another shuffle, which would take all other rows along if they were not kept apart.
+    is_giant = in_large_group(numbered_copies(interactions), ["playlist_id"])
+    ordinary, giants = (
+        kfold_assign(interactions.where(chosen), folds, seed)
         .groupBy(PAIR)
         .agg(
             F.count("*").alias("strength"),
             F.array([F.count_if(F.col("fold") == fold) for fold in range(folds)]).alias("dealt"),
         )
+        for chosen in (~is_giant, is_giant)
+    )
+    dealt = (
+        ordinary.union(giants)
         .select(*PAIR, "strength", F.posexplode("dealt").alias("fold", "copies"))
         .withColumn("fold_role", F.explode(F.lit([TRAIN, VALIDATION])))
     )
@@ -89,5 +96,4 @@ def _shuffled(interactions: DataFrame, salt: str) -> DataFrame:
     """Single rows with their `position` in a shuffle of their playlist, and its `size`."""
     named = interactions.where(F.col("track_uri").isNotNull())
     lot = F.unhex(F.md5(F.concat_ws(":", F.lit(salt), *PAIR, "occurrence")))
-    rows = numbered_copies(named).withColumn("lot", lot)
-    return number_rows(rows, ["playlist_id"], ["lot"], "position", "size")
+    return number_rows(numbered_copies(named), ["playlist_id"], [lot], "position", "size")

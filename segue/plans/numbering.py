@@ -40,14 +40,14 @@ def number_rows(
 
     With `size`, a column of that name tells how many rows the group has. Ordinary groups go through
     a window and large ones are sorted across the cluster. `frame` is read more than once, so
-    checkpoint it if it is expensive.
+    checkpoint it if it is expensive. Expressions in `order` are computed after the shuffle.
     """
     large = large_groups(frame, keys) if keys else []
     if keys and not large:
-        numbered = _number_in_window(frame, keys, order)
+        numbered = _number_in_window(frame.repartition(*keys), keys, order)
     elif keys and len(large) < _MAX_LISTED_GROUPS:
         in_large = F.xxhash64(*keys).isin(large)
-        ordinary = _number_in_window(frame.where(~in_large), keys, order)
+        ordinary = _number_in_window(frame.where(~in_large).repartition(*keys), keys, order)
         numbered = ordinary.union(_number_across_tasks(frame.where(in_large), keys, order))
     else:
         numbered = _number_across_tasks(frame, keys, order)
