@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from segue.defaults import MODEL_TYPES
 from segue.functions.matrices import to_lists, unit_rows
 from segue.models import scoring
 from segue.plans.checkpoints import checkpoint, measure
@@ -104,3 +105,35 @@ def test_a_list_that_uses_up_a_quota_is_still_exact(
     monkeypatch.setattr(scoring, "_QUOTA_MARGIN", 0)
     lists = nearest(playlists.where("playlist_id < 2"), tracks, held, 1000)
     assert rows(lists) == fully_sorted(1000, playlists=2)
+
+
+def test_the_lists_of_many_asks_are_not_shuffled_block_by_block(
+    spark, playlists, tracks, held, set_limits
+):
+    set_limits(block_bytes=tracks.bytes // 8 + 1)
+    lists, files = nearest(playlists, tracks, held, 200), NewFiles(spark)
+    assert rows(lists) == fully_sorted(200)
+    assert files.shuffle_bytes() < 1.5 * PLAYLISTS.nbytes
+
+
+@pytest.mark.parametrize("swept_blocks, keep_held", [(128, False), (128, True), (0, False)])
+def test_mixed_asks_get_the_same_lists_from_several_blocks_as_from_one(
+    playlists, tracks, held, set_limits, monkeypatch, swept_blocks, keep_held
+):
+    def in_folds(vectors):
+        copies = vectors.selectExpr("*", "explode(array(0, 1)) AS fold")
+        return copies.selectExpr("*", "slice(embedding, 1 + fold, 3) AS factors")
+
+    asks = in_folds(playlists).selectExpr(
+        "*",
+        f"array{MODEL_TYPES}[playlist_id % 3] AS model_type",
+        "IF(playlist_id = 9, -1, 1 + playlist_id % 7) AS top_k",
+        "playlist_id % 5 / 4 AS content_weight",
+    )
+    both = measure(in_folds(tracks.frame))
+    in_one_block = scoring.rank_tracks(asks, both, held, keep_held)
+    set_limits(group_rows=1000, block_bytes=both.bytes // 4 + 1)
+    monkeypatch.setattr(scoring, "_MAX_SWEPT_BLOCKS", swept_blocks)
+    monkeypatch.setattr(scoring, "_MAX_TASK_PAIRS", len(PLAYLISTS) * len(TRACKS) // 4)
+    in_several = scoring.rank_tracks(asks, both, held, keep_held).select(in_one_block.columns)
+    assert_same_rows(in_several, in_one_block.collect())
