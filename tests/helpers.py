@@ -73,6 +73,10 @@ class NewFiles:
     def scratch_bytes(self) -> int:
         return sum(file.stat().st_size for file in self._scratch_files() - self._before)
 
+    def scratch_tables(self) -> set[Path]:
+        new = self._scratch_files() - self._before
+        return {self._scratch / f.relative_to(self._scratch).parts[0] for f in new if f.suffix}
+
     def shuffle_bytes(self) -> int:
         return sum(file.stat().st_size for file in self._shuffle_files() - self._before)
 
