@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from segue.defaults import MODEL_TYPES
@@ -137,3 +138,13 @@ def test_mixed_asks_get_the_same_lists_from_several_blocks_as_from_one(
     monkeypatch.setattr(scoring, "_MAX_TASK_PAIRS", len(PLAYLISTS) * len(TRACKS) // 4)
     in_several = scoring.rank_tracks(asks, both, held, keep_held).select(in_one_block.columns)
     assert_same_rows(in_several, in_one_block.collect())
+
+
+def test_a_block_of_short_vectors_needs_no_large_score_buffer(spark):
+    vectors = spark.range(400_000).selectExpr("string(id) track_uri", "array(1d, id) embedding")
+    asks = spark.range(1).selectExpr("id playlist_id", "array(1d, 0d) embedding")
+    files = NewFiles(spark)
+    assert rows(nearest(asks, measure(vectors), None, 1)) == [(0, 1, "0")]
+    (stored,) = files.scratch_tables()
+    largest = max(pq.read_metadata(file).num_rows for file in stored.rglob("*.parquet"))
+    assert largest * 64 * 8 < 100e6
