@@ -108,7 +108,7 @@ def compare_attribute_lists(
     def embed() -> DataFrame:
         stored, tracks = measure(word_vectors), checkpoint(catalog)
         variants = [
-            track_embeddings(tracks, stored, attributes).withColumn("config_id", F.lit(number))
+            track_embeddings(tracks, stored, attributes, config_ids=[number])
             for number, attributes in enumerate(attribute_lists.values())
         ]
         return checkpoint(reduce(DataFrame.union, variants))

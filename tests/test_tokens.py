@@ -10,7 +10,7 @@ from segue.functions.text import artist_names, is_artist_list
 from segue.operators.embeddings import pair_cosines, playlist_embeddings, track_embeddings
 from segue.operators.tokens import all_tokens, sentences
 from segue.sources.inputs import small_table
-from tests.helpers import rows
+from tests.helpers import physical_plan, rows
 
 ATTRIBUTES = ["name", "artists", "energy", "tempo"]
 
@@ -86,3 +86,20 @@ def test_repeats_and_zero_vectors_count_in_a_playlist(spark):
     playlists = playlist_embeddings(pairs, tracks)
     assert rows(playlists) == [(1, 3, [2.0, 0.0])]
     assert rows(pair_cosines(pairs, playlists, tracks)) == [(1, "a", 1.0), (1, "z", 0.0)]
+
+
+def test_many_sets_of_vectors_apply_without_a_join(spark, blue_hour, set_limits, capsys):
+    words = [("Blue", [1.0, 0.1]), ("Ana", [None, 1.0]), ("Ana", [2.0, 4.0]), (None, [5.0, 5.0])]
+    known = [(7, *word) for word in words] + [(3, "Ana", [0.5, 0.25]), (9, "Blue", [8.0, 8.0])]
+    vectors = small_table(spark, known, "config_id int, token string, embedding array<double>")
+    blank = {"track_uri": F.lit("b"), "name": F.lit(None), "artists": F.lit(None)}
+    tracks, ids = blue_hour.union(blue_hour).union(blue_hour.withColumns(blank)), [7, 3, 5]
+    copies = tracks.withColumn("config_id", F.explode(F.lit(ids)))
+    joined = rows(track_embeddings(copies, vectors, ATTRIBUTES, keep=["config_id"]))
+    assert len(joined) == 6 and ("a", 3, 2, [0.5, 0.25]) in joined
+
+    found = track_embeddings(tracks, vectors, ATTRIBUTES, config_ids=ids)
+    assert "Join" not in physical_plan(found, capsys)
+    assert rows(found) == joined
+    set_limits(broadcast_bytes=0)
+    assert rows(track_embeddings(tracks, vectors, ATTRIBUTES, config_ids=ids)) == joined
