@@ -155,3 +155,32 @@ def test_pooling_changes_no_vector(spark, monkeypatch):
     pooled = train(corpus, settings)
     monkeypatch.setattr(word2vec, "_pooled", iter)
     assert rows(pooled.vectors) == rows(train(corpus, settings).vectors)
+
+
+@pytest.mark.parametrize("sg", [0, 1])
+def test_a_shard_prepares_its_batches_once_for_all_vector_sizes(sg, monkeypatch):
+    hashes = np.random.default_rng(0).integers(2**62, size=900)
+    shard = pa.record_batch({"sentences": [hashes.reshape(-1, 9).tolist()]})
+    runs = [Word2VecSettings(size, epochs=2, sg=sg) for size in (3, 8, 5)]
+    distinct, calls = sgd._distinct, []
+    monkeypatch.setattr(sgd, "_distinct", lambda *given: calls.append(1) or distinct(*given))
+
+    def changes(*numbers):
+        same = {"shard": 0, "occurrences": 5, "weights": None}
+        used = pa.Table.from_pylist([{"run": n, "word": w} | same for w in hashes for n in numbers])
+        calls.clear()
+        return list(word2vec._train_shard(runs, 150_000, 0, used, iter([shard]))), len(calls)
+
+    alone = [changes(number) for number in range(3)]
+    assert changes(0, 1, 2) == ([batch for found, _ in alone for batch in found], alone[0][1])
+
+
+def test_other_vector_sizes_change_no_vector(spark, monkeypatch):
+    # Made-up sentences of ten numbers, in twenty shards.
+    monkeypatch.setattr(word2vec, "_MAX_SHARD_WORDS", 500)
+    numbers = "transform(sequence(1, 10), n -> string(pmod(xxhash64(id, n), 300))) AS words"
+    corpus = spark.range(1000).selectExpr("string(id) AS track_uri", numbers)
+    configs = {size: Word2VecSettings(vector_size=size, epochs=6) for size in (7, 4, 399)}
+    in_company, alone = train(corpus, configs), train(corpus, {4: configs[4]})
+    assert rows(in_company.vectors.where("config_id = 4")) == rows(alone.vectors)
+    assert word2vec._families(list(configs.values())) == [0, 0, 1]
