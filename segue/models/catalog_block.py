@@ -30,6 +30,10 @@ _MAX_SCREENED_BLEND = 512
 _SCREEN_TRACKS = 2048
 # A combined score below this share of another cannot be rounded to a tie with it.
 BELOW_TIES = 1 - 4 * 10.0**-TIE_DECIMALS
+# Bounds on denominators allow for this much rounding noise, and for this much wider scores.
+_BOUND_NOISE = 1e-9
+_BOUND_PADDING = 0.01
+_WIDEST_BOUNDS = 0.1
 
 
 class Signal(NamedTuple):
@@ -128,13 +132,38 @@ class CatalogBlock:
 
     def log_sums(self, signal: Signal, vectors: np.ndarray, held: Cells) -> np.ndarray:
         """This block's part of one model's softmax denominators, as logarithms."""
-        totals = np.empty(len(vectors))
+        matrix, shift, total = self._matrices[signal], *np.zeros((2, len(vectors)))
         for some in _slices(len(vectors), _CHUNK_ASKS):
-            own = slice(*np.searchsorted(held.asks, [some.start, some.stop]))
-            cells = Cells(held.tracks[own], held.asks[own] - some.start)
-            chunk = _Chunk(pa.record_batch({"total": totals[some]}), {signal: vectors[some]}, cells)
-            totals[some] = self._fill_and_sum(signal, chunk, keep_powers=False)[0]
-        return totals
+            shift[some], asks = self._shift(signal, vectors[some]), vectors[some].T
+            is_shifted, powers = shift[some].any(), np.empty((_SLAB_TRACKS, asks.shape[1]))
+            for slab in self._slabs:
+                raw = np.matmul(matrix[slab], asks, out=powers[: slab.stop - slab.start])
+                np.exp(raw - shift[some] if is_shifted else raw, out=raw)
+                total[some] += np.ones(len(raw)) @ raw
+        return self._without_held(shift, total, signal, vectors, held)
+
+    def log_sum_bounds(self, signal: Signal, vectors: np.ndarray, held: Cells) -> np.ndarray:
+        """A row of lower and one of upper bounds on `log_sums`, from the scores' mean and variance.
+
+        exp(x) is 1 + x + x²g(x) for a rising g, so the range of the scores bounds the last term.
+        Ratings whose range is too wide for that to be of use are summed instead.
+        """
+        matrix = self._matrices[signal]
+        centre = matrix.mean(axis=0)
+        spread = sum((matrix[slab] - centre).T @ (matrix[slab] - centre) for slab in self._slabs)
+        mean, squares = vectors @ centre, np.einsum("ij,ij->i", vectors @ spread, vectors)
+        reach = np.linalg.norm(vectors, axis=1) * self._longest[signal] + _BOUND_PADDING
+        ends, sides = np.array([-reach - mean, reach - mean]), np.array([[-1], [1]])
+        squares = (squares + sides * _BOUND_NOISE * len(self) * reach**2).clip(min=0)
+        with np.errstate(over="ignore"):
+            total = len(self) + squares * ((np.expm1(ends) - ends) / ends**2)
+            total *= 1 + sides * _BOUND_NOISE
+        bounds = self._without_held(mean, total, signal, vectors, held)
+        if signal == RATING:
+            wide = bounds[1] - bounds[0] > _WIDEST_BOUNDS
+            exact = self.log_sums(signal, vectors[wide], held)
+            bounds[:, wide] = exact + sides * _BOUND_NOISE * (1 + reach[wide])
+        return bounds
 
     def log_totals(self, asks: pa.RecordBatch, carried: list[str]) -> Iterator[pa.RecordBatch]:
         """This block's part of each ask's softmax denominators, as logarithms."""
@@ -347,9 +376,7 @@ class CatalogBlock:
         """
         matrix, vectors = self._matrices[signal], chunk.vectors[signal]
         scores = self._buffer(signal, chunk)
-        shift, total = np.zeros(len(vectors)), np.zeros(len(vectors))
-        may_overflow = np.linalg.norm(vectors, axis=1) * self._longest[signal] > _SAFE_EXPONENT
-        shift[may_overflow] = (matrix @ vectors[may_overflow].T).max(axis=0)
+        shift, total = self._shift(signal, vectors), np.zeros(len(vectors))
         for slab in self._slabs:
             raw = np.matmul(matrix[slab], vectors.T, out=scores[slab])
             powers = np.exp(raw - shift if shift.any() else raw, out=raw if keep_powers else None)
@@ -360,6 +387,23 @@ class CatalogBlock:
         with np.errstate(divide="ignore"):
             return shift + np.log(total.clip(min=0)), shift
 
+    def _shift(self, signal: Signal, vectors: np.ndarray) -> np.ndarray:
+        """What to take off each ask's raw scores so that none of their powers overflows."""
+        shift = np.zeros(len(vectors))
+        may_overflow = np.linalg.norm(vectors, axis=1) * self._longest[signal] > _SAFE_EXPONENT
+        shift[may_overflow] = (self._matrices[signal] @ vectors[may_overflow].T).max(axis=0)
+        return shift
+
+    def _without_held(
+        self, shift: np.ndarray, total: np.ndarray, signal: Signal, vectors: np.ndarray, held: Cells
+    ) -> np.ndarray:
+        """The logarithm of a denominator, from the `total` of `exp(raw - shift)` of all tracks."""
+        if signal == SIMILARITY:
+            powers = np.exp(self.raw_scores(held, signal, vectors) - shift[held.asks])
+            total = total - np.bincount(held.asks, powers, len(vectors))
+        with np.errstate(divide="ignore"):
+            return shift + np.log(total.clip(min=0))
+
     def _buffer(self, signal: Signal, chunk: _Chunk) -> np.ndarray:
         return self._buffers[signal][: self._height * len(chunk.asks)].reshape(self._height, -1)
 
@@ -369,6 +413,7 @@ def _slices(length: int, size: int) -> list[slice]:
 
 
 def vectors_of(rows: pa.Table | pa.RecordBatch, signal: Signal) -> np.ndarray:
+    """One model's vectors, scaled so that their inner products are its raw scores."""
     matrix = to_matrix(rows[signal.vector])
     return unit_rows(matrix) if signal == SIMILARITY else matrix
 
@@ -451,6 +496,7 @@ def _leaders(asks: np.ndarray, keys: np.ndarray, limit: np.ndarray) -> tuple[np.
 
 
 def to_decimals(scores: np.ndarray) -> np.ndarray:
+    """Round raw scores so that floating-point noise breaks no ties."""
     return scores.round(TIE_DECIMALS) + 0.0
 
 

@@ -3,16 +3,19 @@
 A track's rank is one more than the number of candidates ahead of it, and that number only grows as
 the catalog passes by. So a sought track is out once `top_k` candidates are ahead of it, and an ask
 is settled once all of its sought tracks are out. The other asks go through the whole catalog.
+
+A blend's softmax denominators take every track. So blends are first tried with bounds on them, and
+only those that may still list a sought track get exact ones.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from segue.defaults import TIE_DECIMALS
+from segue.defaults import HYBRID, TIE_DECIMALS
 from segue.models.catalog_block import (
     BELOW_TIES,
     RATING,
@@ -41,22 +44,15 @@ class PlacingSweep(Sweep):
     """A sweep that emits only the `track_uri` and `rank` of each ask's listed `sought` tracks."""
 
     def _rank(self, asks: pa.RecordBatch, names: range) -> Iterator[pa.RecordBatch]:
-        models, load = asks["model_type"], self._load
-        groups = [Placings(asks.filter(pc.equal(models, model))) for model in pc.unique(models)]
-        if len(names) == 1:
-            load = lru_cache(load)
-        for block in filter(None, map(load, names)):
-            for placings in groups:
-                placings.score_sought(block)
-            del block
-        for placings in groups:
-            placings.line_up()
-        for block in filter(None, map(load, names)):
-            for placings in groups:
-                placings.count_rivals(block)
-            del block
-            if not any(groups):
-                break
+        load, models = lru_cache(self._load) if len(names) == 1 else self._load, asks["model_type"]
+        alike = {m: asks.filter(pc.equal(models, m)) for m in pc.unique(models).to_pylist()}
+        if HYBRID in alike:
+            chances = Chances(alike[HYBRID])
+            _place([chances], load, names, names[:1])
+            alike[HYBRID] = chances.open_asks()
+        groups = [Placings(some) for some in alike.values() if len(some)]
+        if groups:
+            _place(groups, load, names, names)
         for placings in filter(None, groups):
             yield placings.rows(self.carried)
 
@@ -90,7 +86,7 @@ class Placings:
         for signal, vectors in self._vectors.items():
             found[signal.raw] = block.raw_scores(cells, signal, vectors)
             if self._is_blend:
-                part = block.log_sums(signal, vectors, held)
+                part = self._log_sums(block, signal, held)
                 self._totals[signal] = np.logaddexp(self._totals[signal], part)
         self._scored.append(pa.record_batch(found))
 
@@ -99,14 +95,12 @@ class Placings:
         if not any(self._scored):
             return
         (found,) = pa.Table.from_batches(self._scored).combine_chunks().to_batches()
-        self._totals = {s: np.nan_to_num(total, neginf=0) for s, total in self._totals.items()}
         raw = {signal: found[signal.raw].to_numpy() for signal in self._vectors}
-        keys = self._rounded(self._deciding(raw, found["ask"].to_numpy()))
+        keys = self._rounded(self._sought_scores(raw, found["ask"].to_numpy()))
         found = found.select(["ask", "track_uri"]).append_column("key", pa.array(keys))
         order = [("ask", "ascending"), ("key", "descending"), ("track_uri", "ascending")]
         found = found.filter(~np.isnan(keys)).sort_by(order)
-        asks = found["ask"].to_numpy()
-        self._keep_listed(found, np.arange(1, len(asks) + 1) - np.searchsorted(asks, asks))
+        self._keep_listed(found, self._first_ranks(found["ask"].to_numpy()))
 
     def count_rivals(self, block: CatalogBlock) -> None:
         """Move each sought track down by the block's other candidates that are ahead of it."""
@@ -131,6 +125,17 @@ class Placings:
         found = {name: self._asks[name].take(self._sought["ask"]) for name in carried}
         return pa.record_batch(found | {name: self._sought[name] for name in ("track_uri", "rank")})
 
+    def _log_sums(self, block: CatalogBlock, signal: Signal, held: Cells) -> np.ndarray:
+        return block.log_sums(signal, self._vectors[signal], held)
+
+    def _sought_scores(self, raw: dict[Signal, np.ndarray], asks: np.ndarray) -> np.ndarray:
+        """Finish the denominators, and give the deciding scores of the sought tracks."""
+        self._totals = {s: np.nan_to_num(total, neginf=0) for s, total in self._totals.items()}
+        return self._deciding(raw, asks)
+
+    def _first_ranks(self, asks: np.ndarray) -> np.ndarray:
+        return np.arange(1, len(asks) + 1) - np.searchsorted(asks, asks)
+
     def _meet(self, block: CatalogBlock, tracks: np.ndarray, barred: Cells) -> None:
         """Count the rivals among some `tracks`. The `barred` cells name these by position."""
         asks, keys, before = (self._sought[name].to_numpy() for name in ("ask", "key", "before"))
@@ -205,6 +210,45 @@ class Placings:
         self._sought = _with(sought, "rank", rank).filter(rank <= length)
 
 
+class Chances(Placings):
+    """Rules out blends without their exact denominators. No `rank` here exceeds the true one.
+
+    A sought track gets the highest score that the bounds allow, and its rivals get the lowest.
+    """
+
+    def open_asks(self) -> pa.RecordBatch:
+        """The asks that may list a sought track."""
+        return self._asks.take(pc.unique(self._sought["ask"])) if self else self._asks[:0]
+
+    def _log_sums(self, block: CatalogBlock, signal: Signal, held: Cells) -> np.ndarray:
+        return block.log_sum_bounds(signal, self._vectors[signal], held)
+
+    def _sought_scores(self, raw: dict[Signal, np.ndarray], asks: np.ndarray) -> np.ndarray:
+        logs = {s: np.fmin(raw[s] - lowest[asks], 0) for s, (lowest, _) in self._totals.items()}
+        self._totals = {s: np.nan_to_num(both[1], neginf=0) for s, both in self._totals.items()}
+        return sum(self._shares[s][asks] * np.exp(logs[s]) for s in raw)
+
+    def _first_ranks(self, asks: np.ndarray) -> np.ndarray:
+        return np.ones_like(asks)
+
+
+def _place(
+    groups: list[Placings], load: Callable[[int], CatalogBlock | None], names: range, rivals: range
+) -> None:
+    """Find the sought tracks in the blocks `names`, and count what is ahead of them in `rivals`."""
+    for block in filter(None, map(load, names)):
+        for placings in groups:
+            placings.score_sought(block)
+        del block
+    for placings in groups:
+        placings.line_up()
+    for name in rivals:
+        if any(groups) and (block := load(name)):
+            for placings in groups:
+                placings.count_rivals(block)
+            del block
+
+
 def _with(rows: pa.RecordBatch, name: str, values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | {name: values})
 
@@ -222,7 +266,7 @@ def _ahead(
     passed = np.searchsorted(ours, theirs)
     tied = ours.take(passed, mode="clip") == theirs
     by_uri = np.searchsorted(ours, ours) * (tracks + 1) + before
-    passed[tied] = np.searchsorted(by_uri, passed[tied] * (tracks + 1) + their_before[tied], "right")
+    passed[tied] = by_uri.searchsorted(passed[tied] * (tracks + 1) + their_before[tied], "right")
     passed = passed[np.append(asks, -1)[passed] == their_asks]
     so_far = np.bincount(passed + 1, minlength=len(asks) + 1).cumsum()
     return so_far[1:] - so_far[np.searchsorted(asks, asks)]

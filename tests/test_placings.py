@@ -1,12 +1,15 @@
 """The ranks of sought tracks are those of the whole lists, at a fraction of the work."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from segue.defaults import CONTENT, MODEL_TYPES
-from segue.models.catalog_block import CatalogBlock
-from segue.models.placings import Placings
+from segue.defaults import CONTENT, HYBRID, MODEL_TYPES
+from segue.models.catalog_block import SIGNALS, SIMILARITY, CatalogBlock, vectors_of
+from segue.models.placings import Placings, PlacingSweep
+from segue.plans.blocks import BLOCK
 
 
 def made_up_catalog(random, count, different):
@@ -42,14 +45,10 @@ def made_up_asks(random, tracks, model_type, lengths, sought):
 
 def placed(asks, tracks, blocks):
     size = -(-len(tracks) // blocks)
-    parts = [CatalogBlock(tracks[start : start + size]) for start in range(0, len(tracks), size)]
-    placings = Placings(asks)
-    for block in parts:
-        placings.score_sought(block)
-    placings.line_up()
-    for block in parts:
-        placings.count_rivals(block)
-    return sorted(zip(*placings.rows(["number"]).to_pydict().values()))
+    stored = SimpleNamespace(read=lambda block: tracks[block * size :][:size])
+    sweep = PlacingSweep(stored, blocks, ["number"], False, False)
+    found = sweep.run(iter([asks.append_column(BLOCK, pa.array([0] * len(asks)))]))
+    return sorted(row for batch in found for row in zip(*batch.to_pydict().values()))
 
 
 def listed(asks, tracks):
@@ -83,3 +82,28 @@ def test_settled_asks_are_scored_no_further(monkeypatch):
     asks = made_up_asks(random, tracks, CONTENT, [10] * 400, 10)
     assert placed(asks, tracks, 2) == listed(asks, tracks)
     assert sum(pairs) < len(asks) * len(tracks) / 10
+
+
+@pytest.mark.parametrize("different", [1, 9, 3000])
+@pytest.mark.parametrize("signal", SIGNALS[HYBRID])
+def test_denominators_lie_within_their_bounds(signal, different):
+    random = np.random.default_rng(different)
+    tracks = made_up_catalog(random, 3000, different)
+    block, asks = CatalogBlock(tracks), made_up_asks(random, tracks, HYBRID, [1] * 200, 1)
+    given = signal, vectors_of(asks, signal), block.cells(asks["held"])
+    (lowest, highest), exact = block.log_sum_bounds(*given), block.log_sums(*given)
+    assert np.all(lowest < exact) and np.all(exact < highest)
+
+
+def test_blends_without_a_chance_sum_no_cosines(monkeypatch):
+    random, summed, log_sums = np.random.default_rng(0), [], CatalogBlock.log_sums
+
+    def counted(block, signal, vectors, held):
+        summed.append(len(vectors) if signal == SIMILARITY else 0)
+        return log_sums(block, signal, vectors, held)
+
+    monkeypatch.setattr(CatalogBlock, "log_sums", counted)
+    tracks = made_up_catalog(random, 20_000, 20_000)
+    asks = made_up_asks(random, tracks, HYBRID, [10] * 400, 10)
+    assert placed(asks, tracks, 2) == listed(asks, tracks)
+    assert max(summed) < len(asks) / 3
