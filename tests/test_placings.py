@@ -36,7 +36,7 @@ def made_up_asks(random, tracks, model_type, lengths, sought):
             "embedding": (random.normal(size=6) * (number % 11 > 0)).tolist(),
             "factors": (random.normal(size=3) * [0, 0.1, 1, 5, 900][number % 5]).tolist(),
             "held": some(40),
-            "sought": some(sought),
+            "sought": some(sought) * (1 + number % 2),
         }
         for number, length in enumerate(lengths)
     ]
@@ -107,3 +107,13 @@ def test_blends_without_a_chance_sum_no_cosines(monkeypatch):
     asks = made_up_asks(random, tracks, HYBRID, [10] * 400, 10)
     assert placed(asks, tracks, 2) == listed(asks, tracks)
     assert max(summed) < len(asks) / 3
+
+
+def test_uris_are_looked_up_once_and_not_sorted_again(monkeypatch):
+    random, lookups, cells = np.random.default_rng(0), [], CatalogBlock.cells
+    monkeypatch.setattr(CatalogBlock, "cells", lambda *given: lookups.append(1) or cells(*given))
+    monkeypatch.delattr(CatalogBlock, "count_before")
+    tracks = made_up_catalog(random, 3000, 9)
+    asks = made_up_asks(random, tracks, CONTENT, [100] * 20, 100)
+    assert placed(asks, tracks, 1) == listed(asks, tracks)
+    assert len(lookups) == 2
