@@ -8,8 +8,13 @@ import pytest
 
 from segue.defaults import CONTENT, HYBRID, MODEL_TYPES
 from segue.models.catalog_block import SIGNALS, SIMILARITY, CatalogBlock, vectors_of
+from segue.models.evaluation import Config, playlist_accuracy
 from segue.models.placings import Placings, PlacingSweep
+from segue.models.recommender import Recommender
+from segue.operators.accuracy import Experiment
 from segue.plans.blocks import BLOCK
+from segue.sources.inputs import small_table
+from tests.helpers import physical_plan
 
 
 def made_up_catalog(random, count, different):
@@ -117,3 +122,30 @@ def test_uris_are_looked_up_once_and_not_sorted_again(monkeypatch):
     asks = made_up_asks(random, tracks, CONTENT, [100] * 20, 100)
     assert placed(asks, tracks, 1) == listed(asks, tracks)
     assert len(lookups) == 2
+
+
+def test_the_weights_of_a_playlist_share_its_denominators(monkeypatch):
+    random, summed, shift = np.random.default_rng(0), [], CatalogBlock._shift
+
+    def counted(block, signal, vectors):
+        summed.append(len(vectors) if signal == SIMILARITY else 0)
+        return shift(block, signal, vectors)
+
+    tracks = made_up_catalog(random, 3000, 3000)
+    asks = made_up_asks(random, tracks, HYBRID, [1000] * 40, 100).to_pylist()
+    copies = [ask | {"content_weight": weight} for weight in (0.2, 0.5, 0.8) for ask in asks]
+    copies = pa.RecordBatch.from_pylist([ask | {"number": n} for n, ask in enumerate(copies)])
+    expected = listed(copies, tracks)
+    monkeypatch.setattr(CatalogBlock, "_shift", counted)
+    assert placed(copies, tracks, 1) == expected
+    assert 0 < sum(summed) <= len(asks)
+
+
+def test_accuracy_broadcasts_neither_test_rows_nor_hits(spark, capsys):
+    pairs = "playlist_id bigint, track_uri string, strength bigint"
+    train, test = (small_table(spark, [(1, uri, 1)], pairs) for uri in "ab")
+    vectors = [("a", [1.0, 0.0]), ("b", [1.0, 1.0]), ("c", [0.0, 1.0])]
+    tracks = small_table(spark, vectors, "track_uri string, embedding array<double>")
+    found = playlist_accuracy(Recommender.of(tracks), Experiment(train, test), [Config(0, CONTENT)])
+    assert [row.accuracy for row in found.collect()] == [1.0]
+    assert "Broadcast" not in physical_plan(found, capsys)
