@@ -209,7 +209,9 @@ class CatalogBlock:
                 totals = _given_totals(chunk)
                 best, rank, ranked_by, combined = self._best_blended(chunk, barred)
             elif not probabilities and RATING not in chunk.vectors and self._can_screen(chunk):
-                (best, rank, ranked_by), totals = self._nearest(chunk, barred), _given_totals(chunk)
+                totals = _given_totals(chunk)
+                maxima = _group_maxima(self._rough_embeddings, chunk.vectors[SIMILARITY], barred)
+                best, rank, ranked_by = self._nearest(chunk, barred, maxima)
             else:
                 scores, totals = self._blend(chunk) if blend else self._single(chunk, probabilities)
                 scores[len(self._uris) :] = scores[barred] = -np.inf
@@ -285,17 +287,19 @@ class CatalogBlock:
             and all(np.isfinite(own.sum() + self._longest[s]) for s, own in chunk.vectors.items())
         )
 
-    def _nearest(self, chunk: _Chunk, barred: Cells) -> tuple[Cells, np.ndarray, np.ndarray]:
-        """The `_top_cells` of all cosines but the `barred`, from those of the contenders alone."""
+    def _nearest(
+        self, chunk: _Chunk, barred: Cells, maxima: np.ndarray
+    ) -> tuple[Cells, np.ndarray, np.ndarray]:
+        """The `_top_cells` of all cosines but the `barred`, given their `_group_maxima`."""
         vectors, limit = chunk.vectors[SIMILARITY], chunk.asks["limit"].to_numpy()
-        k = int(limit.max())
-        tracks = _contenders(self._rough_embeddings, vectors, k, barred, _floor(chunk))
+        k, floor, rough = int(limit.max()), _floor(chunk), self._rough_embeddings
+        tracks = _in_best_groups(maxima, k, floor, _margin(vectors.T))
+        tracks = tracks[tracks < len(self)]
+        tracks = tracks[_contenders(rough[tracks], vectors, k, _among(tracks, barred), floor)]
         scores = self._buffer(SIMILARITY, chunk)[: len(tracks) + -len(tracks) % _GROUP_TRACKS]
         for slab in _slices(len(tracks), _SLAB_TRACKS):
             np.matmul(self._matrices[SIMILARITY][tracks[slab]], vectors.T, out=scores[slab])
-        places = np.searchsorted(tracks, barred.tracks).clip(max=len(tracks) - 1)
-        among = tracks[places] == barred.tracks
-        scores[len(tracks) :] = scores[places[among], barred.asks[among]] = -np.inf
+        scores[len(tracks) :] = scores[_among(tracks, barred)] = -np.inf
         best, rank, ranked_by = _top_cells(scores, limit, relative=False)
         return Cells(tracks[best.tracks], best.asks), rank, ranked_by
 
@@ -445,6 +449,44 @@ def _margin(asks: np.ndarray) -> np.float32:
     return (len(asks) + 8) * np.finfo(np.float32).eps
 
 
+def _among(tracks: np.ndarray, cells: Cells) -> Cells:
+    """Those `cells` that lie in some ascending `tracks`, renumbered by their place there."""
+    places = np.searchsorted(tracks, cells.tracks).clip(max=len(tracks) - 1)
+    found = tracks[places] == cells.tracks
+    return Cells(places[found], cells.asks[found])
+
+
+def _group_maxima(matrix: np.ndarray, vectors: np.ndarray, barred: Cells) -> np.ndarray:
+    """Each vector's highest score, the `barred` aside, by slab of rows and group within the slab.
+
+    A slab's rows are dealt to its groups in turn, so that maxima are taken over long stretches.
+    """
+    asks, width = np.ascontiguousarray(vectors.T, matrix.dtype), len(vectors)
+    slabs, scores = _slices(len(matrix), _SLAB_TRACKS), np.empty((_SLAB_TRACKS, width), asks.dtype)
+    grouped = scores.reshape(_GROUP_TRACKS, -1)
+    maxima = np.empty((len(slabs), grouped.shape[1]), asks.dtype)
+    in_order = np.sort(barred.tracks.astype(np.intp) * width + barred.asks)
+    ends = np.searchsorted(in_order, np.arange(len(slabs) + 1) * scores.size).tolist()
+    in_order %= scores.size
+    for slab, highest, start, end in zip(slabs, maxima, ends, ends[1:]):
+        np.matmul(matrix[slab], asks, out=scores[: slab.stop - slab.start])
+        scores[slab.stop - slab.start :] = -np.inf
+        scores.put(in_order[start:end], -np.inf)
+        np.maximum.reduce(grouped, out=highest)
+    return maxima.reshape(len(slabs), -1, width)
+
+
+def _in_best_groups(maxima: np.ndarray, k: int, floor: np.ndarray, margin: float) -> np.ndarray:
+    """The first `k` rows and those of each vector's `k` best groups and their ties, to `floor`."""
+    leaders = maxima.max(axis=1) if len(maxima) >= 4 * k else maxima.reshape(-1, len(floor))
+    if len(leaders) >= k:
+        floor = np.maximum(floor, np.partition(leaders, -k, axis=0)[-k])
+    kept = (maxima >= (floor - margin).astype(maxima.dtype)).any(axis=2)
+    rows = np.tile(kept, _GROUP_TRACKS).ravel()
+    rows[:k] = True
+    return np.flatnonzero(rows)
+
+
 def _contenders(
     rough: np.ndarray, vectors: np.ndarray, k: int, barred: Cells, floor: np.ndarray
 ) -> np.ndarray:
