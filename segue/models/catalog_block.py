@@ -208,9 +208,8 @@ class CatalogBlock:
             if blend and FLOOR in chunk.asks.column_names and self._can_screen(chunk):
                 totals = _given_totals(chunk)
                 best, rank, ranked_by, combined = self._best_blended(chunk, barred)
-            elif not probabilities and RATING not in chunk.vectors and self._can_screen(chunk):
-                totals = _given_totals(chunk)
-                maxima = _group_maxima(self._rough_embeddings, chunk.vectors[SIMILARITY], barred)
+            elif RATING not in chunk.vectors and self._can_screen(chunk):
+                maxima, totals = self._scan_cosines(chunk, barred, probabilities)
                 best, rank, ranked_by = self._nearest(chunk, barred, maxima)
             else:
                 scores, totals = self._blend(chunk) if blend else self._single(chunk, probabilities)
@@ -287,6 +286,19 @@ class CatalogBlock:
             and all(np.isfinite(own.sum() + self._longest[s]) for s, own in chunk.vectors.items())
         )
 
+    def _scan_cosines(
+        self, chunk: _Chunk, barred: Cells, probabilities: bool
+    ) -> tuple[np.ndarray, dict]:
+        """The cosines' `_group_maxima`, and the softmax denominators if given or wanted."""
+        vectors, totals = chunk.vectors[SIMILARITY], _given_totals(chunk)
+        if totals or not probabilities:
+            return _group_maxima(self._rough_embeddings, vectors, barred), totals
+        shift, total = np.zeros((2, len(vectors)))
+        maxima = _group_maxima(self._matrices[SIMILARITY], vectors, barred, total)
+        # Held tracks are either all barred, and then not in the total, or none of them is.
+        summed = Cells(*(side[len(barred.asks) :] for side in chunk.held))
+        return maxima, {SIMILARITY: self._without_held(shift, total, SIMILARITY, vectors, summed)}
+
     def _nearest(
         self, chunk: _Chunk, barred: Cells, maxima: np.ndarray
     ) -> tuple[Cells, np.ndarray, np.ndarray]:
@@ -456,10 +468,13 @@ def _among(tracks: np.ndarray, cells: Cells) -> Cells:
     return Cells(places[found], cells.asks[found])
 
 
-def _group_maxima(matrix: np.ndarray, vectors: np.ndarray, barred: Cells) -> np.ndarray:
+def _group_maxima(
+    matrix: np.ndarray, vectors: np.ndarray, barred: Cells, total: np.ndarray | None = None
+) -> np.ndarray:
     """Each vector's highest score, the `barred` aside, by slab of rows and group within the slab.
 
     A slab's rows are dealt to its groups in turn, so that maxima are taken over long stretches.
+    The powers of the same scores are added to `total`, if there is one.
     """
     asks, width = np.ascontiguousarray(vectors.T, matrix.dtype), len(vectors)
     slabs, scores = _slices(len(matrix), _SLAB_TRACKS), np.empty((_SLAB_TRACKS, width), asks.dtype)
@@ -473,6 +488,8 @@ def _group_maxima(matrix: np.ndarray, vectors: np.ndarray, barred: Cells) -> np.
         scores[slab.stop - slab.start :] = -np.inf
         scores.put(in_order[start:end], -np.inf)
         np.maximum.reduce(grouped, out=highest)
+        if total is not None:
+            total += np.ones(len(scores)) @ np.exp(scores, out=scores)
     return maxima.reshape(len(slabs), -1, width)
 
 
